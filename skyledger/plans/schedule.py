@@ -131,3 +131,19 @@ def show_schedule(schedule: DataFrame) -> DataFrame:
             "eta_lt": format_signed_clock("eta_lt"),
         }
     )
+
+
+def reapply_local_times(schedule: DataFrame, airport_site: DataFrame) -> DataFrame:
+    """Run the local-time update again over a stored schedule; report which rows it touched.
+
+    Rows still missing a local time (with an airport id set) get both local times
+    recomputed from the given sites; the others keep theirs.
+    """
+    marked = schedule.withColumn("updated", needs_local_time().cast("int"))
+    updated = update_local_times(marked, airport_site)
+    return updated.select(
+        "id",
+        format_signed_clock("etd_lt").alias("etd_lt"),
+        format_signed_clock("eta_lt").alias("eta_lt"),
+        "updated",
+    )

@@ -1,0 +1,10 @@
+"""DuckDB reference SQL for queries whose result SQL can state, keyed by query name.
+
+Each statement reads the source tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
