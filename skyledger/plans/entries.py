@@ -140,3 +140,72 @@ def build_entries(
 def keep_entries_with_crew(entries: DataFrame) -> DataFrame:
     """Entries where the pilot or the copilot resolved to an id."""
     return entries.where(F.col("pilot_id").isNotNull() | F.col("copilot_id").isNotNull())
+
+
+def _sql_order() -> str:
+    return ", ".join(f'"{c}" ASC NULLS FIRST' for c in ENTRY_ORDER)
+
+
+def entry_ctes(cutoff: str, created: str) -> str:
+    """DuckDB CTEs through ``enriched`` (settled keyed legs with ids and notes, before the
+    customer filter), ``rejects`` and ``entries`` (one load into empty targets)."""
+    from skyledger.plans.sheets import sheet_ctes
+
+    renamed = ", ".join(f'"{raw}" AS "{new}"' for raw, new in ENTRY_RENAMES_SQL)
+    return f"""{sheet_ctes(cutoff).strip()},
+enriched AS (
+  SELECT l.*, a.dev_id AS aircraft_id, c.dev_id AS flight_type_id, p.dev_id AS pilot_id,
+         s.dev_id AS copilot_id, coalesce(di.dev_id, da.dev_id) AS departure_id,
+         coalesce(ai.dev_id, aa.dev_id) AS arrival_id, sh.id AS logsheet_id
+  FROM settled l
+  LEFT JOIN ac_map a ON a.code = l.ac
+  LEFT JOIN cust_map c ON c.code = l.customer
+  LEFT JOIN pilot_map p ON p.code = l.pic
+  LEFT JOIN pilot_map s ON s.code = l.sic
+  LEFT JOIN icao_map di ON di.code = l."from"
+  LEFT JOIN iata_map da ON da.code = l."from"
+  LEFT JOIN icao_map ai ON ai.code = l."to"
+  LEFT JOIN iata_map aa ON aa.code = l."to"
+  LEFT JOIN sheets sh ON sh.formatted_serial_number = l.formatted_serial_number
+  WHERE l.formatted_serial_number IS NOT NULL),
+noted AS (
+  SELECT *, nullif(concat_ws(';',
+    CASE WHEN departure_id IS NULL THEN 'dep_code=' || coalesce("from", 'None') || ';dep_name=' || coalesce(dep, 'None') END,
+    CASE WHEN arrival_id IS NULL THEN 'arr_code=' || coalesce("to", 'None') || ';arr_name=' || coalesce(arr, 'None') END,
+    CASE WHEN pilot_id IS NULL THEN 'pilot=' || coalesce(pic, 'None') END,
+    CASE WHEN copilot_id IS NULL AND sic IS NOT NULL THEN 'copilot=' || sic END), '') AS notes
+  FROM enriched),
+rejects AS (
+  SELECT formatted_serial_number, "year", ac, fl_serial, "date", customer, pic, "from", "to", 'null_key' AS reject_reason
+  FROM settled WHERE formatted_serial_number IS NULL
+  UNION ALL
+  SELECT formatted_serial_number, "year", ac, fl_serial, "date", customer, pic, "from", "to", 'unknown_customer'
+  FROM enriched WHERE flight_type_id IS NULL),
+shaped AS (
+  SELECT {renamed}, formatted_serial_number, total_weight_kg, take_off_utc, land_utc, block_on_utc, block_off_utc,
+         taxi_time, eng1_cycle, eng2_cycle, tach_time, fuel_depart,
+         CASE WHEN refuelling IS NOT NULL THEN 1 ELSE 0 END AS is_refueled,
+         refuel_before_departure, refuel_after_arrival, logsheet_id, pilot_id, aircraft_id, departure_id,
+         arrival_id, flight_type_id, verified_by_id, copilot_id, CAST(41 AS BIGINT) AS created_by_user_id, notes
+  FROM noted WHERE flight_type_id IS NOT NULL),
+rounded AS (
+  SELECT * REPLACE (round_even(flight_hours_decimal * 1000, 0) / 1000 AS flight_hours_decimal,
+                    round_even(hobbs_before * 1000, 0) / 1000 AS hobbs_before,
+                    round_even(hobbs_after * 1000, 0) / 1000 AS hobbs_after,
+                    coalesce(fuel_uplift, 0.0) AS fuel_uplift)
+  FROM shaped),
+entries AS (
+  SELECT CAST(row_number() OVER (ORDER BY {_sql_order()}) AS BIGINT) AS id, *,
+         TIMESTAMP '{created}' AS created, 0 AS is_locked, 0 AS is_verified
+  FROM rounded)"""
+
+
+ENTRY_RENAMES_SQL = list(schemas.ENTRY_RENAMES.items())
+
+BUILD_ENTRIES_SQL = (
+    f"WITH {entry_ctes('2025-06-23', '2025-07-01 06:00:00')} SELECT "
+    + ", ".join(f'"{c}"' for c in schemas.ENTRY.fieldNames())
+    + " FROM entries"
+)
+
+ENTRY_REJECTS_SQL = f"WITH {entry_ctes('2025-06-23', '2025-07-01 06:00:00')} SELECT * FROM rejects"

@@ -97,3 +97,44 @@ def delete_sheets_by_key(sheet: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col("flight_date").isNotNull() & F.col(KEY).isNotNull()
     )
     return sheet.join(p.distinct(), ["flight_date", KEY], "left_anti").select(sheet.columns)
+
+
+def lookup_ctes() -> str:
+    """DuckDB CTEs of the clean code maps, as :func:`resolve_dimensions` builds them."""
+    return """
+ac_map AS (SELECT aircraft_registration AS code, min(dev_id) AS dev_id FROM aircraft
+           WHERE aircraft_registration IS NOT NULL GROUP BY 1),
+cust_map AS (SELECT customer AS code, min(dev_id) AS dev_id FROM flight_customer
+             WHERE customer IS NOT NULL GROUP BY 1),
+pilot_map AS (SELECT name AS code, first(dev_id ORDER BY id) AS dev_id FROM pilot
+              WHERE name IS NOT NULL GROUP BY 1),
+icao_map AS (SELECT icao_code AS code, min(dev_id) AS dev_id FROM airport
+             WHERE icao_code IS NOT NULL GROUP BY 1),
+iata_map AS (SELECT iata_code AS code, min(dev_id) AS dev_id FROM airport
+             WHERE iata_code IS NOT NULL GROUP BY 1)"""
+
+
+def sheet_ctes(cutoff: str) -> str:
+    """DuckDB CTEs ``settled`` (keyed legs before ``cutoff``) and ``sheets`` (one load into an
+    empty sheet table), plus the code maps."""
+    return f"""
+settled AS (SELECT *, CAST("year" AS VARCHAR) || '_' || ac || '_' || fl_serial AS formatted_serial_number
+            FROM raw_flight_log WHERE "date" < DATE '{cutoff}'),
+{lookup_ctes().strip()},
+rolled AS (SELECT formatted_serial_number, min("date") AS flight_date, min("start") AS hobbs_start,
+                  max("end") AS hobbs_end,
+                  coalesce(CAST(sum(CAST(hours AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS th,
+                  CAST(coalesce(sum(landings), 0) AS BIGINT) AS total_legs
+           FROM settled WHERE formatted_serial_number IS NOT NULL GROUP BY 1),
+sheets AS (SELECT CAST(row_number() OVER (ORDER BY r.formatted_serial_number) AS BIGINT) AS id,
+                  r.formatted_serial_number, r.flight_date,
+                  round_even(r.hobbs_start * 1000, 0) / 1000 AS hobbs_start,
+                  round_even(r.hobbs_end * 1000, 0) / 1000 AS hobbs_end,
+                  round_even(r.th * 1000, 0) / 1000 AS total_flight_hours_decimal,
+                  r.total_legs,
+                  split_part(r.formatted_serial_number, '_', 3) AS raw_serial_number,
+                  a.dev_id AS aircraft_id, 0 AS is_verified
+           FROM rolled r LEFT JOIN ac_map a ON a.code = split_part(r.formatted_serial_number, '_', 2))"""
+
+
+BUILD_SHEETS_SQL = f"WITH {sheet_ctes('2025-06-23').strip()} SELECT * FROM sheets"
