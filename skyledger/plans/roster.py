@@ -61,3 +61,12 @@ def append_missing_duties(existing: DataFrame, candidates: DataFrame) -> DataFra
         existing.select("pilot", "duty_date"), ["pilot", "duty_date"], "left_anti"
     )
     return existing.unionByName(missing.select(existing.columns))
+
+
+def _roster_sql() -> str:
+    from skyledger.plans.schedule import schedule_ctes
+
+    return f"WITH {schedule_ctes('2025-06-23', '2025-07-01 06:00:00')} SELECT * FROM roster"
+
+
+BUILD_ROSTER_SQL = _roster_sql()

@@ -147,3 +147,55 @@ def reapply_local_times(schedule: DataFrame, airport_site: DataFrame) -> DataFra
         format_signed_clock("eta_lt").alias("eta_lt"),
         "updated",
     )
+
+
+def _sql_hms(s: str) -> str:
+    return (
+        f"printf('%02d:%02d:%02d', CAST(floor(({s}) / 3600.0) AS BIGINT), "
+        f"CAST(floor(((({s}) % 3600) + 3600) % 3600 / 60.0) AS BIGINT), ((({s}) % 60) + 60) % 60)"
+    )
+
+
+def _sql_signed(s: str) -> str:
+    return f"CASE WHEN ({s}) IS NOT NULL THEN (CASE WHEN ({s}) < 0 THEN '-' ELSE '' END) || {_sql_hms(f'abs({s})')} END"
+
+
+def schedule_ctes(cutoff: str, created: str) -> str:
+    """DuckDB CTEs through ``sched``: one load's schedules with times in seconds, and
+    ``roster``, the duty roster rebuilt from them."""
+    from skyledger.plans.entries import entry_ctes
+
+    return f"""{entry_ctes(cutoff, created)},
+offsets AS (SELECT id, tz_offset FROM airport_site WHERE tz_offset IS NOT NULL),
+sched AS (
+  SELECT e.id, e.flight_date AS flight_date_lt, coalesce(e.take_off_utc, 0) AS etd_s,
+         coalesce(e.land_utc, 0) AS eta_s, e.flight_hours_decimal AS flight_time_decimal,
+         e.flight_type_id, e.departure_id, e.arrival_id, e.aircraft_id, e.pilot_id, e.copilot_id, e.notes,
+         CASE WHEN e.departure_id IS NOT NULL OR e.arrival_id IS NOT NULL
+              THEN (coalesce(e.take_off_utc, 0) + CAST(round(d.tz_offset * 3600) AS BIGINT)) % 86400 END AS etd_lt_s,
+         CASE WHEN e.departure_id IS NOT NULL OR e.arrival_id IS NOT NULL
+              THEN (coalesce(e.land_utc, 0) + CAST(round(a.tz_offset * 3600) AS BIGINT)) % 86400 END AS eta_lt_s,
+         b.base AS base_id, b.area AS area_id, 1 AS flight_status_id
+  FROM entries e
+  LEFT JOIN offsets d ON d.id = e.departure_id
+  LEFT JOIN offsets a ON a.id = e.arrival_id
+  LEFT JOIN airport_site b ON b.id = e.departure_id),
+crew AS (
+  SELECT pilot_id AS pilot, id, flight_date_lt, etd_lt_s, base_id FROM sched WHERE pilot_id IS NOT NULL
+  UNION
+  SELECT copilot_id AS pilot, id, flight_date_lt, etd_lt_s, base_id FROM sched WHERE copilot_id IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pilot, flight_date_lt ORDER BY etd_lt_s, id) AS rn
+  FROM crew WHERE flight_date_lt IS NOT NULL AND etd_lt_s IS NOT NULL),
+roster AS (
+  SELECT pilot, flight_date_lt AS duty_date, base_id AS base, 2 AS status, CAST(NULL AS VARCHAR) AS notes,
+         TIMESTAMP '{created}' AS created
+  FROM ranked WHERE rn = 1)"""
+
+
+BUILD_SCHEDULE_SQL = f"""WITH {schedule_ctes('2025-06-23', '2025-07-01 06:00:00')}
+SELECT id, flight_date_lt, {_sql_hms('etd_s')} AS etd_utc, {_sql_hms('eta_s')} AS eta_utc,
+       flight_time_decimal, flight_type_id, departure_id, arrival_id, aircraft_id, pilot_id, copilot_id,
+       notes, {_sql_signed('etd_lt_s')} AS etd_lt, {_sql_signed('eta_lt_s')} AS eta_lt, base_id, area_id,
+       flight_status_id
+FROM sched"""
