@@ -124,3 +124,28 @@ def assign_dense_ids(
             ),
         ).drop("_bucket")
     )
+
+
+def new_keys(keyed: DataFrame, stored_keys: DataFrame, key: str = "formatted_serial_number") -> DataFrame:
+    """Distinct non-NULL keys of ``keyed`` that are not among ``stored_keys``.
+
+    Only keys travel: a map-side distinct, then a keyed anti join, so history is never
+    shuffled row by row.
+    """
+    incoming = keyed.select(key).where(F.col(key).isNotNull()).distinct()
+    return incoming.join(stored_keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+
+
+def restrict_to_keys(
+    df: DataFrame, keys: DataFrame, key: str = "formatted_serial_number", max_rows: int = 2_000_000
+) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (a small increment of keys, usually).
+
+    When the key set passes a bounded size check it is broadcast and the filter runs
+    map-side over the scan; past the bound it is a shuffle semi join.
+    """
+    from skyledger.operators.lookups import fits_broadcast
+
+    k = keys.select(key)
+    k = F.broadcast(k) if fits_broadcast(k, max_rows) else k
+    return df.join(k, key, "left_semi")

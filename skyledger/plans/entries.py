@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import default_fuel, flag_refueled, round3, unresolved_notes
-from skyledger.operators.incremental import anti_join_keys, assign_dense_ids, filter_settled, max_id
+from skyledger.operators.incremental import (
+    assign_dense_ids,
+    filter_settled,
+    max_id,
+    new_keys,
+    restrict_to_keys,
+)
 from skyledger.operators.lookups import Lookups
 from skyledger.plans.sheets import KEY, with_sheet_key
 
@@ -39,9 +45,10 @@ def settled_keyed(legs: DataFrame, as_of, lag_days: int = schemas.SETTLE_DAYS) -
     return with_sheet_key(filter_settled(legs, as_of, lag_days))
 
 
-def new_legs(keyed: DataFrame, stored_entries: DataFrame) -> DataFrame:
-    """Keyed legs whose sheet key has no entry yet (a loaded sheet never takes more legs)."""
-    return anti_join_keys(keyed.where(F.col(KEY).isNotNull()), stored_entries, KEY)
+def new_entry_keys(keyed: DataFrame, loaded_keys: DataFrame) -> DataFrame:
+    """Sheet keys of settled legs that have no entry yet (a loaded sheet never takes more
+    legs); ``loaded_keys`` is the stored entries or their distinct keys."""
+    return new_keys(keyed, loaded_keys, KEY)
 
 
 def enrich_legs(legs: DataFrame, lookups: Lookups, sheets: DataFrame) -> DataFrame:
@@ -80,11 +87,17 @@ def plan_entries(
     as_of,
     created_by_user_id: int = schemas.DEFAULT_CREATED_BY_USER_ID,
     lag_days: int = schemas.SETTLE_DAYS,
+    keys: DataFrame | None = None,
 ) -> EntryBatch:
-    """Lazy frames of one entry load: new legs, enriched legs, accepted legs and rejects."""
+    """Lazy frames of one entry load: new legs, enriched legs, accepted legs and rejects.
+
+    ``keys`` are the new entry keys when already computed (see :func:`new_entry_keys`).
+    Only legs and sheets of those keys are touched after the key step.
+    """
     keyed = settled_keyed(legs, as_of, lag_days)
-    fresh = new_legs(keyed, stored_entries)
-    enriched = enrich_legs(fresh, lookups, sheets)
+    keys = new_entry_keys(keyed, stored_entries) if keys is None else keys
+    fresh = restrict_to_keys(keyed, keys, KEY)
+    enriched = enrich_legs(fresh, lookups, restrict_to_keys(sheets, keys, KEY))
     accepted = to_entry_columns(
         enriched.where(F.col("flight_type_id").isNotNull()), created_by_user_id
     )

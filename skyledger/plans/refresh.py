@@ -3,19 +3,23 @@
 Stages run in order and each records that it finished, so a run stopped part-way restarts
 from its stored work instead of loading anything twice:
 
-1. ``sheets``   new sheets (ids after the stored maximum, ``is_verified`` 0);
-2. ``entries``  new entries of sheets without entries (ids after the stored maximum);
-3. ``schedule`` schedules and links for entries of the latest load day not yet scheduled;
-4. ``finish``   whole-table updates (lock and verify entries and sheets, local times, base
-   and area, flight status) and the rebuilt roster.
+1. ``sheets``   new sheets (ids after the stored maximum);
+2. ``entries``  new entries of sheets without entries (ids after the stored maximum), already
+   locked and verified, and the distinct keys they load;
+3. ``schedule`` schedules with local times, base, area and status, and their links, for
+   entries of the latest load day not yet scheduled;
+4. ``finish``   sheets verified, schedules rewritten when the airport sites changed, and the
+   roster rebuilt from every schedule.
 
 Nothing is published until every stage is done. When no leg is new, the run stops after the
-entries stage and publishes only the new sheets.
-
-The whole-table updates are applied to new rows only wherever that gives the same table:
-every published entry, schedule and link already carries the final flags and status, and
-local times, base and area only change for old rows when the airport sites change, which a
-fingerprint of the site table detects (the schedule table is then rewritten as a whole).
+entries stage and publishes only the new sheets (left unverified, as no entry load ran).
+
+Work is proportional to the increment wherever that gives the same tables: new keys are
+found from keys alone and only their legs are rolled up and enriched; each increment is
+written once and numbered from what was written; the whole-table flag and status updates
+are identities on rows published earlier (they already hold the final values), and local
+times, base and area of earlier schedules only change when the airport sites change, which
+a fingerprint of the site table detects.
 """
 
 from __future__ import annotations
@@ -27,9 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.incremental import filter_latest_load_day
+from skyledger.operators.incremental import max_id, new_keys, restrict_to_keys
 from skyledger.operators.lookups import Lookups
-from skyledger.plans.entries import number_entries, plan_entries
+from skyledger.plans.entries import number_entries, plan_entries, settled_keyed
 from skyledger.plans.roster import build_roster
 from skyledger.plans.schedule import (
     finish_schedule,
@@ -38,7 +42,7 @@ from skyledger.plans.schedule import (
     project_schedule,
     verify_rows,
 )
-from skyledger.plans.sheets import build_sheets
+from skyledger.plans.sheets import KEY, number_sheets, rollup_sheets, shape_sheets
 from skyledger.sources.store import LogbookStore, Version
 from skyledger.sources.tables import LogbookSources
 
@@ -57,7 +61,11 @@ class RefreshResult:
 
 
 def _as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) and not isinstance(value, dt.datetime) else dt.date.fromisoformat(str(value)[:10])
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value)[:10])
 
 
 def _as_ts(value) -> dt.datetime:
@@ -75,6 +83,36 @@ def lookups_for(sources: LogbookSources) -> Lookups:
     return Lookups.build(sources.aircraft, sources.flight_customer, sources.pilot, sources.airport)
 
 
+def stage_new_sheets(store, attempt, keyed, stored_sheets, lookups) -> str:
+    """Write the new sheets of a load (``is_verified`` 0) and return the part's path."""
+    keys = store.stage_frame(new_keys(keyed, stored_sheets, KEY), attempt, "sheets", "_keys")
+    rolled = shape_sheets(rollup_sheets(restrict_to_keys(keyed, keys, KEY)), lookups)
+    unnumbered = store.stage_frame(rolled, attempt, "sheets", "_unnumbered")
+    return store.write_part(number_sheets(unnumbered, max_id(stored_sheets)), attempt, "sheets", "sheet")
+
+
+def stage_new_entries(
+    store, attempt, sources, lookups, all_sheets, stored_entries, loaded_keys, as_of, created,
+    created_by_user_id, lag_days, locked: bool,
+) -> tuple[str, str, bool]:
+    """Write the new entries and their distinct keys; returns (entry part, key part, any new
+    legs). ``locked`` applies the lock and verify updates to the new rows as they are written."""
+    keyed = settled_keyed(sources.legs, as_of, lag_days)
+    keys = store.stage_frame(new_keys(keyed, loaded_keys, KEY), attempt, "entries", "_keys")
+    has_new = not keys.isEmpty()
+    batch = plan_entries(
+        sources.legs, lookups, all_sheets, stored_entries, as_of, created_by_user_id, lag_days, keys=keys
+    )
+    accepted = store.stage_frame(batch.accepted, attempt, "entries", "_unnumbered")
+    entries = number_entries(accepted, stored_entries, created)
+    if locked:
+        entries = verify_rows(lock_entries(entries))
+    entry_part = store.write_part(entries, attempt, "entries", "entry")
+    written = store.read_parts("entry", [entry_part])
+    key_part = store.write_part(written.select(KEY).distinct(), attempt, "entries", "entry_key")
+    return entry_part, key_part, has_new
+
+
 def refresh(
     spark: SparkSession,
     sources: LogbookSources,
@@ -100,121 +138,125 @@ def refresh(
         attempt = store.new_attempt(number)
     old = store.tables(head)
     lookups = lookups_for(sources)
+    keyed = settled_keyed(sources.legs, as_of, lag_days)
 
-    def stage_part(stage: str, table: str) -> str:
+    def part(stage: str, table: str) -> str:
         return store.part_path(attempt, stage, table)
 
     def finish_stage(stage: str) -> None:
-        if stage not in done:
+        # Only the costly stages are logged; the sheet stage is redone when a run restarts
+        # before its entries are stored (it rewrites the same rows), and the last stage is
+        # followed at once by the commit.
+        if stage in ("entries", "schedule") and stage not in done:
             store.mark_stage(number, attempt, as_of, run_ts, stage)
-            done.add(stage)
+        done.add(stage)
         if stop_after == stage:
             raise RefreshStopped(f"stopped after stage {stage}")
 
+    if "entries" in done:
+        done.add("sheets")
+
     # 1. sheets
     if "sheets" not in done:
-        new_sheet = build_sheets(sources.legs, lookups, old["sheet"], as_of, lag_days)
-        store.write_part(new_sheet, attempt, "sheets", "sheet")
-    new_sheet_part = stage_part("sheets", "sheet")
-    new_sheet = store.read_parts("sheet", [new_sheet_part])
-    sheet_parts = head.tables.get("sheet", []) + [new_sheet_part]
+        stage_new_sheets(store, attempt, keyed, old["sheet"], lookups)
+    new_sheet = store.read_parts("sheet", [part("sheets", "sheet")])
+    sheet_parts = head.tables.get("sheet", []) + [part("sheets", "sheet")]
     all_sheets = store.read_parts("sheet", sheet_parts)
     finish_stage("sheets")
 
     # 2. entries
     if "entries" not in done:
-        batch = plan_entries(
-            sources.legs, lookups, all_sheets, old["entry"], as_of, created_by_user_id, lag_days
+        _, _, has_new = stage_new_entries(
+            store, attempt, sources, lookups, all_sheets, old["entry"], store.loaded_keys(head),
+            as_of, run_ts, created_by_user_id, lag_days, locked=True,
         )
-        has_new = not batch.new_legs.isEmpty()
-        entries = (
-            number_entries(batch.accepted, old["entry"], run_ts)
-            if has_new
-            else store.read_parts("entry", [])
-        )
-        store.write_part(entries, attempt, "entries", "entry")
         if not has_new:
             store.mark_stage(number, attempt, as_of, run_ts, "no_new_legs")
             done.add("no_new_legs")
-    new_entry_part = stage_part("entries", "entry")
     finish_stage("entries")
 
+    base = Version(number, dict(head.tables), as_of, run_ts, head.sites_fingerprint,
+                   head.sheets_verified, head.latest_load_day)
     if "no_new_legs" in done:
-        tables = dict(head.tables)
-        tables["sheet"] = sheet_parts
-        unverified = new_sheet.limit(1).count() > 0
-        version = Version(
-            number,
-            tables,
-            as_of,
-            run_ts,
-            head.sites_fingerprint,
-            head.sheets_verified and not unverified,
-        )
-        return RefreshResult(store.publish(version, "no new legs"), False, reused)
+        base.tables["sheet"] = sheet_parts
+        base.sheets_verified = head.sheets_verified and new_sheet.isEmpty()
+        return RefreshResult(store.publish(base, "no new legs"), False, reused)
 
-    entry_parts = head.tables.get("entry", []) + [new_entry_part]
-    all_entries = store.read_parts("entry", entry_parts)
+    new_entry = store.read_parts("entry", [part("entries", "entry")])
+    entry_parts = head.tables.get("entry", []) + [part("entries", "entry")]
+    latest = head.latest_load_day
+    if not new_entry.isEmpty():
+        latest = max(d for d in (latest, run_ts.date()) if d is not None)
 
     # 3. schedules and links for the latest load day's entries not yet scheduled
     if "schedule" not in done:
-        latest = filter_latest_load_day(all_entries)
-        unscheduled = latest.join(old["schedule"].select("id"), "id", "left_anti")
-        store.write_part(project_schedule(unscheduled), attempt, "schedule", "schedule")
-    new_schedule = store.read_parts("schedule", [stage_part("schedule", "schedule")])
-    if "schedule" not in done:
-        store.write_part(link_schedules(new_schedule), attempt, "schedule", "entry_schedule")
+        if latest is None:
+            unscheduled = new_entry.limit(0)
+        else:
+            day_start = dt.datetime.combine(latest, dt.time())
+            # Range predicates on created and id reach the Parquet scans and skip row groups.
+            candidates = store.read_parts("entry", entry_parts).where(
+                (F.col("created") >= F.lit(day_start))
+                & (F.col("created") < F.lit(day_start + dt.timedelta(days=1)))
+            )
+            bounds = candidates.agg(F.min("id"), F.max("id")).first()
+            scheduled = old["schedule"].select("id")
+            if bounds[0] is not None:
+                scheduled = scheduled.where(F.col("id").between(bounds[0], bounds[1]))
+            unscheduled = candidates.join(scheduled, "id", "left_anti")
+        finished = finish_schedule(project_schedule(unscheduled), sources.airport_site)
+        sched_part = store.write_part(finished, attempt, "schedule", "schedule")
+        store.write_part(
+            link_schedules(store.read_parts("schedule", [sched_part])), attempt, "schedule", "entry_schedule"
+        )
     finish_stage("schedule")
 
-    # 4. whole-table updates and the roster
+    # 4. sheets verified, schedules refreshed when sites changed, roster rebuilt
     fingerprint = sites_fingerprint(sources.airport_site)
+    same_sites = fingerprint == head.sites_fingerprint
+    schedule_parts = head.tables.get("schedule", []) + [part("schedule", "schedule")]
+    if not same_sites:
+        schedule_parts = [part("finish", "schedule")]
     if "finish" not in done:
-        new_entry = store.read_parts("entry", [new_entry_part])
-        store.write_part(verify_rows(lock_entries(new_entry)), attempt, "finish", "entry")
-        if head.sheets_verified:
-            store.write_part(verify_rows(new_sheet), attempt, "finish", "sheet")
-        else:
-            store.write_part(verify_rows(all_sheets), attempt, "finish", "sheet")
-        if fingerprint == head.sites_fingerprint:
-            store.write_part(
-                finish_schedule(new_schedule, sources.airport_site), attempt, "finish", "schedule"
-            )
-        else:
-            every = old["schedule"].unionByName(new_schedule)
-            store.write_part(
-                finish_schedule(every, sources.airport_site), attempt, "finish", "schedule"
+        sheets_to_verify = new_sheet if head.sheets_verified else all_sheets
+        store.write_part(verify_rows(sheets_to_verify), attempt, "finish", "sheet")
+        if not same_sites:
+            every = store.read_parts(
+                "schedule", head.tables.get("schedule", []) + [part("schedule", "schedule")]
             )
-    sheet_final = stage_part("finish", "sheet")
-    schedule_final = stage_part("finish", "schedule")
-    tables = {
-        "sheet": (head.tables.get("sheet", []) + [sheet_final])
-        if head.sheets_verified
-        else [sheet_final],
-        "entry": head.tables.get("entry", []) + [stage_part("finish", "entry")],
-        "schedule": (head.tables.get("schedule", []) + [schedule_final])
-        if fingerprint == head.sites_fingerprint
-        else [schedule_final],
-        "entry_schedule": head.tables.get("entry_schedule", [])
-        + [stage_part("schedule", "entry_schedule")],
-    }
-    if "finish" not in done:
-        all_schedules = store.read_parts("schedule", tables["schedule"])
+            store.write_part(finish_schedule(every, sources.airport_site), attempt, "finish", "schedule")
+        all_schedules = store.read_parts("schedule", schedule_parts)
         store.write_part(build_roster(all_schedules, run_ts), attempt, "finish", "pilot_duty")
-    tables["pilot_duty"] = [stage_part("finish", "pilot_duty")]
+    base.tables.update(
+        {
+            "sheet": (head.tables.get("sheet", []) if head.sheets_verified else []) + [part("finish", "sheet")],
+            "entry": entry_parts,
+            "entry_key": head.tables.get("entry_key", []) + [part("entries", "entry_key")],
+            "schedule": schedule_parts,
+            "entry_schedule": head.tables.get("entry_schedule", []) + [part("schedule", "entry_schedule")],
+            "pilot_duty": [part("finish", "pilot_duty")],
+        }
+    )
+    if "entry_key" not in head.tables and head.tables.get("entry"):
+        # A state without the key table: derive it once from the stored entries.
+        derived = store.write_part(store.loaded_keys(head), attempt, "finish", "entry_key_old")
+        base.tables["entry_key"] = [derived] + base.tables["entry_key"]
     finish_stage("finish")
-
-    version = Version(number, tables, as_of, run_ts, fingerprint, True)
-    return RefreshResult(store.publish(version, "refresh"), True, reused)
+    base.sites_fingerprint = fingerprint
+    base.sheets_verified = True
+    base.latest_load_day = latest
+    return RefreshResult(store.publish(base, "refresh"), True, reused)
 
 
 def reset_entry_targets(store: LogbookStore) -> Version:
     """Empty the entry, schedule and link tables (entry ids restart at 1); keep sheets."""
     head = store.head()
     tables = dict(head.tables)
-    for t in ("entry", "schedule", "entry_schedule"):
+    for t in ("entry", "schedule", "entry_schedule", "entry_key"):
         tables[t] = []
     version = Version(
-        head.number + 1, tables, head.as_of, head.run_ts, head.sites_fingerprint, head.sheets_verified
+        head.number + 1, tables, head.as_of, head.run_ts, head.sites_fingerprint,
+        head.sheets_verified, None,
     )
     return store.publish(version, "reset entries")
 
@@ -236,18 +278,20 @@ def load_sheets_and_entries(
     lookups = lookups_for(sources)
     old = store.tables(head)
     attempt = store.new_attempt(head.number + 1)
-    sheets = build_sheets(sources.legs, lookups, old["sheet"], as_of, lag_days)
-    sheet_path = store.write_part(sheets, attempt, "sheets", "sheet")
+    keyed = settled_keyed(sources.legs, as_of, lag_days)
+    sheet_path = stage_new_sheets(store, attempt, keyed, old["sheet"], lookups)
     sheet_parts = head.tables.get("sheet", []) + [sheet_path]
     all_sheets = store.read_parts("sheet", sheet_parts)
-    batch = plan_entries(sources.legs, lookups, all_sheets, old["entry"], as_of, lag_days=lag_days)
-    entries = number_entries(batch.accepted, old["entry"], created)
-    entry_path = store.write_part(entries, attempt, "entries", "entry")
+    entry_path, key_path, _ = stage_new_entries(
+        store, attempt, sources, lookups, all_sheets, old["entry"], store.loaded_keys(head),
+        as_of, created, schemas.DEFAULT_CREATED_BY_USER_ID, lag_days, locked=False,
+    )
     tables = dict(head.tables)
     tables["sheet"] = sheet_parts
     tables["entry"] = head.tables.get("entry", []) + [entry_path]
+    tables["entry_key"] = head.tables.get("entry_key", []) + [key_path]
     store.publish(
-        Version(head.number + 1, tables, as_of, created, head.sites_fingerprint, False),
+        Version(head.number + 1, tables, as_of, created, head.sites_fingerprint, False, created.date()),
         "sheets and entries",
     )
     return store.read_parts("sheet", [sheet_path]), store.read_parts("entry", [entry_path])

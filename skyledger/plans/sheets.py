@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import round3, sheet_key, split_sheet_key
-from skyledger.operators.incremental import anti_join_keys, assign_dense_ids, filter_settled, max_id
+from skyledger.operators.incremental import (
+    assign_dense_ids,
+    filter_settled,
+    max_id,
+    new_keys,
+    restrict_to_keys,
+)
 from skyledger.operators.lookups import Lookups
 from skyledger.schemas import SETTLE_DAYS
 
@@ -69,14 +75,21 @@ def build_sheets(
     as_of,
     lag_days: int = SETTLE_DAYS,
 ) -> DataFrame:
-    """New sheets: settled legs rolled up per key, minus keys already stored.
+    """New sheets: settled legs rolled up per key, for keys not already stored.
 
     Ids continue after the largest stored id, in ascending key order; ``is_verified`` is 0.
-    The anti join sits right after the roll-up, so only new keys are shaped and numbered.
+    New keys are found first from keys alone; only their legs are rolled up, so a load
+    costs a scan of the history plus work on the increment, not a re-aggregation of all of it.
     """
-    rolled = rollup_sheets(with_sheet_key(filter_settled(legs, as_of, lag_days)))
-    new = shape_sheets(anti_join_keys(rolled, stored_sheets, KEY), lookups)
-    numbered = assign_dense_ids(new, [KEY], KEY, start_after=max_id(stored_sheets))
+    keyed = with_sheet_key(filter_settled(legs, as_of, lag_days))
+    fresh = restrict_to_keys(keyed, new_keys(keyed, stored_sheets, KEY), KEY)
+    new = shape_sheets(rollup_sheets(fresh), lookups)
+    return number_sheets(new, max_id(stored_sheets))
+
+
+def number_sheets(new: DataFrame, start_after: int) -> DataFrame:
+    """Ids after ``start_after`` in ascending key order, ``is_verified`` 0."""
+    numbered = assign_dense_ids(new, [KEY], KEY, start_after=start_after)
     return numbered.select(
         "id",
         KEY,

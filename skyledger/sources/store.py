@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from skyledger import schemas
-from skyledger.sources.tables import conform, empty_table
+from skyledger.sources.tables import conform
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -40,9 +40,14 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("sites_fingerprint", T.LongType(), True),
         T.StructField("sheets_verified", T.BooleanType(), True),
         T.StructField("note", T.StringType(), True),
+        T.StructField("latest_load_day", T.DateType(), True),
     ]
 )
 
+# Tables a version holds: the five targets, plus the distinct sheet keys that have entries,
+# which each load anti-joins against instead of scanning the entry table.
+STORE_SCHEMAS = {**schemas.TARGET_SCHEMAS, "entry_key": schemas.struct("formatted_serial_number string")}
+
 STAGE_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -65,6 +70,7 @@ class Version:
     run_ts: dt.datetime | None = None
     sites_fingerprint: int | None = None
     sheets_verified: bool = True
+    latest_load_day: dt.date | None = None
 
 
 class LogbookStore:
@@ -94,12 +100,20 @@ class LogbookStore:
             row["run_ts"],
             row["sites_fingerprint"],
             bool(row["sheets_verified"]) if row["sheets_verified"] is not None else True,
+            row["latest_load_day"],
         )
 
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        schema = STORE_SCHEMAS[name]
         if not parts:
-            return empty_table(self.spark, name)
-        return self.spark.read.schema(schemas.TARGET_SCHEMAS[name]).parquet(*parts)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
+    def loaded_keys(self, version: Version) -> DataFrame:
+        """Distinct sheet keys that have entries in ``version``."""
+        if "entry_key" in version.tables:
+            return self.read_parts("entry_key", version.tables["entry_key"])
+        return self.table("entry", version).select("formatted_serial_number").distinct()
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         """A target table as of a version (the latest by default)."""
@@ -120,9 +134,21 @@ class LogbookStore:
     def write_part(self, df: DataFrame, attempt: str, stage: str, table: str) -> str:
         """Write one part of a table (conformed to its schema) and return its path."""
         path = self.part_path(attempt, stage, table)
-        conform(df, table).write.mode("overwrite").parquet(path)
+        if table in schemas.TARGET_SCHEMAS:
+            df = conform(df, table)
+        df.write.mode("overwrite").parquet(path)
         return path
 
+    def stage_frame(self, df: DataFrame, attempt: str, stage: str, name: str) -> DataFrame:
+        """Write an intermediate result of a stage and read it back.
+
+        Later steps then read the written rows instead of recomputing the plan behind them,
+        and the lineage of everything after it starts here.
+        """
+        path = self.part_path(attempt, stage, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def finished_stages(self, version: int, as_of, run_ts) -> tuple[str | None, set[str]]:
         """The attempt at ``version`` for these arguments with the most finished stages."""
         log = self._read_log("_stages", STAGE_SCHEMA)
@@ -160,6 +186,7 @@ class LogbookStore:
                 version.sites_fingerprint,
                 version.sheets_verified,
                 note,
+                version.latest_load_day,
             )
         ]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -181,6 +208,7 @@ class LogbookStore:
             head.run_ts,
             head.sites_fingerprint,
             head.sheets_verified,
+            head.latest_load_day,
         )
         return self.publish(v, note)
 
