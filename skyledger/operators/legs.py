@@ -86,7 +86,9 @@ def multi_day_sheets(legs: DataFrame) -> DataFrame:
 def rotation_breaks(legs: DataFrame) -> DataFrame:
     """Legs of a sheet that do not depart from where the sheet's previous leg arrived.
 
-    A sheet holds at most a dozen legs, so a window per sheet key is small.
+    Legs are taken by date, take-off and landing; legs tied on all three are ordered by
+    ``recorded_at``, ``from`` and ``to`` (NULLs first) so the result is repeatable. A sheet
+    holds at most a dozen legs, so a window per sheet key is small.
     """
     d = distinct_legs(legs).withColumn(KEY, sheet_key())
     d = d.where(F.col(KEY).isNotNull() & F.col("date").isNotNull() & F.col("take_off_utc").isNotNull())
@@ -94,6 +96,9 @@ def rotation_breaks(legs: DataFrame) -> DataFrame:
         F.col("date").asc_nulls_first(),
         F.col("take_off_utc").asc_nulls_first(),
         F.col("land_utc").asc_nulls_first(),
+        F.col("recorded_at").asc_nulls_first(),
+        F.col("from").asc_nulls_first(),
+        F.col("to").asc_nulls_first(),
     )
     return (
         d.withColumn("prev_to", F.lag("to").over(w))

@@ -119,7 +119,8 @@ ROTATION_BREAKS_SQL = f"""
 WITH d AS (SELECT *, {KEY_EXPR} AS k FROM ({DISTINCT_LEGS})),
 s AS (SELECT k, "date", take_off_utc, "from",
              lag("to") OVER (PARTITION BY k ORDER BY "date" NULLS FIRST, take_off_utc NULLS FIRST,
-                                                     land_utc NULLS FIRST) AS prev_to
+                                                     land_utc NULLS FIRST, recorded_at NULLS FIRST,
+                                                     "from" NULLS FIRST, "to" NULLS FIRST) AS prev_to
       FROM d WHERE k IS NOT NULL AND "date" IS NOT NULL AND take_off_utc IS NOT NULL)
 SELECT k AS formatted_serial_number, "date", take_off_utc, prev_to, "from"
 FROM s WHERE "from" IS NOT NULL AND prev_to IS NOT NULL AND "from" <> prev_to"""
