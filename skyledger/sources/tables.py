@@ -93,3 +93,25 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     """Select and cast a frame to the declared column list of a target table."""
     schema = schemas.TARGET_SCHEMAS[name]
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "append",
+    properties: dict | None = None,
+    batch_size: int = 10_000,
+    num_partitions: int | None = None,
+) -> None:
+    """Write a target table over JDBC: ``append`` for new rows, ``overwrite`` (with
+    ``truncate`` so the table definition stays) to replace it, as the roster is replaced.
+
+    Each partition writes its rows in batches of ``batch_size``; ``num_partitions`` caps the
+    number of concurrent connections to the database.
+    """
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    if mode == "overwrite":
+        props.setdefault("truncate", "true")
+    out = df.coalesce(num_partitions) if num_partitions else df
+    out.write.jdbc(url, table, mode=mode, properties=props)
