@@ -64,6 +64,20 @@ def filter_latest_load_day(entry: DataFrame) -> DataFrame:
     return entry.where(F.to_date("created") == F.lit(day))
 
 
+def _bucket_of(value: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Column:
+    """Index of the bucket a value falls in: how many of the sorted ``bounds`` are <= it.
+
+    Built as a balanced tree of comparisons, so a row costs log2(len(bounds)) of them.
+    """
+    hi = len(bounds) if hi is None else hi
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(value < F.lit(bounds[mid]), _bucket_of(value, bounds, lo, mid)).otherwise(
+        _bucket_of(value, bounds, mid + 1, hi)
+    )
+
+
 def _sort_order(c) -> Column:
     if isinstance(c, Column):
         return c
@@ -76,7 +90,7 @@ def assign_dense_ids(
     bucket_col: str,
     start_after: int = 0,
     id_col: str = "id",
-    rows_per_bucket: int = 2_000_000,
+    rows_per_bucket: int = 50_000,
     seed: int = 7,
 ) -> DataFrame:
     """Number rows ``start_after + 1 .. start_after + n`` in the order of ``order_cols``.
@@ -102,14 +116,11 @@ def assign_dense_ids(
         )
         picks = {sample[(i * len(sample)) // buckets] for i in range(1, buckets)} if sample else set()
         bounds = sorted(picks)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.col(bucket_col) >= F.lit(b)).cast("int")
-    with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket = df.withColumn("_bucket", _bucket_of(F.col(bucket_col), bounds))
 
-    offsets: dict[int, int] = {}
+    offsets: dict[int, int] = {0: 0}
     running = 0
-    sizes = with_bucket.groupBy("_bucket").count().collect()
+    sizes = with_bucket.groupBy("_bucket").count().collect() if bounds else []
     for row in sorted(sizes, key=lambda r: r["_bucket"]):
         offsets[row["_bucket"]] = running
         running += row["count"]
@@ -149,3 +160,14 @@ def restrict_to_keys(
     k = keys.select(key)
     k = F.broadcast(k) if fits_broadcast(k, max_rows) else k
     return df.join(k, key, "left_semi")
+
+
+def spread_by_key(df: DataFrame, key: str = "formatted_serial_number") -> DataFrame:
+    """Hash-partition rows by ``key`` over the session's shuffle partitions.
+
+    Used on the increment right after it is cut from the history: the per-row work that
+    follows (broadcast lookups) then runs in parallel even when the source is a single
+    file, and the later join on the same key finds its input already partitioned.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)

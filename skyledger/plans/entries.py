@@ -16,6 +16,7 @@ from skyledger.operators.incremental import (
     max_id,
     new_keys,
     restrict_to_keys,
+    spread_by_key,
 )
 from skyledger.operators.lookups import Lookups
 from skyledger.plans.sheets import KEY, with_sheet_key
@@ -96,7 +97,7 @@ def plan_entries(
     """
     keyed = settled_keyed(legs, as_of, lag_days)
     keys = new_entry_keys(keyed, stored_entries) if keys is None else keys
-    fresh = restrict_to_keys(keyed, keys, KEY)
+    fresh = spread_by_key(restrict_to_keys(keyed, keys, KEY), KEY)
     enriched = enrich_legs(fresh, lookups, restrict_to_keys(sheets, keys, KEY))
     accepted = to_entry_columns(
         enriched.where(F.col("flight_type_id").isNotNull()), created_by_user_id
