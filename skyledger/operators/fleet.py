@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import month_start
 from skyledger.operators.legs import distinct_legs
 from skyledger.operators.lookups import Lookups
-from skyledger.operators.sequence import with_previous
+from skyledger.operators.sequence import date_hour_segment, with_previous
 from skyledger.plans.sheets import exact_sum
 
 
@@ -134,19 +134,20 @@ def aircraft_leg_chains(legs: DataFrame, lookups: Lookups) -> DataFrame:
         }
     )
     order = ["date", "take_off_utc", "land_utc", "recorded_at", "fl_serial", "from", "to"]
-    seq = with_previous(d, ["ac"], F.col("date"), order, ["arr_place"])
+    seq = with_previous(d, ["ac"], date_hour_segment(), order, ["arr_place"])
     breaks = F.when(
         F.col("prev_arr_place").isNull() | (F.col("prev_arr_place") != F.col("dep_place")), 1
     ).otherwise(0)
-    seq = seq.withColumn("_break", breaks)
-    # Chain number = running count of breaks; per-day counts make it a small running sum.
-    per_day = seq.groupBy("ac", "date").agg(F.sum("_break").alias("_day_breaks"))
-    wd = Window.partitionBy("ac").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.withColumn("_before", F.coalesce(F.sum("_day_breaks").over(wd), F.lit(0)))
-    wi = Window.partitionBy("ac", "date").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+    seq = seq.withColumns({"_break": breaks, "_seg": date_hour_segment()})
+    # Chain number = running count of breaks: a running sum over per-segment counts (one
+    # row per aircraft and hour flown), plus a running sum inside the segment.
+    per_seg = seq.groupBy("ac", "_seg").agg(F.sum("_break").alias("_seg_breaks"))
+    ws = Window.partitionBy("ac").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    per_seg = per_seg.withColumn("_before", F.coalesce(F.sum("_seg_breaks").over(ws), F.lit(0)))
+    wi = Window.partitionBy("ac", "_seg").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    seq = seq.join(per_day.select("ac", "date", "_before"), ["ac", "date"]).withColumn(
+    seq = seq.join(per_seg.select("ac", "_seg", "_before"), ["ac", "_seg"]).withColumn(
         "chain", F.col("_before") + F.sum("_break").over(wi)
     )
     first = F.min(F.struct(*[F.col(c) for c in order], F.col("from").alias("start_code")))

@@ -64,8 +64,18 @@ def filter_latest_load_day(entry: DataFrame) -> DataFrame:
     return entry.where(F.to_date("created") == F.lit(day))
 
 
-def _bucket_of(value: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Column:
-    """Index of the bucket a value falls in: how many of the sorted ``bounds`` are <= it.
+def _lt(cols: list[Column], bound: tuple) -> Column:
+    """Whether the row's ``cols`` sort before ``bound`` (ascending, NULLs first)."""
+    c, b = cols[0], bound[0]
+    first = F.lit(False) if b is None else (c.isNull() | (c < F.lit(b)))
+    if len(cols) == 1:
+        return first
+    same = c.isNull() if b is None else (c.isNotNull() & (c == F.lit(b)))
+    return first | (same & _lt(cols[1:], bound[1:]))
+
+
+def _bucket_of(cols: list[Column], bounds: list[tuple], lo: int = 0, hi: int | None = None) -> Column:
+    """Index of the bucket a row falls in: how many of the sorted ``bounds`` are <= it.
 
     Built as a balanced tree of comparisons, so a row costs log2(len(bounds)) of them.
     """
@@ -73,11 +83,15 @@ def _bucket_of(value: Column, bounds: list, lo: int = 0, hi: int | None = None)
     if lo >= hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(value < F.lit(bounds[mid]), _bucket_of(value, bounds, lo, mid)).otherwise(
-        _bucket_of(value, bounds, mid + 1, hi)
+    return F.when(_lt(cols, bounds[mid]), _bucket_of(cols, bounds, lo, mid)).otherwise(
+        _bucket_of(cols, bounds, mid + 1, hi)
     )
 
 
+def _null_first(row: tuple) -> tuple:
+    return tuple((v is not None, v if v is not None else 0) for v in row)
+
+
 def _sort_order(c) -> Column:
     if isinstance(c, Column):
         return c
@@ -87,7 +101,7 @@ def _sort_order(c) -> Column:
 def assign_dense_ids(
     df: DataFrame,
     order_cols: list,
-    bucket_col: str,
+    bucket_cols,
     start_after: int = 0,
     id_col: str = "id",
     rows_per_bucket: int = 50_000,
@@ -96,11 +110,13 @@ def assign_dense_ids(
     """Number rows ``start_after + 1 .. start_after + n`` in the order of ``order_cols``.
 
     A single global ``row_number`` runs in one task. Instead the rows are cut into buckets
-    of ``bucket_col`` (a non-NULL column leading the order) at boundaries taken from a
-    sample and fixed on the driver, so each row's bucket is a pure function of its value and
-    survives recomputation. Each row's id is the number of rows in earlier buckets plus its
-    ``row_number`` inside its bucket.
+    on ``bucket_cols`` (a column or leading columns of the order) at boundaries taken from a
+    sample and fixed on the driver, so each row's bucket is a pure function of its values
+    and survives recomputation. Each row's id is the number of rows in earlier buckets plus
+    its ``row_number`` inside its bucket. Bucketing on more than one leading column splits a
+    key that holds many rows.
     """
+    bucket_cols = [bucket_cols] if isinstance(bucket_cols, str) else list(bucket_cols)
     order = [_sort_order(c) for c in order_cols]
     total = df.count()
     if total == 0:
@@ -110,13 +126,13 @@ def assign_dense_ids(
     if buckets > 1:
         fraction = min(1.0, buckets * 64 / total)
         sample = sorted(
-            r[0]
-            for r in df.select(bucket_col).sample(False, fraction, seed).collect()
-            if r[0] is not None
+            (tuple(r) for r in df.select(*bucket_cols).sample(False, fraction, seed).collect()),
+            key=_null_first,
         )
         picks = {sample[(i * len(sample)) // buckets] for i in range(1, buckets)} if sample else set()
-        bounds = sorted(picks)
-    with_bucket = df.withColumn("_bucket", _bucket_of(F.col(bucket_col), bounds))
+        bounds = sorted(picks, key=_null_first)
+    cols = [F.col(f"`{c}`") for c in bucket_cols]
+    with_bucket = df.withColumn("_bucket", _bucket_of(cols, bounds))
 
     offsets: dict[int, int] = {0: 0}
     running = 0

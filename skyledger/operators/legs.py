@@ -15,7 +15,7 @@ from skyledger.functions import (
     parse_duration,
     sheet_key,
 )
-from skyledger.operators.sequence import with_previous
+from skyledger.operators.sequence import date_hour_segment, with_previous
 from skyledger.schemas import SETTLE_DAYS
 
 KEY = "formatted_serial_number"
@@ -87,28 +87,17 @@ def rotation_breaks(legs: DataFrame) -> DataFrame:
     """Legs of a sheet that do not depart from where the sheet's previous leg arrived.
 
     Legs are taken by date, take-off and landing; legs tied on all three are ordered by
-    ``recorded_at``, ``from`` and ``to`` (NULLs first) so the result is repeatable. A sheet
-    holds at most a dozen legs, so a window per sheet key is small.
+    ``recorded_at``, ``from`` and ``to`` (NULLs first) so the result is repeatable. Each
+    sheet is ordered in (date, hour) segments, so even a sheet key holding a large share of
+    the legs is spread over many tasks.
     """
     d = distinct_legs(legs).withColumn(KEY, sheet_key())
     d = d.where(F.col(KEY).isNotNull() & F.col("date").isNotNull() & F.col("take_off_utc").isNotNull())
-    w = Window.partitionBy(KEY).orderBy(
-        F.col("date").asc_nulls_first(),
-        F.col("take_off_utc").asc_nulls_first(),
-        F.col("land_utc").asc_nulls_first(),
-        F.col("recorded_at").asc_nulls_first(),
-        F.col("from").asc_nulls_first(),
-        F.col("to").asc_nulls_first(),
-    )
-    return (
-        d.withColumn("prev_to", F.lag("to").over(w))
-        .where(
-            F.col("from").isNotNull()
-            & F.col("prev_to").isNotNull()
-            & (F.col("from") != F.col("prev_to"))
-        )
-        .select(KEY, "date", "take_off_utc", "prev_to", "from")
-    )
+    order = ["date", "take_off_utc", "land_utc", "recorded_at", "from", "to"]
+    seq = with_previous(d, [KEY], date_hour_segment(), order, ["to"])
+    return seq.where(
+        F.col("from").isNotNull() & F.col("prev_to").isNotNull() & (F.col("from") != F.col("prev_to"))
+    ).select(KEY, "date", "take_off_utc", "prev_to", "from")
 
 
 def hobbs_continuity_breaks(legs: DataFrame, tolerance: float = 0.001, bucket_hours: float = 100.0):

@@ -117,7 +117,10 @@ def number_entries(
     """Give accepted legs ids after the largest stored id, the run's ``created`` and flags 0."""
     created_ts = created if isinstance(created, dt.datetime) else dt.datetime.fromisoformat(created)
     numbered = assign_dense_ids(
-        accepted, [c for c in ENTRY_ORDER if c in accepted.columns], KEY, max_id(stored_entries)
+        accepted,
+        [c for c in ENTRY_ORDER if c in accepted.columns],
+        [KEY, "take_off_utc"],
+        max_id(stored_entries),
     )
     out = numbered.withColumns(
         {

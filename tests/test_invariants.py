@@ -44,6 +44,19 @@ def test_dense_ids_match_a_global_row_number(spark):
     assert _rows(ours.select("k", "v", "id")) == _rows(expected.select("k", "v", "id"))
 
 
+def test_dense_ids_split_a_hot_key(spark):
+    # One key holds most rows, and the second bucket column has NULLs.
+    df = spark.range(4000).select(
+        F.when(F.col("id") < 3000, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("k"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") % 500).alias("t"),
+        F.col("id").alias("u"),
+    ).repartition(5)
+    ours = assign_dense_ids(df, ["k", "t", "u"], ["k", "t"], rows_per_bucket=400)
+    order = [F.col("k").asc_nulls_first(), F.col("t").asc_nulls_first(), F.col("u").asc_nulls_first()]
+    expected = df.withColumn("id", F.row_number().over(Window.orderBy(*order)))
+    assert _rows(ours.select("k", "t", "u", "id")) == _rows(expected.select("k", "t", "u", "id"))
+
+
 def test_ids_do_not_depend_on_partitioning(spark, small):
     src = read_sources(spark, small)
     a = LogbookStore(spark, new_run_dir(spark, "parts-a"))
