@@ -9,7 +9,8 @@ from its stored work instead of loading anything twice:
 3. ``schedule`` schedules with local times, base, area and status, and their links, for
    entries of the latest load day not yet scheduled;
 4. ``finish``   sheets verified, schedules rewritten when the airport sites changed, and the
-   roster rebuilt from every schedule.
+   roster rebuilt: the stored first departure of each pilot-day merged with the new
+   schedules (from every schedule when the sites changed or no such state exists).
 
 Nothing is published until every stage is done. When no leg is new, the run stops after the
 entries stage and publishes only the new sheets (left unverified, as no entry load ran).
@@ -34,7 +35,7 @@ from skyledger import schemas
 from skyledger.operators.incremental import max_id, new_keys, restrict_to_keys
 from skyledger.operators.lookups import Lookups
 from skyledger.plans.entries import number_entries, plan_entries, settled_keyed
-from skyledger.plans.roster import build_roster
+from skyledger.plans.roster import duty_candidates, first_departures, roster_from_first_departures
 from skyledger.plans.schedule import (
     finish_schedule,
     link_schedules,
@@ -225,8 +226,16 @@ def refresh(
                 "schedule", head.tables.get("schedule", []) + [part("schedule", "schedule")]
             )
             store.write_part(finish_schedule(every, sources.airport_site), attempt, "finish", "schedule")
-        all_schedules = store.read_parts("schedule", schedule_parts)
-        store.write_part(build_roster(all_schedules, run_ts), attempt, "finish", "pilot_duty")
+        if same_sites and "duty_first" in head.tables:
+            # Merge the new schedules into the stored first departures.
+            old_first = store.read_parts("duty_first", head.tables["duty_first"])
+            new_sched = store.read_parts("schedule", [part("schedule", "schedule")])
+            first = first_departures(old_first.unionByName(duty_candidates(new_sched)))
+        else:
+            first = first_departures(duty_candidates(store.read_parts("schedule", schedule_parts)))
+        first_path = store.write_part(first, attempt, "finish", "duty_first")
+        first = store.read_parts("duty_first", [first_path])
+        store.write_part(roster_from_first_departures(first, run_ts), attempt, "finish", "pilot_duty")
     base.tables.update(
         {
             "sheet": (head.tables.get("sheet", []) if head.sheets_verified else []) + [part("finish", "sheet")],
@@ -235,6 +244,7 @@ def refresh(
             "schedule": schedule_parts,
             "entry_schedule": head.tables.get("entry_schedule", []) + [part("schedule", "entry_schedule")],
             "pilot_duty": [part("finish", "pilot_duty")],
+            "duty_first": [part("finish", "duty_first")],
         }
     )
     if "entry_key" not in head.tables and head.tables.get("entry"):
@@ -254,6 +264,8 @@ def reset_entry_targets(store: LogbookStore) -> Version:
     tables = dict(head.tables)
     for t in ("entry", "schedule", "entry_schedule", "entry_key"):
         tables[t] = []
+    # The next load rebuilds the roster from the schedules it then holds.
+    tables.pop("duty_first", None)
     version = Version(
         head.number + 1, tables, head.as_of, head.run_ts, head.sites_fingerprint,
         head.sheets_verified, None,

@@ -25,6 +25,41 @@ def crew_legs(schedule: DataFrame) -> DataFrame:
     )
 
 
+def first_departures(candidates: DataFrame) -> DataFrame:
+    """Per (pilot, duty_date): the (etd_lt, id, base) of the first departure among the rows.
+
+    ``candidates`` has pilot, duty_date, etd_lt, id and base. Taking the minimum is
+    associative, so the first departures of old schedules merged with new candidates equal
+    those of all schedules.
+    """
+    first = F.min(F.struct("etd_lt", "id", "base"))
+    return candidates.groupBy("pilot", "duty_date").agg(first.alias("f")).select(
+        "pilot", "duty_date", "f.etd_lt", "f.id", "f.base"
+    )
+
+
+def duty_candidates(schedule: DataFrame) -> DataFrame:
+    """Crew rows of schedules as first-departure candidates."""
+    return crew_legs(schedule).select(
+        "pilot", F.col("flight_date_lt").alias("duty_date"), "etd_lt", "id", F.col("base_id").alias("base")
+    )
+
+
+def roster_from_first_departures(first: DataFrame, created) -> DataFrame:
+    """The roster rows (status 2, no notes, stamped ``created``) of first departures."""
+    created_ts = created if isinstance(created, dt.datetime) else dt.datetime.fromisoformat(str(created))
+    return conform(
+        first.select("pilot", "duty_date", "base").withColumns(
+            {
+                "status": F.lit(ROSTER_STATUS),
+                "notes": F.lit(None).cast("string"),
+                "created": F.lit(created_ts).cast("timestamp_ntz"),
+            }
+        ),
+        "pilot_duty",
+    )
+
+
 def first_duty_per_day(crew: DataFrame) -> DataFrame:
     """Per (pilot, local date): the base of the row with the lowest signed local departure.
 

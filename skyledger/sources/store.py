@@ -45,8 +45,14 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 # Tables a version holds: the five targets, plus the distinct sheet keys that have entries,
-# which each load anti-joins against instead of scanning the entry table.
-STORE_SCHEMAS = {**schemas.TARGET_SCHEMAS, "entry_key": schemas.struct("formatted_serial_number string")}
+# which each load anti-joins against instead of scanning the entry table, and the first
+# departure of each rostered pilot-day, into which each load merges its new schedules.
+STORE_SCHEMAS = {
+    **schemas.TARGET_SCHEMAS,
+    "entry_key": schemas.struct("formatted_serial_number string"),
+    # Each rostered pilot-day's first departure, from which the roster is rebuilt.
+    "duty_first": schemas.struct("pilot bigint, duty_date date, etd_lt bigint, id bigint, base bigint"),
+}
 
 STAGE_SCHEMA = T.StructType(
     [

@@ -130,3 +130,11 @@ def test_rejects_have_reasons(spark, small):
     reasons = {r[0] for r in rejects.select("reject_reason").distinct().collect()}
     assert reasons <= {"null_key", "unknown_customer"}
     assert rejects.where((F.col("reject_reason") == "null_key") & F.col("formatted_serial_number").isNotNull()).count() == 0
+
+
+def test_merged_roster_equals_a_full_rebuild(spark, two_runs):
+    from skyledger.plans.roster import build_roster
+
+    _, store = two_runs
+    full = build_roster(store.table("schedule"), RUNS[1][1])
+    assert _rows(store.table("pilot_duty")) == _rows(full)
