@@ -111,16 +111,17 @@ def plan_entries(
     return EntryBatch(fresh, enriched, accepted, null_key.unionByName(unknown))
 
 
-def number_entries(
-    accepted: DataFrame, stored_entries: DataFrame, created: dt.datetime | str
-) -> DataFrame:
-    """Give accepted legs ids after the largest stored id, the run's ``created`` and flags 0."""
+def number_entries(accepted: DataFrame, start_after, created: dt.datetime | str) -> DataFrame:
+    """Give accepted legs ids after ``start_after`` (the largest stored id, or the stored
+    entries to read it from), the run's ``created`` and flags 0."""
+    if isinstance(start_after, DataFrame):
+        start_after = max_id(start_after)
     created_ts = created if isinstance(created, dt.datetime) else dt.datetime.fromisoformat(created)
     numbered = assign_dense_ids(
         accepted,
         [c for c in ENTRY_ORDER if c in accepted.columns],
         [KEY, "take_off_utc"],
-        max_id(stored_entries),
+        start_after,
     )
     out = numbered.withColumns(
         {

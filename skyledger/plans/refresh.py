@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.incremental import max_id, new_keys, restrict_to_keys
+from skyledger.operators.incremental import new_keys, restrict_to_keys
 from skyledger.operators.lookups import Lookups
 from skyledger.plans.entries import number_entries, plan_entries, settled_keyed
 from skyledger.plans.roster import duty_candidates, first_departures, roster_from_first_departures
@@ -84,17 +84,17 @@ def lookups_for(sources: LogbookSources) -> Lookups:
     return Lookups.build(sources.aircraft, sources.flight_customer, sources.pilot, sources.airport)
 
 
-def stage_new_sheets(store, attempt, keyed, stored_sheets, lookups) -> str:
+def stage_new_sheets(store, attempt, keyed, stored_sheets, lookups, start_after: int) -> str:
     """Write the new sheets of a load (``is_verified`` 0) and return the part's path."""
     keys = store.stage_frame(new_keys(keyed, stored_sheets, KEY), attempt, "sheets", "_keys")
     rolled = shape_sheets(rollup_sheets(restrict_to_keys(keyed, keys, KEY)), lookups)
     unnumbered = store.stage_frame(rolled, attempt, "sheets", "_unnumbered")
-    return store.write_part(number_sheets(unnumbered, max_id(stored_sheets)), attempt, "sheets", "sheet")
+    return store.write_part(number_sheets(unnumbered, start_after), attempt, "sheets", "sheet")
 
 
 def stage_new_entries(
     store, attempt, sources, lookups, all_sheets, stored_entries, loaded_keys, as_of, created,
-    created_by_user_id, lag_days, locked: bool,
+    created_by_user_id, lag_days, locked: bool, start_after: int,
 ) -> tuple[str, str, bool]:
     """Write the new entries and their distinct keys; returns (entry part, key part, any new
     legs). ``locked`` applies the lock and verify updates to the new rows as they are written."""
@@ -105,7 +105,7 @@ def stage_new_entries(
         sources.legs, lookups, all_sheets, stored_entries, as_of, created_by_user_id, lag_days, keys=keys
     )
     accepted = store.stage_frame(batch.accepted, attempt, "entries", "_unnumbered")
-    entries = number_entries(accepted, stored_entries, created)
+    entries = number_entries(accepted, start_after, created)
     if locked:
         entries = verify_rows(lock_entries(entries))
     entry_part = store.write_part(entries, attempt, "entries", "entry")
@@ -114,6 +114,15 @@ def stage_new_entries(
     return entry_part, key_part, has_new
 
 
+def _max_ids(store, head: Version, new_sheet: DataFrame, new_entry: DataFrame | None) -> dict[str, int]:
+    """Largest sheet and entry ids after a load: the new parts' maxima, else the old ones."""
+    out = {}
+    for name, new in (("sheet", new_sheet), ("entry", new_entry)):
+        top = new.agg(F.max("id")).first()[0] if new is not None else None
+        out[name] = int(top) if top is not None else store.max_id(name, head)
+    return out
+
+
 def refresh(
     spark: SparkSession,
     sources: LogbookSources,
@@ -159,7 +168,7 @@ def refresh(
 
     # 1. sheets
     if "sheets" not in done:
-        stage_new_sheets(store, attempt, keyed, old["sheet"], lookups)
+        stage_new_sheets(store, attempt, keyed, old["sheet"], lookups, store.max_id("sheet", head))
     new_sheet = store.read_parts("sheet", [part("sheets", "sheet")])
     sheet_parts = head.tables.get("sheet", []) + [part("sheets", "sheet")]
     all_sheets = store.read_parts("sheet", sheet_parts)
@@ -170,6 +179,7 @@ def refresh(
         _, _, has_new = stage_new_entries(
             store, attempt, sources, lookups, all_sheets, old["entry"], store.loaded_keys(head),
             as_of, run_ts, created_by_user_id, lag_days, locked=True,
+            start_after=store.max_id("entry", head),
         )
         if not has_new:
             store.mark_stage(number, attempt, as_of, run_ts, "no_new_legs")
@@ -180,6 +190,7 @@ def refresh(
                    head.sheets_verified, head.latest_load_day)
     if "no_new_legs" in done:
         base.tables["sheet"] = sheet_parts
+        base.max_ids = _max_ids(store, head, new_sheet, None)
         base.sheets_verified = head.sheets_verified and new_sheet.isEmpty()
         return RefreshResult(store.publish(base, "no new legs"), False, reused)
 
@@ -252,6 +263,7 @@ def refresh(
         derived = store.write_part(store.loaded_keys(head), attempt, "finish", "entry_key_old")
         base.tables["entry_key"] = [derived] + base.tables["entry_key"]
     finish_stage("finish")
+    base.max_ids = _max_ids(store, head, new_sheet, new_entry)
     base.sites_fingerprint = fingerprint
     base.sheets_verified = True
     base.latest_load_day = latest
@@ -268,7 +280,7 @@ def reset_entry_targets(store: LogbookStore) -> Version:
     tables.pop("duty_first", None)
     version = Version(
         head.number + 1, tables, head.as_of, head.run_ts, head.sites_fingerprint,
-        head.sheets_verified, None,
+        head.sheets_verified, None, {**head.max_ids, "entry": 0},
     )
     return store.publish(version, "reset entries")
 
@@ -291,19 +303,20 @@ def load_sheets_and_entries(
     old = store.tables(head)
     attempt = store.new_attempt(head.number + 1)
     keyed = settled_keyed(sources.legs, as_of, lag_days)
-    sheet_path = stage_new_sheets(store, attempt, keyed, old["sheet"], lookups)
+    sheet_path = stage_new_sheets(store, attempt, keyed, old["sheet"], lookups, store.max_id("sheet", head))
     sheet_parts = head.tables.get("sheet", []) + [sheet_path]
     all_sheets = store.read_parts("sheet", sheet_parts)
     entry_path, key_path, _ = stage_new_entries(
         store, attempt, sources, lookups, all_sheets, old["entry"], store.loaded_keys(head),
         as_of, created, schemas.DEFAULT_CREATED_BY_USER_ID, lag_days, locked=False,
+        start_after=store.max_id("entry", head),
     )
     tables = dict(head.tables)
     tables["sheet"] = sheet_parts
     tables["entry"] = head.tables.get("entry", []) + [entry_path]
     tables["entry_key"] = head.tables.get("entry_key", []) + [key_path]
-    store.publish(
-        Version(head.number + 1, tables, as_of, created, head.sites_fingerprint, False, created.date()),
-        "sheets and entries",
-    )
-    return store.read_parts("sheet", [sheet_path]), store.read_parts("entry", [entry_path])
+    new_sheet, new_entry = store.read_parts("sheet", [sheet_path]), store.read_parts("entry", [entry_path])
+    version = Version(head.number + 1, tables, as_of, created, head.sites_fingerprint, False, created.date())
+    version.max_ids = _max_ids(store, head, new_sheet, new_entry)
+    store.publish(version, "sheets and entries")
+    return new_sheet, new_entry

@@ -41,6 +41,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("sheets_verified", T.BooleanType(), True),
         T.StructField("note", T.StringType(), True),
         T.StructField("latest_load_day", T.DateType(), True),
+        T.StructField("max_ids", T.MapType(T.StringType(), T.LongType()), True),
     ]
 )
 
@@ -77,6 +78,7 @@ class Version:
     sites_fingerprint: int | None = None
     sheets_verified: bool = True
     latest_load_day: dt.date | None = None
+    max_ids: dict[str, int] = field(default_factory=dict)
 
 
 class LogbookStore:
@@ -107,6 +109,7 @@ class LogbookStore:
             row["sites_fingerprint"],
             bool(row["sheets_verified"]) if row["sheets_verified"] is not None else True,
             row["latest_load_day"],
+            dict(row["max_ids"] or {}),
         )
 
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
@@ -193,6 +196,7 @@ class LogbookStore:
                 version.sheets_verified,
                 note,
                 version.latest_load_day,
+                {k: int(v) for k, v in version.max_ids.items()},
             )
         ]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -218,6 +222,15 @@ class LogbookStore:
         )
         return self.publish(v, note)
 
+    def max_id(self, name: str, version: Version) -> int:
+        """Largest id of a table in ``version``: recorded in the commit when the store wrote
+        the table, otherwise read from the table."""
+        if name in version.max_ids:
+            return version.max_ids[name]
+        from skyledger.operators.incremental import max_id
+
+        return max_id(self.table(name, version))
+
     def counts(self, version: Version | None = None) -> DataFrame:
         """One row per target table with its row count."""
         v = version or self.head()
