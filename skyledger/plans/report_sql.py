@@ -492,4 +492,7 @@ def reference_sql() -> dict[str, str]:
     for name, value in globals().items():
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
+    from skyledger.plans.step_sql import step_sql
+
+    out.update(step_sql())
     return out

@@ -18,7 +18,7 @@ from skyledger.plans.entries import plan_entries, to_entry_columns
 from skyledger.plans.refresh import lookups_for
 from skyledger.plans.roster import append_missing_duties, build_roster, crew_legs
 from skyledger.plans.schedule import needs_local_time, project_schedule, show_schedule
-from skyledger.plans.sheets import KEY, rollup_sheets, shape_sheets, with_sheet_key
+from skyledger.plans.sheets import KEY, build_sheets, rollup_sheets, shape_sheets, with_sheet_key
 from skyledger.schemas import DEFAULT_CREATED_BY_USER_ID
 from skyledger.sources.tables import read_sources, read_table
 
@@ -139,9 +139,11 @@ def run_distinct_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch(spark, tables_dir):
+    """One load's entry batch into empty targets, enriched against the sheets it builds."""
     s, lk = _resolved(spark, tables_dir)
     store = logbook.new_store(spark, "steps")
-    return plan_entries(s.legs, lk, store.table("sheet"), store.table("entry"), AS_OF)
+    sheets = build_sheets(s.legs, lk, store.table("sheet"), AS_OF)
+    return plan_entries(s.legs, lk, sheets, store.table("entry"), AS_OF)
 
 
 def run_unresolved_notes(spark: SparkSession, tables_dir: str) -> DataFrame:

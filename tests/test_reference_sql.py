@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from skyledger.plans import logbook, reports
+from skyledger.plans import logbook, reports, steps
 from skyledger.plans.report_sql import reference_sql
 from tests.conftest import compare_with_sql, duck
 
@@ -14,7 +14,10 @@ SQL = reference_sql()
 
 
 def _runner(name):
-    return getattr(logbook, f"run_{name}", None) or getattr(reports, f"run_{name}")
+    for module in (logbook, reports, steps):
+        if hasattr(module, f"run_{name}"):
+            return getattr(module, f"run_{name}")
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
