@@ -475,6 +475,49 @@ SELECT "year", ac, fl_serial, "date", recorded_at, CAST(CAST(recorded_at AS DATE
 FROM raw_flight_log WHERE "date" IS NOT NULL AND recorded_at >= CAST("date" + 9 AS TIMESTAMP)"""
 
 
+def _two_load_sizes_sql() -> str:
+    return f"""WITH {LOOKUPS},
+l AS (SELECT *, {KEY_EXPR} AS k FROM raw_flight_log),
+e1 AS (SELECT l.* FROM l JOIN cust_map c ON c.code = l.customer
+       WHERE l."date" < DATE '{FIRST_CUTOFF}' AND l.k IS NOT NULL AND c.dev_id IS NOT NULL),
+e2 AS (SELECT l.* FROM l JOIN cust_map c ON c.code = l.customer
+       WHERE l."date" < DATE '{CUTOFF}' AND l.k IS NOT NULL AND c.dev_id IS NOT NULL
+         AND l.k NOT IN (SELECT k FROM e1)),
+ent AS (SELECT * FROM e1 UNION ALL SELECT * FROM e2),
+crew AS (SELECT p.dev_id AS pid, s.dev_id AS sid, ent."date", coalesce(di.dev_id, da.dev_id) AS dep
+         FROM ent LEFT JOIN pilot_map p ON p.code = ent.pic LEFT JOIN pilot_map s ON s.code = ent.sic
+         LEFT JOIN icao_map di ON di.code = ent."from" LEFT JOIN iata_map da ON da.code = ent."from"),
+duty AS (SELECT DISTINCT pilot, "date" FROM (SELECT pid AS pilot, "date", dep FROM crew
+                                              UNION ALL SELECT sid, "date", dep FROM crew)
+         WHERE pilot IS NOT NULL AND dep IN (SELECT id FROM airport_site WHERE tz_offset IS NOT NULL))
+SELECT 'sheet' AS table_name, CAST(count(DISTINCT k) AS BIGINT) AS row_count FROM l
+  WHERE "date" < DATE '{CUTOFF}' AND k IS NOT NULL
+UNION ALL SELECT 'entry', count(*) FROM ent
+UNION ALL SELECT 'schedule', count(*) FROM ent
+UNION ALL SELECT 'entry_schedule', count(*) FROM ent
+UNION ALL SELECT 'pilot_duty', count(*) FROM duty"""
+
+
+INCREMENTAL_REFRESH_SQL = _two_load_sizes_sql()
+RESUME_AFTER_STOP_SQL = INCREMENTAL_REFRESH_SQL
+
+RESET_ENTRY_TARGETS_SQL = f"""WITH {ENTRIES}
+SELECT 'sheet' AS table_name, count(*) AS row_count, min(id) AS min_id, max(id) AS max_id FROM sheets
+UNION ALL SELECT 'entry', count(*), min(id), max(id) FROM entries
+UNION ALL SELECT 'schedule', 0, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
+UNION ALL SELECT 'entry_schedule', 0, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)"""
+
+
+HOBBS_CONTINUITY_BREAKS_SQL = f"""
+WITH d AS ({DISTINCT_LEGS}),
+s AS (SELECT ac, fl_serial, "date", "start",
+             lag("end") OVER (PARTITION BY ac ORDER BY "start" NULLS FIRST, "end" NULLS FIRST, "date" NULLS FIRST,
+                                                    take_off_utc NULLS FIRST, fl_serial NULLS FIRST) AS prev_end
+      FROM d WHERE ac IS NOT NULL AND "start" IS NOT NULL AND "end" IS NOT NULL)
+SELECT ac, fl_serial, "date", "start", prev_end, "start" - prev_end AS gap
+FROM s WHERE prev_end IS NOT NULL AND abs("start" - prev_end) > 0.001"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL of every report that has one, keyed by report name."""
     from skyledger.plans.entries import BUILD_ENTRIES_SQL, ENTRY_REJECTS_SQL
