@@ -89,3 +89,13 @@ def test_expressions_stay_in_the_jvm(spark):
     df = spark.range(3).select(format_duration(F.col("id")).alias("t"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_recommended_conf_scales_with_input():
+    from skyledger.session import recommended_conf
+
+    small = recommended_conf(10 * 1024**2, 8)
+    big = recommended_conf(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
