@@ -135,9 +135,10 @@ def aircraft_leg_chains(legs: DataFrame, lookups: Lookups) -> DataFrame:
     )
     order = ["date", "take_off_utc", "land_utc", "recorded_at", "fl_serial", "from", "to"]
     seq = with_previous(d, ["ac"], date_hour_segment(), order, ["arr_place"])
-    breaks = F.when(
-        F.col("prev_arr_place").isNull() | (F.col("prev_arr_place") != F.col("dep_place")), 1
-    ).otherwise(0)
+    # A leg starts a new chain unless it departs from where the previous leg landed; an
+    # unknown departure or arrival never continues a chain.
+    continues = F.col("prev_arr_place").isNotNull() & F.col("prev_arr_place").eqNullSafe(F.col("dep_place"))
+    breaks = F.when(continues, 0).otherwise(1)
     seq = seq.withColumns({"_break": breaks, "_seg": date_hour_segment()})
     # Chain number = running count of breaks: a running sum over per-segment counts (one
     # row per aircraft and hour flown), plus a running sum inside the segment.

@@ -112,3 +112,68 @@ def test_audit_sample_laws(spark, small):
         assert r["group_size"] == size[(r["ac"], r["month"])]
     assert set(picked) == set(size)
     assert all(picked[k] == min(5, size[k]) for k in size)
+
+
+def test_leg_chains_against_brute_force(spark, small):
+    from skyledger.operators import fleet
+    from skyledger.plans.refresh import lookups_for
+    from skyledger.sources.tables import read_sources
+
+    s = read_sources(spark, small)
+    lk = lookups_for(s)
+    got = fleet.aircraft_leg_chains(s.legs, lk)
+    # Brute force: walk each aircraft's legs in order, cutting where the departure place
+    # differs from the previous arrival place.
+    icao = {r["code"]: r["dev_id"] for r in lk.codes.where(F.col("kind") == "icao").collect()}
+    iata = {r["code"]: r["dev_id"] for r in lk.codes.where(F.col("kind") == "iata").collect()}
+
+    def place(code):
+        dev = icao.get(code) if code is not None else None
+        dev = dev if dev is not None else (iata.get(code) if code is not None else None)
+        return str(dev) if dev is not None else (None if code is None else "code:" + code)
+
+    per = defaultdict(list)
+    for r in s.legs.distinct().where(F.col("ac").isNotNull() & F.col("date").isNotNull()).collect():
+        per[r["ac"]].append(r)
+
+    def nf(v):
+        return (v is not None, v if v is not None else 0)
+
+    expected = defaultdict(int)
+    for ac, rows in per.items():
+        rows.sort(key=lambda r: tuple(nf(r[c]) for c in ["date", "take_off_utc", "land_utc", "recorded_at", "fl_serial", "from", "to"]))
+        chain, prev = -1, None
+        for r in rows:
+            if prev is None or place(prev["to"]) is None or place(prev["to"]) != place(r["from"]):
+                chain += 1
+            expected[(ac, chain)] += 1
+            prev = r
+    assert {(r["ac"], r["chain"]): r["legs"] for r in got.collect()} == {(ac, c + 1): n for (ac, c), n in expected.items()}
+
+
+def test_fuel_scores_cover_every_usable_leg(spark, small):
+    from skyledger.operators import models
+
+    legs = read_table(spark, small, "raw_flight_log")
+    scores = models.fuel_anomaly_scores(legs)
+    usable = legs.distinct().where(
+        F.col("ac").isNotNull() & F.col("fuel_depart").isNotNull() & F.col("fuel_return").isNotNull()
+        & F.col("hours").isNotNull() & (F.col("hours") > 0)
+    )
+    assert scores.count() == usable.count()
+    assert scores.where(F.col("score").isNull()).count() == 0
+    assert scores.where((F.col("flagged") == 1) != (F.abs("score") > 3.5)).count() == 0
+
+
+def test_forecast_has_each_aircraft_and_month_ahead(spark, small):
+    from skyledger.operators import models
+
+    legs = read_table(spark, small, "raw_flight_log")
+    out = models.forecast_monthly_hours(legs, horizon=3)
+    aircraft = legs.where(F.col("ac").isNotNull() & F.col("date").isNotNull()).select("ac").distinct().count()
+    assert out.count() == 3 * aircraft
+    assert out.where(F.col("forecast_hours").isNull() | (F.col("forecast_hours") < 0)).count() == 0
+    last = {r["ac"]: r["m"] for r in legs.groupBy("ac").agg(F.max(F.trunc("date", "month")).alias("m")).collect()}
+    for r in out.collect():
+        months = (r["month"].year - last[r["ac"]].year) * 12 + r["month"].month - last[r["ac"]].month
+        assert months == r["step"]
