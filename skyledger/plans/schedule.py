@@ -47,8 +47,10 @@ def link_schedules(schedule: DataFrame) -> DataFrame:
     )
 
 
-def _sites(sites: DataFrame) -> DataFrame:
-    return F.broadcast(sites) if fits_broadcast(sites) else sites
+def _sites(sites: DataFrame, small: bool | None) -> DataFrame:
+    """The site table as a join side: broadcast when it is known (or checked) to be small."""
+    small = fits_broadcast(sites) if small is None else small
+    return F.broadcast(sites) if small else sites
 
 
 def needs_local_time() -> F.Column:
@@ -60,15 +62,16 @@ def needs_local_time() -> F.Column:
     )
 
 
-def update_local_times(schedule: DataFrame, airport_site: DataFrame) -> DataFrame:
+def update_local_times(schedule: DataFrame, airport_site: DataFrame, small: bool | None = None) -> DataFrame:
     """Recompute both local times on rows that need one, from the airports' UTC offsets.
 
     Only sites with an offset take part, so a missing offset writes NULL even over an
     earlier value. Other rows keep their local times.
     """
     with_offset = airport_site.where(F.col("tz_offset").isNotNull()).select("id", "tz_offset")
-    dep = _sites(with_offset.select(F.col("id").alias("_dep_site"), F.col("tz_offset").alias("_dep_off")))
-    arr = _sites(with_offset.select(F.col("id").alias("_arr_site"), F.col("tz_offset").alias("_arr_off")))
+    small = fits_broadcast(airport_site) if small is None else small
+    dep = _sites(with_offset.select(F.col("id").alias("_dep_site"), F.col("tz_offset").alias("_dep_off")), small)
+    arr = _sites(with_offset.select(F.col("id").alias("_arr_site"), F.col("tz_offset").alias("_arr_off")), small)
     joined = schedule.join(dep, F.col("departure_id") == F.col("_dep_site"), "left").join(
         arr, F.col("arrival_id") == F.col("_arr_site"), "left"
     )
@@ -82,12 +85,13 @@ def update_local_times(schedule: DataFrame, airport_site: DataFrame) -> DataFram
     return out.select(schedule.columns)
 
 
-def update_base_area(schedule: DataFrame, airport_site: DataFrame) -> DataFrame:
+def update_base_area(schedule: DataFrame, airport_site: DataFrame, small: bool | None = None) -> DataFrame:
     """Base and area of the departure site; a matching site overwrites, even with NULL."""
     site = _sites(
         airport_site.select(
             F.col("id").alias("_site"), F.col("base").alias("_base"), F.col("area").alias("_area")
-        )
+        ),
+        small,
     )
     joined = schedule.join(site, F.col("departure_id") == F.col("_site"), "left")
     matched = F.col("_site").isNotNull()
@@ -116,8 +120,9 @@ def verify_rows(table: DataFrame) -> DataFrame:
 
 def finish_schedule(schedule: DataFrame, airport_site: DataFrame) -> DataFrame:
     """Local times, then base and area, then flight status, as one load applies them."""
+    small = fits_broadcast(airport_site)
     return set_flight_status(
-        update_base_area(update_local_times(schedule, airport_site), airport_site)
+        update_base_area(update_local_times(schedule, airport_site, small), airport_site, small)
     )
 
 
