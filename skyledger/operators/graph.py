@@ -1,9 +1,8 @@
 """Graph jobs over flown links: connected components and bounded reachability.
 
-Components use iterative minimum-label propagation as joins and aggregates. Each round's
-labels are checkpointed to the session's shared checkpoint folder so the plan does not grow
-with the number of rounds; the loop stops when no label changes (at most the graph's
-diameter rounds).
+Components use iterative minimum-label propagation with pointer jumping, as joins and
+aggregates. Each round's labels are checkpointed to the session's shared checkpoint folder
+so the plan does not grow with the number of rounds; the loop stops when no label changes.
 """
 
 from __future__ import annotations
@@ -37,9 +36,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
+        stepped = labels.join(best, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        # Pointer jumping: a node's label names a node of the same component, whose own
+        # label is no larger, so taking it shortens the remaining rounds to about log2 of
+        # the diameter.
+        parent = stepped.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         new = (
-            labels.join(best, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+            stepped.join(parent, stepped.label == parent._p, "left")
+            .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"))
             .checkpoint()
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
