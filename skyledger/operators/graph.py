@@ -1,8 +1,10 @@
 """Graph jobs over flown links: connected components and bounded reachability.
 
-Components use iterative minimum-label propagation with pointer jumping, as joins and
-aggregates. Each round's labels are checkpointed to the session's shared checkpoint folder
-so the plan does not grow with the number of rounds; the loop stops when no label changes.
+Components are found by alternating star contraction, as joins and aggregates: each round
+hangs every node's neighbours on the smallest node it knows, so whole regions merge at once
+and the number of rounds grows with the logarithm of the longest chain. Each round's links
+are checkpointed to the session's shared checkpoint folder, so the plan does not grow; the
+loop ends only when the links no longer change.
 """
 
 from __future__ import annotations
@@ -20,44 +22,53 @@ def undirected_edges(df: DataFrame, a: str, b: str) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _contract(links: DataFrame) -> DataFrame:
+    """One round: links (node, low) with node > low, rehung on the smallest known nodes."""
+    both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    smallest = both.groupBy("node").agg(F.min("low").alias("best"))
+    smallest = smallest.select("node", F.least("node", "best").alias("best"))
+    above = (
+        both.join(smallest, "node")
+        .where(F.col("low") > F.col("node"))
+        .select(F.col("low").alias("node"), F.col("best").alias("low"))
+        .distinct()
+    )
+    smallest = above.groupBy("node").agg(F.min("low").alias("best"))
+    below = above.join(smallest, "node").select(F.col("low").alias("node"), F.col("best").alias("low"))
+    own = smallest.select("node", F.col("best").alias("low"))
+    return below.unionByName(own).where(F.col("node") != F.col("low")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, size) with component = the smallest node id in the component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src``/``dst`` in both directions.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src``/``dst``, in one direction or both.
     """
-    spark = nodes.sparkSession
     from skyledger.sources.workspace import shared_dir
 
-    shared_dir(spark)  # makes sure the session has a checkpoint folder
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        # Pointer jumping: a node's label names a node of the same component, whose own
-        # label is no larger, so taking it shortens the remaining rounds to about log2 of
-        # the diameter.
-        parent = stepped.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        new = (
-            stepped.join(parent, stepped.label == parent._p, "left")
-            .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
+    shared_dir(nodes.sparkSession)  # makes sure the session has a checkpoint folder
+    links = (
+        edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
+        .where(F.col("node") != F.col("low"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        state = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))
+        ).first()
+        if state == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component"), "size"
+        before, links = state, _contract(links).checkpoint()
+    labels = (
+        nodes.select("node")
+        .distinct()
+        .join(links, "node", "left")
+        .select("node", F.coalesce("low", "node").alias("component"))
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def route_network_components(entries: DataFrame) -> DataFrame:
