@@ -59,22 +59,34 @@ def _keys(tokens: np.ndarray, first: np.ndarray, shards: int) -> list[np.ndarray
 
 
 def _pack(keys: np.ndarray) -> bytes:
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    """Ascending keys of one shard: as 32-bit steps where those suffice, else as 40-bit numbers."""
+    low = keys & _LOW
+    steps = np.diff(low, prepend=np.uint64(0))
+    if steps.max() < 2**32:
+        return b"s" + steps.astype("<u4").tobytes()
+    return b"n" + low.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
 def _unpack(data: bytes, shard: int) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view("<u8").reshape(-1) | np.uint64(shard << 40)
+    if data[:1] == b"s":
+        low = np.cumsum(np.frombuffer(data, "<u4", offset=1), dtype=np.uint64)
+    else:
+        wide = np.zeros((len(data) // 5, 8), np.uint8)
+        wide[:, :5] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, 5)
+        low = wide.view("<u8").reshape(-1)
+    return low | np.uint64(shard << 40)
 
 
-def _pack_counts(counts: np.ndarray) -> bytes:
-    kind = next(k for k in ("<u1", "<u4", "<u8") if not len(counts) or counts.max() <= np.iinfo(k).max)
-    return counts.astype(kind).tobytes()
+def _packed(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Keys with their counts, small counts apart from large ones, as they take less room."""
+    small = counts < 256
+    for part, kind in ((small, "<u1"), (~small, "<u8")):
+        if part.any():
+            yield _pack(keys[part]), counts[part].astype(kind).tobytes()
 
 
-def _unpack_counts(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, {1: "<u1", 4: "<u4", 8: "<u8"}[len(data) // n] if n else "<u1").astype(np.int64)
+def _counts_of(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, "<u1" if len(data) == n else "<u8").astype(np.int64)
 
 
 def _count(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,12 +95,16 @@ def _count(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(place[trained], minlength=len(distinct)), place
 
 
-def _report(shards: int):
+def _report(shards: int, size: int):
     def out(held: dict) -> Iterator[pa.RecordBatch]:
-        for (block, size), parts in held.items():
+        for block, parts in held.items():
             distinct, counts, _ = _count(*(np.concatenate(x) for x in zip(*parts)))
             cuts = np.searchsorted(distinct, np.arange(shards + 1, dtype=np.uint64) << np.uint64(40))
-            rows = [(s, size, block, _pack(distinct[a:b]), _pack_counts(counts[a:b])) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            rows = [
+                (shard, size, block, *packed)
+                for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
+                for packed in _packed(distinct[a:b], counts[a:b])
+            ]
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["shard", "size", "block", "keys", "counts"]
@@ -103,9 +119,9 @@ def _report(shards: int):
                 tokens, first = _tokens(texts)
                 lengths = np.diff(np.append(first, len(tokens)))
                 of, use = (np.repeat(x[at : at + len(texts)], lengths) for x in (block, trained))
-                for size, keys in enumerate(_keys(tokens, first, shards), 1):
-                    for b in np.unique(of):
-                        held[b, size].append((keys[of == b], use[of == b]))
+                keys = _keys(tokens, first, shards)[size - 1]
+                for b in np.unique(of):
+                    held[b].append((keys[of == b], use[of == b]))
                 n += len(tokens)
                 if n > HELD_TOKENS:
                     yield from out(held)
@@ -119,7 +135,7 @@ def _total(shard: pa.Table) -> pa.Table:
     """Adds up one shard's counts of one n-gram size and answers each report."""
     number, size = shard["shard"][0].as_py(), shard["size"][0].as_py()
     keys = [_unpack(x, number) for x in shard["keys"].to_pylist()]
-    own = [_unpack_counts(x, len(k)) for x, k in zip(shard["counts"].to_pylist(), keys)]
+    own = [_counts_of(x, len(k)) for x, k in zip(shard["counts"].to_pylist(), keys)]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, weights=np.concatenate(own), minlength=len(distinct)).astype(np.int64)
     rows, at = [(None, size, number, b"", b"", int(totals.sum()), int((totals > 0).sum()))], 0
@@ -127,8 +143,7 @@ def _total(shard: pa.Table) -> pa.Table:
         found = totals[place[at : at + len(k)]]
         at += len(k)
         new = found != c
-        if new.any():
-            rows.append((block, size, number, _pack(k[new]), _pack_counts(found[new]), None, None))
+        rows += [(block, size, number, *packed, None, None) for packed in _packed(k[new], found[new])]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
     names = ["block", "size", "shard", "keys", "counts", "tokens", "different"]
     return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=names)
@@ -152,7 +167,7 @@ def _score(shards: int, all_tokens: int, different: int, pull: float):
             for s, n, k, c in zip(*(answers[x].to_pylist() for x in ("shard", "size", "keys", "counts"))):
                 if n == size:
                     known = _unpack(k, s)
-                    own[np.searchsorted(distinct, known)] = _unpack_counts(c, len(known))
+                    own[np.searchsorted(distinct, known)] = _counts_of(c, len(known))
             counts.append(own[place])
         word, pair = counts
         # Every text begins in the same state, entered once for each text: as often as texts end.
@@ -185,16 +200,20 @@ def score_texts(docs: DataFrame, pull: float = PULL) -> DataFrame:
     rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     shards = 1 + size // SHARD_BYTES
     docs = docs.withColumn("block", id_range(docs, max(1, rows * BLOCK_BYTES // max(size, 1))))
-    reports = docs.mapInArrow(_report(shards), _REPORT)
-    answers = reports.groupBy("shard", "size").applyInArrow(_total, _ANSWER).checkpoint()
+
+    def answers(size: int) -> DataFrame:
+        reports = docs.mapInArrow(_report(shards, size), _REPORT)
+        return reports.groupBy("shard", "size").applyInArrow(_total, _ANSWER)
+
+    words, pairs = answers(1).checkpoint(), answers(2)
     tokens, different = (
-        answers.where("block is null and size = 1")
+        words.where("block is null")
         .agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0)))
         .first()
     )
     scored = (
         docs.groupBy("block")
-        .cogroup(answers.where("block is not null").groupBy("block"))
+        .cogroup(words.unionByName(pairs).where("block is not null").groupBy("block"))
         .applyInArrow(_score(shards, tokens, different, pull), _SCORES)
     )
     return scored.select(
