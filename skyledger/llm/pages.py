@@ -115,12 +115,12 @@ class Page:
         return main, out + headers
 
     def repeated_parts(self) -> list[tuple[int, int, int]]:
-        """(hash, start, end) of every element that neither lies in the article nor holds it."""
+        """(hash, start, end) of every block element that neither lies in the article nor holds it."""
         main, _ = self.regions()
         return [
             (crc32((part := self.html[a:b].encode())) << 31 ^ len(part), a, b)
             for name, _, a, b in self.elements
-            if name not in ("html", "body", "head") and not any(a < y and x < b for x, y in main)
+            if name not in _INLINE | {"html", "body", "head"} and not any(a < y and x < b for x, y in main)
         ]
 
     def text(self, templates: frozenset[int] | set[int] = frozenset()) -> str:
