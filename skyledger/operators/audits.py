@@ -199,13 +199,11 @@ def unresolved_registrations(legs: DataFrame, lookups: Lookups, as_of) -> DataFr
     return resolved.where(F.col("_aircraft_id").isNull()).drop("_aircraft_id")
 
 
-def require_registrations_resolve(report: DataFrame, shown: int = 20) -> None:
-    """Fail the run, naming (up to ``shown`` of) the unresolved registrations."""
-    names = [r["ac"] for r in report.select("ac").orderBy("ac").limit(shown).collect()]
+def require_registrations_resolve(report: DataFrame) -> None:
+    """Fail the run, naming every unresolved registration (a fleet's worth of names at most)."""
+    names = sorted(r["ac"] for r in report.select("ac").distinct().collect())
     if names:
-        total = report.count()
-        more = f" and {total - len(names)} more" if total > len(names) else ""
-        raise UnresolvedRegistrations(f"unresolved registrations: {', '.join(names)}{more}")
+        raise UnresolvedRegistrations(f"unresolved registrations: {', '.join(names)}")
 
 
 def sheet_entry_reconciliation(

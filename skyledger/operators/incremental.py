@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,34 +63,6 @@ def filter_latest_load_day(entry: DataFrame) -> DataFrame:
     return entry.where(F.to_date("created") == F.lit(day))
 
 
-def _lt(cols: list[Column], bound: tuple) -> Column:
-    """Whether the row's ``cols`` sort before ``bound`` (ascending, NULLs first)."""
-    c, b = cols[0], bound[0]
-    first = F.lit(False) if b is None else (c.isNull() | (c < F.lit(b)))
-    if len(cols) == 1:
-        return first
-    same = c.isNull() if b is None else (c.isNotNull() & (c == F.lit(b)))
-    return first | (same & _lt(cols[1:], bound[1:]))
-
-
-def _bucket_of(cols: list[Column], bounds: list[tuple], lo: int = 0, hi: int | None = None) -> Column:
-    """Index of the bucket a row falls in: how many of the sorted ``bounds`` are <= it.
-
-    Built as a balanced tree of comparisons, so a row costs log2(len(bounds)) of them.
-    """
-    hi = len(bounds) if hi is None else hi
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_lt(cols, bounds[mid]), _bucket_of(cols, bounds, lo, mid)).otherwise(
-        _bucket_of(cols, bounds, mid + 1, hi)
-    )
-
-
-def _null_first(row: tuple) -> tuple:
-    return tuple((v is not None, v if v is not None else 0) for v in row)
-
-
 def _sort_order(c) -> Column:
     if isinstance(c, Column):
         return c
@@ -99,57 +70,29 @@ def _sort_order(c) -> Column:
 
 
 def assign_dense_ids(
-    df: DataFrame,
-    order_cols: list,
-    bucket_cols,
-    start_after: int = 0,
-    id_col: str = "id",
-    rows_per_bucket: int = 50_000,
-    seed: int = 7,
+    df: DataFrame, order_cols: list, start_after: int = 0, id_col: str = "id", partitions: int | None = None
 ) -> DataFrame:
     """Number rows ``start_after + 1 .. start_after + n`` in the order of ``order_cols``.
 
-    A single global ``row_number`` runs in one task. Instead the rows are cut into buckets
-    on ``bucket_cols`` (a column or leading columns of the order) at boundaries taken from a
-    sample and fixed on the driver, so each row's bucket is a pure function of its values
-    and survives recomputation. Each row's id is the number of rows in earlier buckets plus
-    its ``row_number`` inside its bucket. Bucketing on more than one leading column splits a
-    key that holds many rows.
+    Rows are dealt into ranges of the whole order, so a busy leading key is split, and stored
+    once in the checkpoint folder. A row's id is the number of rows in earlier ranges, from a
+    table with one row per range, plus its ``row_number`` inside its own.
     """
-    bucket_cols = [bucket_cols] if isinstance(bucket_cols, str) else list(bucket_cols)
+    from skyledger.sources.workspace import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)  # makes sure the session has a checkpoint folder
     order = [_sort_order(c) for c in order_cols]
-    total = df.count()
-    if total == 0:
-        return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    bounds: list = []
-    if buckets > 1:
-        fraction = min(1.0, buckets * 64 / total)
-        sample = sorted(
-            (tuple(r) for r in df.select(*bucket_cols).sample(False, fraction, seed).collect()),
-            key=_null_first,
-        )
-        picks = {sample[(i * len(sample)) // buckets] for i in range(1, buckets)} if sample else set()
-        bounds = sorted(picks, key=_null_first)
-    cols = [F.col(f"`{c}`") for c in bucket_cols]
-    with_bucket = df.withColumn("_bucket", _bucket_of(cols, bounds))
-
-    offsets: dict[int, int] = {0: 0}
-    running = 0
-    sizes = with_bucket.groupBy("_bucket").count().collect() if bounds else []
-    for row in sorted(sizes, key=lambda r: r["_bucket"]):
-        offsets[row["_bucket"]] = running
-        running += row["count"]
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    return (
-        with_bucket.withColumn(
-            id_col,
-            (F.lit(start_after) + F.element_at(offset_map, F.col("_bucket")) + F.row_number().over(w)).cast(
-                "bigint"
-            ),
-        ).drop("_bucket")
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start")
+    )
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_nth", inside).join(F.broadcast(starts), "_range")
+    return numbered.withColumn(id_col, (F.lit(start_after) + F.col("_start") + F.col("_nth")).cast("bigint")).drop(
+        "_range", "_start", "_nth"
     )
 
 

@@ -181,15 +181,19 @@ def hourly_departure_profile(legs: DataFrame) -> DataFrame:
 
 
 def sheet_key_separator_conflicts(legs: DataFrame) -> DataFrame:
-    """Sheet keys whose registration or serial contain the ``_`` separator."""
+    """Sheet keys whose registration or serial contain the ``_`` separator, one row for each.
+
+    Where several pairs give one key, the smallest pair is named and all their legs count.
+    """
     d = legs.where(
         F.col("year").isNotNull()
         & F.col("ac").isNotNull()
         & F.col("fl_serial").isNotNull()
         & (F.col("ac").contains("_") | F.col("fl_serial").contains("_"))
     ).select(sheet_key().alias(KEY), "ac", "fl_serial")
-    return d.groupBy(KEY, "ac", "fl_serial").agg(F.count(F.lit(1)).alias("legs")).select(
-        KEY, "ac", "fl_serial", key_token(KEY, 2).alias("token2"), key_token(KEY, 3).alias("token3"), "legs"
+    per_key = d.groupBy(KEY).agg(F.min(F.struct("ac", "fl_serial")).alias("_pair"), F.count(F.lit(1)).alias("legs"))
+    return per_key.select(
+        KEY, "_pair.ac", "_pair.fl_serial", key_token(KEY, 2).alias("token2"), key_token(KEY, 3).alias("token3"), "legs"
     )
 
 
@@ -198,8 +202,8 @@ def preview_newest_legs(legs: DataFrame, year: int, n: int = 5) -> DataFrame:
     order = [
         F.col("date").desc_nulls_last(),
         F.col("recorded_at").desc_nulls_last(),
-        F.col("ac").asc_nulls_first(),
-        F.col("fl_serial").asc_nulls_first(),
+        F.col("ac").asc_nulls_last(),
+        F.col("fl_serial").asc_nulls_last(),
         F.col("take_off_utc").asc_nulls_last(),
     ]
     top = legs.where(F.col("year") == F.lit(year)).orderBy(*order).limit(n)
@@ -272,9 +276,10 @@ def leg_validation_report(spark: SparkSession, quarantine: DataFrame) -> DataFra
 
 
 def duration_text_roundtrip(legs: DataFrame) -> DataFrame:
-    """Every distinct take-off or landing second count (and NULL) in each text form, and the
+    """Every distinct take-off or landing second count, and always NULL, in each text form, and the
     seconds parsed back from the ``D days HH:MM:SS`` form."""
-    values = legs.select(F.explode(F.array("take_off_utc", "land_utc")).alias("s")).distinct()
+    values = legs.select(F.explode(F.array("take_off_utc", "land_utc")).alias("s"))
+    values = values.unionByName(legs.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("s"))).distinct()
     return values.select(
         "s",
         format_duration("s").alias("hhmmss"),

@@ -65,6 +65,8 @@ def with_previous(
 
 def date_hour_segment(date_col: str = "date", seconds_col: str = "take_off_utc"):
     """A segment number that rises with (date, time of day) in ascending NULLS FIRST order:
-    day number x 100 + hour + 1, with 0 for a NULL time (times may pass 24 hours)."""
-    hour = F.coalesce(F.floor(F.col(seconds_col) / F.lit(3600)) + F.lit(1), F.lit(0))
+    day number x 100 + hour + 1, with 0 for a NULL time. Times may pass 24 hours; those past 98 share the day's last segment."""
+    hour = F.when(
+        F.col(seconds_col).isNotNull(), F.greatest(F.least(F.floor(F.col(seconds_col) / 3600), F.lit(98)), F.lit(0)) + 1
+    ).otherwise(0)
     return F.datediff(F.col(date_col), F.lit("1970-01-01")).cast("bigint") * F.lit(100) + hour

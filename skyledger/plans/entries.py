@@ -120,12 +120,11 @@ def number_entries(accepted: DataFrame, start_after, created: dt.datetime | str)
     numbered = assign_dense_ids(
         accepted,
         [c for c in ENTRY_ORDER if c in accepted.columns],
-        [KEY, "take_off_utc"],
         start_after,
     )
     out = numbered.withColumns(
         {
-            "created": F.lit(created_ts).cast("timestamp_ntz"),
+            "created": F.lit(str(created_ts)).cast("timestamp_ntz"),
             "is_locked": F.lit(0).cast("int"),
             "is_verified": F.lit(0).cast("int"),
         }

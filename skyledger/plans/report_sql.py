@@ -79,14 +79,14 @@ UNION ALL SELECT 'new_legs', count(*) FROM incoming WHERE k IS NOT NULL AND k NO
 
 PREVIEW_NEWEST_LEGS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY "date" DESC NULLS LAST, recorded_at DESC NULLS LAST,
-         ac ASC NULLS FIRST, fl_serial ASC NULLS FIRST, take_off_utc ASC NULLS LAST) AS INTEGER) AS rank,
+         ac ASC NULLS LAST, fl_serial ASC NULLS LAST, take_off_utc ASC NULLS LAST) AS INTEGER) AS rank,
        "year", ac, fl_serial, "date", recorded_at, take_off_utc, pic, "from", "to", hours
 FROM raw_flight_log WHERE "year" = 2024
 ORDER BY rank LIMIT 5"""
 
 DURATION_TEXT_ROUNDTRIP_SQL = f"""
 WITH v AS (SELECT DISTINCT s FROM (SELECT take_off_utc AS s FROM raw_flight_log
-                                   UNION ALL SELECT land_utc FROM raw_flight_log))
+                                   UNION ALL SELECT land_utc FROM raw_flight_log UNION ALL SELECT NULL))
 SELECT s, {_sql_hms('coalesce(s, 0)')} AS hhmmss,
        {_sql_hms('coalesce(((s % 86400) + 86400) % 86400, 0)')} AS wrapped,
        CASE WHEN s IS NOT NULL THEN CAST(CAST(floor(s / 86400.0) AS BIGINT) AS VARCHAR) || ' days '
@@ -149,12 +149,13 @@ c AS (SELECT "from", CAST(((take_off_utc // 3600) % 24 + 24) % 24 AS INTEGER) AS
 SELECT "from", hour, legs, legs / sum(legs) OVER (PARTITION BY "from") AS share FROM c"""
 
 SHEET_KEY_SEPARATOR_CONFLICTS_SQL = f"""
-SELECT {KEY_EXPR} AS formatted_serial_number, ac, fl_serial,
+SELECT {KEY_EXPR} AS formatted_serial_number, min(struct_pack(a := ac, b := fl_serial)).a AS ac,
+       min(struct_pack(a := ac, b := fl_serial)).b AS fl_serial,
        split_part({KEY_EXPR}, '_', 2) AS token2, split_part({KEY_EXPR}, '_', 3) AS token3, count(*) AS legs
 FROM raw_flight_log
 WHERE "year" IS NOT NULL AND ac IS NOT NULL AND fl_serial IS NOT NULL
   AND (contains(ac, '_') OR contains(fl_serial, '_'))
-GROUP BY 1, 2, 3"""
+GROUP BY {KEY_EXPR}"""
 
 AIRCRAFT_CYCLE_TOTALS_SQL = f"""WITH {LOOKUPS}, d AS ({DISTINCT_LEGS})
 SELECT m.dev_id AS aircraft_id, count(*) AS legs, CAST(coalesce(sum(landings), 0) AS BIGINT) AS landings,

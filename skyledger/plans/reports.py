@@ -144,11 +144,17 @@ def run_duration_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFra
     return legs.duration_text_roundtrip(_legs(spark, tables_dir))
 
 
+def _leg_files(tables_dir: str) -> str:
+    """The leg table for a stream, be it one file or a folder: as a pattern, since Spark's
+    file streams take a plain path for a folder only."""
+    return f"{tables_dir}/raw_flight_log.{{parquet}}"
+
+
 def run_ingest_raw_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the leg file into a typed table (once, however often it runs) and return it."""
     target = new_run_dir(spark, "ingest")
-    ingest_legs(spark, tables_dir, target, "parquet", file_glob="raw_flight_log.parquet")
-    ingest_legs(spark, tables_dir, target, "parquet", file_glob="raw_flight_log.parquet")
+    ingest_legs(spark, _leg_files(tables_dir), target, "parquet")
+    ingest_legs(spark, _leg_files(tables_dir), target, "parquet")
     return read_ingested(spark, target)[0]
 
 
@@ -325,7 +331,7 @@ def run_forecast_monthly_hours(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream.leg_stream(spark, tables_dir, file_glob="raw_flight_log.parquet")
+    return stream.leg_stream(spark, _leg_files(tables_dir))
 
 
 def run_stream_sheet_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def roster_from_first_departures(first: DataFrame, created) -> DataFrame:
             {
                 "status": F.lit(ROSTER_STATUS),
                 "notes": F.lit(None).cast("string"),
-                "created": F.lit(created_ts).cast("timestamp_ntz"),
+                "created": F.lit(str(created_ts)).cast("timestamp_ntz"),
             }
         ),
         "pilot_duty",
@@ -83,7 +83,7 @@ def build_roster(schedule: DataFrame, created) -> DataFrame:
             {
                 "status": F.lit(ROSTER_STATUS),
                 "notes": F.lit(None).cast("string"),
-                "created": F.lit(created_ts).cast("timestamp_ntz"),
+                "created": F.lit(str(created_ts)).cast("timestamp_ntz"),
             }
         ),
         "pilot_duty",

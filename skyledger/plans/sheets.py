@@ -89,7 +89,7 @@ def build_sheets(
 
 def number_sheets(new: DataFrame, start_after: int) -> DataFrame:
     """Ids after ``start_after`` in ascending key order, ``is_verified`` 0."""
-    numbered = assign_dense_ids(new, [KEY], KEY, start_after=start_after)
+    numbered = assign_dense_ids(new, [KEY], start_after=start_after)
     return numbered.select(
         "id",
         KEY,

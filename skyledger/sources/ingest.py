@@ -86,7 +86,9 @@ def read_ingested(spark: SparkSession, target: str) -> tuple[DataFrame, DataFram
     def read(path: str, schema: T.StructType) -> DataFrame:
         try:
             return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], schema)
 
     return read(f"{target}/legs/batch=*", INGESTED), read(f"{target}/quarantine/batch=*", QUARANTINE)

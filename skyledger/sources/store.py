@@ -92,7 +92,9 @@ class LogbookStore:
     def _read_log(self, name: str, schema: T.StructType) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def head(self) -> Version:
@@ -167,7 +169,7 @@ class LogbookStore:
             log.where(
                 (F.col("version") == version)
                 & (F.col("as_of") == F.lit(as_of))
-                & (F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
+                & (F.col("run_ts") == F.lit(str(run_ts)).cast("timestamp_ntz"))
             )
             .groupBy("attempt")
             .agg(F.collect_set("stage").alias("stages"))

@@ -29,7 +29,9 @@ class UpsertTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _latest_before(self, batch_id: int | None) -> int | None:

@@ -39,7 +39,7 @@ def test_dense_ids_match_a_global_row_number(spark):
         F.concat(F.lit("k"), F.lpad((F.col("id") * 7919 % 5000).cast("string"), 5, "0")).alias("k"),
         (F.col("id") % 3).alias("v"),
     ).repartition(7)
-    ours = assign_dense_ids(df, ["k", "v"], "k", start_after=10, rows_per_bucket=600)
+    ours = assign_dense_ids(df, ["k", "v"], start_after=10, partitions=7)
     expected = df.withColumn("id", F.row_number().over(Window.orderBy("k", "v")) + 10)
     assert _rows(ours.select("k", "v", "id")) == _rows(expected.select("k", "v", "id"))
 
@@ -51,7 +51,7 @@ def test_dense_ids_split_a_hot_key(spark):
         F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") % 500).alias("t"),
         F.col("id").alias("u"),
     ).repartition(5)
-    ours = assign_dense_ids(df, ["k", "t", "u"], ["k", "t"], rows_per_bucket=400)
+    ours = assign_dense_ids(df, ["k", "t", "u"], partitions=3000)
     order = [F.col("k").asc_nulls_first(), F.col("t").asc_nulls_first(), F.col("u").asc_nulls_first()]
     expected = df.withColumn("id", F.row_number().over(Window.orderBy(*order)))
     assert _rows(ours.select("k", "t", "u", "id")) == _rows(expected.select("k", "t", "u", "id"))
