@@ -46,7 +46,7 @@ FEATURES = ["length", "changes", "distinct", "digits", "upper", "coverage", "sla
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """One row per candidate: ``doc_id``, ``value``, ``start`` (code points before it) and context.
+    """One row per candidate: ``doc_id``, ``text_hash``, ``value``, ``start`` (code points before it) and context.
 
     Splitting a text at the candidates gives what lies between them, and so their positions
     and neighbours, without a second search.
@@ -54,6 +54,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     found = docs.where(F.coalesce(text.rlike(CANDIDATE), F.lit(False))).select(
         "doc_id",
+        F.xxhash64(text).alias("text_hash"),
         F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("_found"),
         F.split(text, CANDIDATE, -1).alias("_between"),
     )
@@ -62,6 +63,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         .withColumn("value", F.regexp_replace("_match", f"^{ASSIGNED}", ""))
         .select(
             "doc_id",
+            "text_hash",
             "value",
             (
                 F.aggregate(
@@ -103,7 +105,7 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]", "a"), "[A-Z]", "b"), "[0-9]", "0")
     return found.join(covered, "value", "left").select(
-        *found.columns[:3],
+        *found.columns[:4],
         "before",
         "after",
         F.length("value").cast("double").alias("length"),
@@ -128,6 +130,7 @@ def settled_label(value: str = "value") -> Column:
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Credentials in ``text``: ``doc_id``, ``start``, ``length``, ``value``, ``score`` (0.5 to 1).
 
+    ``text_hash`` tells apart rows that share a ``doc_id`` or have none.
     ``labelled`` has reviewed findings: ``value``, ``before`` and ``after`` (text around it),
     ``assigned`` (whether a name such as ``password`` is set to it) and ``label`` (1: secret).
     Without it, or where it has one class only, findings whose format settles the matter are
@@ -141,7 +144,13 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     training = found
     if labelled is not None:
         rows = labelled.select(
-            F.lit(None).cast("long").alias("doc_id"), "value", F.lit(0).cast("long").alias("start"), "assigned", "before", "after"
+            F.lit(None).cast("long").alias("doc_id"),
+            F.lit(None).cast("long").alias("text_hash"),
+            "value",
+            F.lit(0).cast("long").alias("start"),
+            "assigned",
+            "before",
+            "after",
         )
         truth = labelled.select("value", "before", "after", "label").distinct()
         training = with_features(rows, dictionary).join(truth, ["value", "before", "after"]).checkpoint()
@@ -160,15 +169,18 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
             "score", vector_to_array("probability").getItem(1)
         )
     return judged.where(F.col("score") >= ACCEPT).select(
-        "doc_id", "start", F.col("length").cast("long").alias("length"), "value", "score"
+        "doc_id", "text_hash", "start", F.col("length").cast("long").alias("length"), "value", "score"
     )
 
 
 def mask_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with every finding's value replaced by ``MASK``; only texts with candidates move."""
+    """``docs`` with every finding's value replaced by ``MASK``; only texts with candidates move.
+
+    ``findings`` come from ``scan_secrets`` on the same rows, with or without ids.
+    """
     text = F.col("text").cast("string")
     suspect = F.coalesce(text.rlike(CANDIDATE), F.lit(False))
-    spans = findings.groupBy("doc_id").agg(
+    spans = findings.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("_spans")
     )
     masked = F.aggregate(
@@ -176,7 +188,8 @@ def mask_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
         text,
         lambda t, s: F.overlay(t, F.lit(MASK), (s["start"] + 1).cast("int"), s["length"].cast("int")),
     )
-    moved = docs.where(suspect).join(spans, "doc_id", "left").withColumn("text", masked).select(*docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    moved = docs.where(suspect).join(spans, same, "left").withColumn("text", masked).select(*docs.columns)
     return docs.where(~suspect).unionByName(moved)
 
 
