@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--store", required=True, help="folder of the target store (shared storage)")
     r.add_argument("--as-of", required=True)
     r.add_argument("--run-ts", required=True)
+    r.add_argument("--strict", action="store_true", help="load nothing while a registration is in no aircraft row")
     d = sub.add_parser("dry-run", help="count what a load would write, writing nothing")
     d.add_argument("--tables", required=True)
     d.add_argument("--store", required=True)
@@ -28,20 +30,26 @@ def _parser() -> argparse.ArgumentParser:
     q = sub.add_parser("report", help="run one report and write it as Parquet")
     q.add_argument("name", help="report name, e.g. route_frequency")
     q.add_argument("--tables", required=True)
-    q.add_argument("--out", required=True, help="folder to write the report to")
+    q.add_argument("--out", required=True, help="new folder to write the report to")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"skyledger-{args.command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"skyledger-{args.command}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     from skyledger.sources.store import LogbookStore
     from skyledger.sources.tables import read_sources
 
     if args.command == "refresh":
-        from skyledger.plans.refresh import refresh
+        from skyledger.plans.refresh import lookups_for, refresh
 
-        result = refresh(spark, read_sources(spark, args.tables), LogbookStore(spark, args.store), args.as_of, args.run_ts)
+        sources = read_sources(spark, args.tables)
+        if args.strict:
+            from skyledger.operators.audits import require_registrations_resolve, unresolved_registrations
+
+            as_of = dt.date.fromisoformat(args.as_of)
+            require_registrations_resolve(unresolved_registrations(sources.legs, lookups_for(sources), as_of))
+        result = refresh(spark, sources, LogbookStore(spark, args.store), args.as_of, args.run_ts)
         print(f"published version {result.version.number}; new legs: {result.new_legs}")
         LogbookStore(spark, args.store).counts().show()
     elif args.command == "dry-run":
@@ -54,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         for module in (logbook, reports, steps):
             fn = getattr(module, f"run_{args.name}", None)
             if fn is not None:
-                fn(spark, args.tables).write.mode("overwrite").parquet(args.out)
+                fn(spark, args.tables).write.parquet(args.out)
                 break
         else:
             print(f"unknown report: {args.name}", file=sys.stderr)

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from skyledger import schemas
+from skyledger.operators.incremental import max_id
 from skyledger.sources.tables import conform
 
 COMMIT_SCHEMA = T.StructType(
@@ -81,6 +82,10 @@ class Version:
     max_ids: dict[str, int] = field(default_factory=dict)
 
 
+class StoreMoved(RuntimeError):
+    """Another load published a version first; nothing of this one was published."""
+
+
 class LogbookStore:
     """The five target tables under one root folder."""
 
@@ -187,7 +192,13 @@ class LogbookStore:
         )
 
     def publish(self, version: Version, note: str = "") -> Version:
-        """Append the commit row that makes ``version`` the latest."""
+        """Append the commit row that makes ``version`` the latest.
+
+        Fails when another load has published since this one read the store.
+        """
+        latest = self.head().number
+        if latest >= version.number:
+            raise StoreMoved(f"version {latest} was published meanwhile; run this load again")
         row = [
             (
                 version.number,
@@ -207,12 +218,20 @@ class LogbookStore:
         return version
 
     def replace(self, tables: dict[str, DataFrame], note: str = "replace") -> Version:
-        """Publish a version in which the given tables are replaced by the given frames."""
+        """Publish a version in which the given tables are replaced by the given frames.
+
+        Ids of removed rows are not given out again.
+        """
         head = self.head()
         attempt = self.new_attempt(head.number + 1)
         new_tables = dict(head.tables)
         for name, df in tables.items():
             new_tables[name] = [self.write_part(df, attempt, "replace", name)]
+        if "entry" in tables:
+            new_tables.pop("entry_key", None)  # derived anew from the entries by the next load
+        largest = dict(head.max_ids)
+        for name in largest.keys() & tables.keys():
+            largest[name] = max(largest[name], max_id(self.read_parts(name, new_tables[name])))
         v = Version(
             head.number + 1,
             new_tables,
@@ -221,6 +240,7 @@ class LogbookStore:
             head.sites_fingerprint,
             head.sheets_verified,
             head.latest_load_day,
+            largest,
         )
         return self.publish(v, note)
 
@@ -229,8 +249,6 @@ class LogbookStore:
         the table, otherwise read from the table."""
         if name in version.max_ids:
             return version.max_ids[name]
-        from skyledger.operators.incremental import max_id
-
         return max_id(self.table(name, version))
 
     def counts(self, version: Version | None = None) -> DataFrame:
