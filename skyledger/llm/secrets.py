@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.workspace import shared_dir
@@ -83,10 +83,20 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def common_words(docs: DataFrame, n: int = DICTIONARY_WORDS) -> DataFrame:
-    """The ``n`` most frequent words of three letters or more, ties in word order."""
+    """The ``n`` most frequent words of three letters or more, ties in word order.
+
+    Words are first told apart by the magnitude of their count. Only magnitudes that reach
+    into the first ``n`` are sorted, so the rare words, most of a vocabulary, stay where they are.
+    """
     words = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+")).alias("word"))
     counted = words.where(F.length("word") >= 3).groupBy("word").count()
-    return counted.orderBy(F.desc("count"), "word").limit(n).select("word")
+    counted = counted.withColumn("_digits", F.length(F.bin("count"))).checkpoint()
+    larger = Window.orderBy(F.desc("_digits")).rowsBetween(Window.unboundedPreceding, -1)
+    magnitudes = counted.groupBy("_digits").agg(F.count(F.lit(1)).alias("_words")).select(
+        "_digits", F.coalesce(F.sum("_words").over(larger), F.lit(0)).alias("_before")
+    )
+    frequent = counted.join(F.broadcast(magnitudes.where(F.col("_before") < n)), "_digits")
+    return frequent.orderBy(F.desc("count"), "word").limit(n).select("word")
 
 
 def _share(pattern: str) -> Column:

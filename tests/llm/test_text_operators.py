@@ -79,6 +79,15 @@ def test_quality_on_held_out_documents(spark, medium):
     assert right > 0.95
 
 
+def test_common_words_are_the_most_frequent_with_ties_in_word_order(spark, none):
+    words = {"the": 9, "sea": 8, "bay": 7, "cod": 4, "ark": 4, "elm": 2, "ash": 1, "yew": 1, "of": 20}
+    docs = spark.createDataFrame([(i, " ".join([w] * n)) for i, (w, n) in enumerate(words.items())] + [(99, None)], "doc_id long, text string")
+    best = ["the", "sea", "bay", "ark", "cod", "elm", "ash", "yew"]
+    for n in (1, 3, 4, 7, 20):
+        assert {r["word"] for r in secrets.common_words(docs, n).collect()} == set(best[:n])
+    assert secrets.common_words(none).count() == 0
+
+
 def test_secrets_are_found_in_place_and_masked(spark, none):
     # Made-up credentials and look-alikes for this test.
     key, password = "AKIA" + "Q7" * 8, "4000dade4a62e3c1d6"
