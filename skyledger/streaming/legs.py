@@ -7,6 +7,8 @@ restart resumes from the last finished micro-batch without losing or repeating l
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -156,9 +158,10 @@ def start_late_leg_alerts(legs: DataFrame, out: str, once: bool = True):
 def start_incremental_refresh(legs: DataFrame, sources, out: str, once: bool = True):
     """Load sheets, entries, schedules and the roster from the leg stream, batch by batch.
 
-    Each micro-batch lands its legs (in a folder named by batch id, so a replay rewrites the
-    same files), then runs the load over all landed legs as of the day after the latest
-    ``recorded_at`` seen, stamped with that time. The load skips what is already stored,
+    A sheet key is loaded once, so legs of loaded keys are never needed again. Each micro-batch
+    stores its legs together with earlier ones whose key has no entries yet (in a folder named
+    by batch id, so a replay rewrites it), then runs the load over them as of the day after the
+    latest ``recorded_at`` seen, stamped with that time. The load skips what is already stored,
     so a replayed batch changes nothing.
     """
     from dataclasses import replace
@@ -168,16 +171,25 @@ def start_incremental_refresh(legs: DataFrame, sources, out: str, once: bool = T
 
     spark = legs.sparkSession
     store = LogbookStore(spark, f"{out}/store")
-    landing = f"{out}/landing"
+
+    def folder(batch_id: int) -> str:
+        return f"{out}/waiting/{batch_id:010d}"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch.select(schemas.RAW_LEG_COLUMNS).write.mode("overwrite").parquet(f"{landing}/batch={batch_id:010d}")
-        landed = spark.read.schema(schemas.RAW_LEG).parquet(f"{landing}/batch=*")
-        clock = landed.agg(F.max("recorded_at")).first()[0]
-        if clock is None:
+        head = store.head()
+        rows = batch.select(schemas.RAW_LEG_COLUMNS)
+        if batch_id > 0:
+            earlier = spark.read.schema(schemas.RAW_LEG).parquet(folder(batch_id - 1))
+            earlier = earlier.where(F.col("date").isNotNull()).withColumn(KEY, sheet_key()).where(F.col(KEY).isNotNull())
+            waiting = earlier.join(store.loaded_keys(head), KEY, "left_anti")
+            rows = rows.unionByName(waiting.select(schemas.RAW_LEG_COLUMNS))
+        rows.write.mode("overwrite").parquet(folder(batch_id))
+        landed = spark.read.schema(schemas.RAW_LEG).parquet(folder(batch_id))
+        times = [t for t in (head.run_ts, landed.agg(F.max("recorded_at")).first()[0]) if t is not None]
+        if not times:
             return
-        as_of = clock.date().fromordinal(clock.date().toordinal() + 1)
-        refresh(spark, replace(sources, legs=landed), store, as_of, clock.replace(microsecond=0))
+        clock = max(times).replace(microsecond=0)
+        refresh(spark, replace(sources, legs=landed), store, clock.date() + dt.timedelta(days=1), clock)
 
     w = legs.writeStream.foreachBatch(load)
     return _start(w, f"{out}/_checkpoint", once), store

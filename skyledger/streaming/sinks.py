@@ -1,10 +1,11 @@
 """Exactly-once table sinks for streaming jobs.
 
-``UpsertTable`` keeps a keyed table of running results. Each micro-batch writes the next
-version to a folder named by its batch id, computed only from the versions before it, and
-then logs the id. A batch replayed after a failure therefore rewrites the same folder with
-the same rows: the sink is idempotent, which with the query's checkpoint gives exactly-once
-results across restarts.
+``UpsertTable`` keeps a keyed table of running results. Each micro-batch writes only the rows
+it changed, to a folder named by its batch id, and then logs the id. Readers take each key's
+row from the latest batch that has one. Now and then a batch writes the whole table instead,
+so that readers never have many folders to go through. A batch replayed after a failure
+rewrites the same folder with the same rows: the sink is idempotent, which with the query's
+checkpoint gives exactly-once results across restarts.
 """
 
 from __future__ import annotations
@@ -14,50 +15,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG = T.StructType([T.StructField("batch_id", T.LongType(), False)])
+_LOG = T.StructType([T.StructField("batch_id", T.LongType(), False), T.StructField("whole", T.BooleanType(), False)])
 
 
 class UpsertTable:
-    """A keyed Parquet table replaced row-by-key by each micro-batch's updated rows."""
+    """A keyed Parquet table replaced row-by-key by each micro-batch's updated rows.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
+    A batch has at most one row per key. Every ``merge_every``-th batch writes the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType, merge_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.merge_every = merge_every
 
-    def _log(self) -> DataFrame | None:
+    def _parts(self, before: int | None = None) -> list[int]:
+        """The batches that make up the table: the last whole copy and the changes after it."""
         try:
-            return self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
+            log = self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-
-    def _latest_before(self, batch_id: int | None) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        if batch_id is not None:
-            log = log.where(F.col("batch_id") < batch_id)
-        return log.agg(F.max("batch_id")).first()[0]
+            return []
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        start = log.where("whole").agg(F.max("batch_id")).first()[0]
+        if start is not None:
+            log = log.where(F.col("batch_id") >= start)
+        return [r["batch_id"] for r in log.select("batch_id").distinct().orderBy("batch_id").collect()]
 
     def _path(self, batch_id: int) -> str:
         return f"{self.root}/v{batch_id:010d}"
 
+    def _stored(self, parts: list[int]) -> DataFrame:
+        """All rows of some batches, with the batch each comes from."""
+        schema = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self._path(p) for p in parts])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row from its latest batch."""
+        names = self.schema.fieldNames()
+        row = F.struct(*[n for n in names if n not in self.keys])
+        latest = rows.groupBy(*self.keys).agg(F.max_by(row, "_batch").alias("_row"))
+        return latest.select([F.col(n) if n in self.keys else F.col(f"_row.{n}").alias(n) for n in names])
+
     def read(self) -> DataFrame:
-        latest = self._latest_before(None)
-        if latest is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(latest))
+        parts = self._parts()
+        stored = self._stored(parts)
+        return self._latest(stored) if len(parts) > 1 else stored.drop("_batch")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        prev_id = self._latest_before(batch_id)
-        rows = updates.select(self.schema.fieldNames())
-        if prev_id is None:
-            merged = rows
-        else:
-            prev = self.spark.read.schema(self.schema).parquet(self._path(prev_id))
-            merged = prev.join(rows.select(self.keys), self.keys, "left_anti").unionByName(rows)
-        merged.write.mode("overwrite").parquet(self._path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], _LOG).write.mode("append").parquet(f"{self.root}/_log")
+        parts = self._parts(before=batch_id)
+        rows = updates.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
+        whole = len(parts) >= self.merge_every
+        if whole:
+            merged = self._latest(self._stored(parts).unionByName(rows))
+            rows = merged.withColumn("_batch", F.lit(batch_id).cast("long"))
+        rows.write.mode("overwrite").parquet(self._path(batch_id))
+        self.spark.createDataFrame([(batch_id, whole)], _LOG).write.mode("append").parquet(f"{self.root}/_log")

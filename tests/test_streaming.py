@@ -3,17 +3,22 @@ including a restart that picks up files landed after the first run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.legs import distinct_legs
-from skyledger.sources.tables import read_table
+from skyledger.plans.refresh import refresh
+from skyledger.sources.store import LogbookStore
+from skyledger.sources.tables import read_sources, read_table
 from skyledger.sources.workspace import new_run_dir
 from skyledger.streaming import legs as stream
+from skyledger.streaming.sinks import UpsertTable
 
 
 def _rows(df):
@@ -87,3 +92,38 @@ def test_late_alerts(spark, landing):
     got = spark.read.parquet(f"{out}/alerts")
     assert _rows(got) == _rows(stream.late_leg_alerts(legs))
     assert got.where(F.col("days_late") < 9).count() == 0
+
+
+def test_upserts_write_only_changed_rows_and_replays_change_nothing(spark):
+    root = new_run_dir(spark, "upserts")
+    table = UpsertTable(spark, root, ["k"], schemas.struct("k string, n bigint"), merge_every=3)
+    assert table.read().count() == 0
+    batches = [{"a": 1, "b": 1}, {"a": 5}, {"c": 2}, {"b": None}, {"a": 3}]
+    expected: dict = {}
+    for i, rows in enumerate(batches):
+        expected.update(rows)
+        for _ in range(2):  # the second time is a replay
+            table(spark.createDataFrame(list(rows.items()), "k string, n long"), i)
+            assert dict(map(tuple, table.read().collect())) == expected
+    written = [spark.read.parquet(f"{root}/v{i:010d}").count() for i in range(len(batches))]
+    assert written == [2, 1, 1, 3, 1]
+
+
+def test_streamed_load_equals_loads_over_all_legs(spark, landing, small):
+    legs, root, months = landing
+    half = len(months) // 2
+    out, inbox = new_run_dir(spark, "refresh"), new_run_dir(spark, "refresh_in")
+    sources = read_sources(spark, small)
+    whole = LogbookStore(spark, new_run_dir(spark, "refresh_batch"))
+    for part in (months[:half], months[half:]):
+        month = F.date_format("recorded_at", "yyyyMM")
+        legs.where(month.isin(part)).coalesce(1).write.mode("append").parquet(inbox)
+        query, streamed = stream.start_incremental_refresh(stream.leg_stream(spark, inbox), sources, out)
+        query.awaitTermination()
+        seen = legs.where(month <= part[-1])
+        clock = seen.agg(F.max("recorded_at")).first()[0].replace(microsecond=0)
+        refresh(spark, replace(sources, legs=seen), whole, clock.date() + dt.timedelta(days=1), clock)
+    for name in schemas.TARGET_TABLES:
+        assert _rows(streamed.table(name)) == _rows(whole.table(name)), name
+    carried = spark.read.parquet(f"{out}/waiting/{1:010d}").count()
+    assert carried < legs.count()
