@@ -32,22 +32,25 @@ def load_counts(
 ) -> DataFrame:
     """Incoming, existing and new sheets and legs a load at ``as_of`` finds.
 
-    One pass over the settled legs, left-joined to the stored sheet and entry keys.
+    Legs are counted per sheet key first, so each key meets the stored sheet and entry keys once.
     """
     keyed = filter_settled(legs, as_of).select(sheet_key().alias(KEY))
+    per_key = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_legs"))
     stored_sheet = distinct_keys(sheets).withColumn("_in_sheet", F.lit(True))
     stored_entry = distinct_keys(entries).withColumn("_in_entry", F.lit(True))
-    j = keyed.join(stored_sheet, KEY, "left").join(stored_entry, KEY, "left")
-    has_key = F.col(KEY).isNotNull()
-    in_sheet = F.coalesce(F.col("_in_sheet"), F.lit(False))
-    in_entry = F.coalesce(F.col("_in_entry"), F.lit(False))
+    j = per_key.join(stored_sheet, KEY, "left").join(stored_entry, KEY, "left")
+    has_key, in_sheet, in_entry = (F.col(c).isNotNull() for c in (KEY, "_in_sheet", "_in_entry"))
+
+    def legs_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_legs"))), F.lit(0))
+
     r = j.agg(
-        F.count(F.lit(1)).alias("incoming_legs"),
-        F.count_distinct(F.col(KEY)).alias("incoming_sheets"),
-        F.count_distinct(F.when(in_sheet, F.col(KEY))).alias("existing_sheets"),
-        F.count_distinct(F.when(has_key & ~in_sheet, F.col(KEY))).alias("new_sheets"),
-        F.count_if(in_entry).alias("skipped_legs"),
-        F.count_if(has_key & ~in_entry).alias("new_legs"),
+        legs_where(F.lit(True)).alias("incoming_legs"),
+        F.count_if(has_key).alias("incoming_sheets"),
+        F.count_if(in_sheet).alias("existing_sheets"),
+        F.count_if(has_key & ~in_sheet).alias("new_sheets"),
+        legs_where(in_entry).alias("skipped_legs"),
+        legs_where(has_key & ~in_entry).alias("new_legs"),
     ).first()
     names = ["incoming_legs", "incoming_sheets", "existing_sheets", "new_sheets", "skipped_legs", "new_legs"]
     return spark.createDataFrame([(n, int(r[n])) for n in names], "metric string, value bigint")

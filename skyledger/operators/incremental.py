@@ -121,12 +121,12 @@ def restrict_to_keys(
     return df.join(k, key, "left_semi")
 
 
-def spread_by_key(df: DataFrame, key: str = "formatted_serial_number") -> DataFrame:
-    """Hash-partition rows by ``key`` over the session's shuffle partitions.
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows evenly over the session's shuffle partitions by a hash of all their columns.
 
     Used on the increment right after it is cut from the history: the per-row work that
-    follows (broadcast lookups) then runs in parallel even when the source is a single
-    file, and the later join on the same key finds its input already partitioned.
+    follows (broadcast lookups) then runs in parallel even when the source is a single file
+    or one sheet key holds many legs.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key)
+    return df.repartition(n, *[F.col(f"`{c}`") for c in df.columns])

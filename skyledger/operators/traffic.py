@@ -97,16 +97,13 @@ def customer_month_pivot(entries: DataFrame, year: int) -> DataFrame:
         F.month("flight_date").alias("m"),
         F.coalesce(F.col("flight_hours_decimal"), F.lit(0.0)).cast("decimal(18,6)").alias("h"),
     )
-    months = list(range(1, 13))
-    p = in_year.groupBy("flight_type_id").pivot("m", months).agg(F.sum("h"))
-    cols = {f"m{m:02d}": F.coalesce(F.col(str(m)), F.lit(0)).cast("double") for m in months}
-    out = p.select("flight_type_id", *[c.alias(n) for n, c in cols.items()])
-    total = None
-    for m in months:
-        c = F.coalesce(F.col(str(m)), F.lit(0))
-        total = c if total is None else total + c
-    return out.join(
-        p.select("flight_type_id", total.cast("double").alias("total")), "flight_type_id"
+    months = range(1, 13)
+    p = in_year.groupBy("flight_type_id").pivot("m", list(months)).agg(F.sum("h"))
+    hours = {m: F.coalesce(F.col(str(m)), F.lit(0)) for m in months}
+    return p.select(
+        "flight_type_id",
+        *[h.cast("double").alias(f"m{m:02d}") for m, h in hours.items()],
+        sum(hours.values(), F.lit(0)).cast("double").alias("total"),
     )
 
 

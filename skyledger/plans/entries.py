@@ -16,7 +16,7 @@ from skyledger.operators.incremental import (
     max_id,
     new_keys,
     restrict_to_keys,
-    spread_by_key,
+    spread_rows,
 )
 from skyledger.operators.lookups import Lookups
 from skyledger.plans.sheets import KEY, with_sheet_key
@@ -97,7 +97,7 @@ def plan_entries(
     """
     keyed = settled_keyed(legs, as_of, lag_days)
     keys = new_entry_keys(keyed, stored_entries) if keys is None else keys
-    fresh = spread_by_key(restrict_to_keys(keyed, keys, KEY), KEY)
+    fresh = spread_rows(restrict_to_keys(keyed, keys, KEY))
     enriched = enrich_legs(fresh, lookups, restrict_to_keys(sheets, keys, KEY))
     accepted = to_entry_columns(
         enriched.where(F.col("flight_type_id").isNotNull()), created_by_user_id
@@ -111,6 +111,18 @@ def plan_entries(
     return EntryBatch(fresh, enriched, accepted, null_key.unionByName(unknown))
 
 
+def unnumbered_entries(
+    legs: DataFrame, lookups: Lookups, as_of, created_by_user_id: int = schemas.DEFAULT_CREATED_BY_USER_ID
+) -> DataFrame:
+    """The entries of a load into empty targets, without entry and sheet ids.
+
+    Every settled leg with a sheet key is new then, so reports that need no ids get their rows
+    in one pass over the legs, with nothing stored or sorted.
+    """
+    keyed = settled_keyed(legs, as_of).where(F.col(KEY).isNotNull())
+    return to_entry_columns(lookups.resolve_all(keyed).where(F.col("flight_type_id").isNotNull()), created_by_user_id)
+
+
 def number_entries(accepted: DataFrame, start_after, created: dt.datetime | str) -> DataFrame:
     """Give accepted legs ids after ``start_after`` (the largest stored id, or the stored
     entries to read it from), the run's ``created`` and flags 0."""

@@ -1,8 +1,8 @@
 """Runnable reports, audits, graph, model and streaming jobs over a folder of source tables.
 
 Each ``run_*`` function takes a session and the folder holding the leg and lookup tables,
-and returns the report as a DataFrame. Reports over entries, schedules or the roster first
-run the load into a fresh store (see :mod:`skyledger.plans.logbook`) and read from it.
+and returns the report as a DataFrame. Reports over schedules, the roster or numbered entries
+first run the load into a fresh store (see :mod:`skyledger.plans.logbook`) and read from it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import approx, audits, crew, duty, fleet, graph, legs, models, traffic
 from skyledger.operators.lookups import resolve_dimensions
 from skyledger.plans import logbook
-from skyledger.plans.entries import plan_entries
+from skyledger.plans.entries import plan_entries, unnumbered_entries
 from skyledger.plans.refresh import lookups_for
 from skyledger.sources.ingest import ingest_legs, read_ingested
 from skyledger.sources.tables import read_sources, read_table
@@ -27,7 +27,9 @@ def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logbook.run_build_entries(spark, tables_dir)
+    """Entries for reports that need neither entry ids nor sheet ids."""
+    s = read_sources(spark, tables_dir)
+    return unnumbered_entries(s.legs, lookups_for(s), AS_OF)
 
 
 # -- lookups and load checks -------------------------------------------------------------------
@@ -53,7 +55,9 @@ def run_audit_unresolved_airports(spark: SparkSession, tables_dir: str, year: in
 
 
 def run_audit_orphan_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_orphan_arrivals(_entries(spark, tables_dir), read_table(spark, tables_dir, "airport_site"))
+    return audits.audit_orphan_arrivals(
+        logbook.run_build_entries(spark, tables_dir), read_table(spark, tables_dir, "airport_site")
+    )
 
 
 def run_unknown_reference_values(spark: SparkSession, tables_dir: str) -> DataFrame:

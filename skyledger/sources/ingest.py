@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.functions import sheet_key
+from skyledger.sources.workspace import shared_dir
 
 CORRUPT = "_corrupt_record"
 INGESTED = T.StructType(schemas.RAW_LEG.fields + [T.StructField("formatted_serial_number", T.StringType(), True)])
@@ -115,8 +116,10 @@ def read_loaded_keys(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    # The corrupt column is only filled when it is requested together with the data.
-    df = df.cache()
+    # The corrupt column is only filled when it is requested together with the data, so the
+    # parsed lines are stored once and both results read from there.
+    shared_dir(spark)
+    df = df.checkpoint()
     good = df.where(F.col(CORRUPT).isNull()).select("id", "formatted_serial_number")
     bad = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"))
     return good, bad
