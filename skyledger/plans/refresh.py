@@ -225,7 +225,9 @@ def refresh(
 
     # 4. sheets verified, schedules refreshed when sites changed, roster rebuilt
     fingerprint = sites_fingerprint(sources.airport_site)
-    same_sites = fingerprint == head.sites_fingerprint
+    # Schedules of a first load have just been written with the current sites.
+    first_load = not head.tables.get("schedule") and "schedule" not in reused
+    same_sites = first_load or fingerprint == head.sites_fingerprint
     schedule_parts = head.tables.get("schedule", []) + [part("schedule", "schedule")]
     if not same_sites:
         schedule_parts = [part("finish", "schedule")]
