@@ -3,7 +3,8 @@
 A site's template shows in many of its pages. Every element outside the article is hashed
 with all it contains, Spark counts the hashes of each host, and elements found on many of a
 host's pages are removed there. The article itself is never removed for repeating: two pages
-may quote the same passage. Menus, footers, forms, adverts, notices and comments that differ
+may quote the same passage. What stands beside an article in ``<main>`` belongs to the text
+unless the site repeats it. Menus, footers, forms, adverts, notices and comments that differ
 from page to page are known by their element names, roles and class names.
 """
 
@@ -115,8 +116,13 @@ class Page:
         return main, out + headers
 
     def repeated_parts(self) -> list[tuple[int, int, int]]:
-        """(hash, start, end) of every block element that neither lies in the article nor holds it."""
+        """(hash, start, end) of every block element that neither lies in the article nor holds it.
+
+        A ``<main>`` is the article only if no other part of it is marked as one.
+        """
         main, _ = self.regions()
+        wide = {(a, b) for name, _, a, b in self.elements if name == "main"}
+        main = [(a, b) for a, b in main if (a, b) not in wide or not any(a < x and y < b for x, y in main)]
         return [
             (crc32((part := self.html[a:b].encode())) << 31 ^ len(part), a, b)
             for name, _, a, b in self.elements

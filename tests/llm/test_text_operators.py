@@ -163,3 +163,11 @@ def test_site_templates_go_and_articles_stay(spark):
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, host string")).collect()}
     assert got == {**{i: f"Page {i} & bold" for i in range(LEAST_PAGES)}, 100: "Welcome to our site", 101: "", 102: ""}
     assert Page("<p>a<script>'</p>'</script> b<p class='ad-slot'>buy<p>c").text() == "a b c"
+
+
+def test_site_templates_go_beside_an_article_in_main(spark):
+    notice = "<div class='x1'>Read this first</div>"
+    html = "<main>{}<p>Lead {}</p><article><p>Same quote</p><p>Body {}</p><article>Part</article></article></main>"
+    pages = [(i, "http://a.example/", html.format(notice, i, i)) for i in range(LEAST_PAGES)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Lead {i} Same quote Body {i} Part" for i in range(LEAST_PAGES)}
