@@ -11,8 +11,10 @@ from page to page are known by their element names, roles and class names.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from html import unescape
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -40,7 +42,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-_DROPPED = frozenset("nav footer aside form button dialog head menu fieldset".split())
+_DROPPED = frozenset("nav footer aside button dialog head menu fieldset".split())
 _MAIN = frozenset(["article", "main"])
 _ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)\b", re.I)
 _NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -53,10 +55,11 @@ _BOILERPLATE = re.compile(
 
 
 def _boilerplate(rest: str) -> bool:
-    if not rest:
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(rest))
-    return bool(_ROLES.search(rest) or _BOILERPLATE.search(names))
+    return bool(rest and _BOILERPLATE.search(" ".join(a or b or c for a, b, c in _NAMED.findall(rest))))
+
+
+def _within(place: tuple[int, int], others: list[tuple[int, int]]) -> bool:
+    return any(a <= place[0] and place[1] <= b for a, b in others)
 
 
 class Page:
@@ -101,26 +104,59 @@ class Page:
             self.pieces.append((at, html[at:]))
         close(0, len(html))
 
-    def regions(self) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-        """The article's places (none if the page marks no article) and those its markup rules out."""
-        main, out = [], []
+    def _letters(self, out: list[tuple[int, int]]) -> Callable[[int, int], int]:
+        """Counts the text's characters between two places, without spaces and what lies in ``out``."""
+        keep = bytearray(b"\1") * (len(self.html) + 1)
+        for a, b in out:
+            keep[a:b] = bytes(b - a)
+        places = [at for at, _ in self.pieces]
+        sums = [0, *accumulate(len("".join(s.split())) if keep[at] else 0 for at, s in self.pieces)]
+        return lambda a, b: sums[bisect_left(places, b)] - sums[bisect_left(places, a)]
+
+    def regions(self) -> tuple[list[tuple[int, int]], list[tuple[int, int]], list[tuple[int, int]]]:
+        """The article's places (none if the page marks no article), its wrappers, and what the markup rules out.
+
+        Forms and elements with a telling class name are ruled out, but either may wrap the
+        whole page. So where no article stands free of them, a wrapped one counts if only forms
+        hold it, or if it is longer than all the text outside them.
+        """
+        marked, out, loose, forms = [], [], [], set()
         for name, rest, start, end in self.elements:
             if name in ("html", "body"):
                 continue
-            if name in _DROPPED or _boilerplate(rest) and name != "main":
+            if name in _MAIN:
+                marked.append((start, end))
+            if name in _DROPPED or name != "main" and _ROLES.search(rest):
                 out.append((start, end))
-            elif name in _MAIN:
-                main.append((start, end))
-        main = [(a, b) for a, b in main if not any(x <= a and b <= y for x, y in out)]
+            elif name == "form" or name != "main" and _boilerplate(rest):
+                loose.append((start, end))
+                if name == "form":
+                    forms.add((start, end))
+        articles = {(a, b) for name, _, a, b in self.elements if name == "article"}
+        marked = [m for m in marked if not _within(m, out)]
+        wrappers: list[tuple[int, int]] = []
+        while True:
+            main = [m for m in marked if not _within(m, loose)]
+            if len(main) == len(marked) or not articles.isdisjoint(main):
+                break
+            long = self._letters(out)
+            around = {m: [w for w in loose if _within(m, [w])] for m in marked if m not in main}
+            best = min(around, key=lambda m: (len(around[m]), -long(*m)))
+            if not forms.issuperset(around[best]):
+                free = self._letters(out + loose)
+                if long(*best) <= sum(free(*m) for m in main or [(0, len(self.html) + 1)]):
+                    break
+            wrappers += around[best]
+            loose = [w for w in loose if w not in around[best]]
         headers = [(a, b) for n, _, a, b in self.elements if n == "header" and not any(x <= a < y for x, y in main)]
-        return main, out + headers
+        return main, wrappers, out + loose + headers
 
     def repeated_parts(self) -> list[tuple[int, int, int]]:
         """(hash, start, end) of every block element that neither lies in the article nor holds it.
 
         A ``<main>`` is the article only if no other part of it is marked as one.
         """
-        main, _ = self.regions()
+        main, _, _ = self.regions()
         wide = {(a, b) for name, _, a, b in self.elements if name == "main"}
         main = [(a, b) for a, b in main if (a, b) not in wide or not any(a < x and y < b for x, y in main)]
         return [
@@ -131,12 +167,13 @@ class Page:
 
     def text(self, templates: frozenset[int] | set[int] = frozenset()) -> str:
         """The main text, white space made single and character references decoded."""
-        main, out = self.regions()
+        main, wrappers, out = self.regions()
         if templates:
             out = out + [(a, b) for h, a, b in self.repeated_parts() if h in templates]
-        keep = bytearray(len(self.html) + 1)
-        for a, b in main or [(0, len(keep))]:
-            keep[a:b] = b"\1" * (b - a)
+        # Text outside the wrappers of the only article stays, as on a page that marks none.
+        keep = bytearray([all(_within(m, wrappers) for m in main)]) * (len(self.html) + 1)
+        for a, end, kept in sorted([(a, -b, 0) for a, b in wrappers] + [(a, -b, 1) for a, b in main]):
+            keep[a:-end] = bytes([kept]) * (-end - a)
         for a, b in out:
             keep[a:b] = bytes(b - a)
         kept = "".join(unescape(s) if "&" in s else s for at, s in self.pieces if keep[at])

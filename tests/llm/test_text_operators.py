@@ -171,3 +171,14 @@ def test_site_templates_go_beside_an_article_in_main(spark):
     pages = [(i, "http://a.example/", html.format(notice, i, i)) for i in range(LEAST_PAGES)]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Lead {i} Same quote Body {i} Part" for i in range(LEAST_PAGES)}
+
+
+def test_article_in_a_form_or_named_wrapper_stays():
+    inner = "<nav>Home</nav><div>Side</div><article>Long main text<div class='share'>Like</div></article><div class='comments'><article>A reply much longer than the text</article></div>"
+    for wrapper in ("form", "div class='menu-open'", "div class='widget-area'"):
+        assert Page(f"<body><{wrapper}>{inner}</{wrapper.split()[0]}></body>").text() == "Long main text"
+        assert Page(f"<main>Lead<{wrapper}>{inner}</{wrapper.split()[0]}></main>").text() == "Lead Long main text"
+    assert Page("<form><main>Lead<div class='widget-area'>Side<article>Long text</article></div></main></form>").text() == "Lead Long text"
+    assert Page("<article class='post comments-open'>Text</article>").text() == "Text"
+    assert Page("<p>A post without an article<div class='comments'><article>Reply</article></div>").text() == "A post without an article"
+    assert Page("<article>Text</article><form><article>Preview of it</article></form>").text() == "Text"
