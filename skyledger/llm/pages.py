@@ -1,8 +1,9 @@
 """Main text of web pages: what a site repeats goes, and so does what is no article by its markup.
 
 A site's template shows in many of its pages. Every element outside the article is hashed
-with all it contains, Spark counts the hashes of each host, and elements found on many of a
-host's pages are removed there. The article itself is never removed for repeating: two pages
+with all it contains, Spark counts with how many different texts each occurs on its host, and
+elements found with several are removed there. Copies of one text count once, so they don't make
+its own paragraphs a template. The article itself is never removed for repeating: two pages
 may quote the same passage. What stands beside an article in ``<main>`` belongs to the text
 unless the site repeats it. Menus, footers, forms, adverts, notices and comments that differ
 from page to page are known by their element names, roles and class names.
@@ -12,9 +13,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, repeat
 from zlib import crc32
 
 import numpy as np
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.words import blocks
 from skyledger.sources.workspace import shared_dir
 
-#: An element is a template if at least so many of the host's pages have it, and this share.
-LEAST_PAGES, LEAST_SHARE = 5, 0.02
+#: An element is a template if it occurs on at least so many of a host's pages that differ in text.
+LEAST_PAGES = 5
 #: Up to so many template hashes (8 bytes each) in all are sent to every task; beyond, pages are shuffled.
 BROADCAST_HASHES = 1_000_000
 
@@ -165,61 +167,66 @@ class Page:
             if name not in _INLINE | {"html", "body", "head"} and not any(a < y and x < b for x, y in main)
         ]
 
-    def text(self, templates: frozenset[int] | set[int] = frozenset()) -> str:
-        """The main text, white space made single and character references decoded."""
+    def text(self, repeated: Iterable[tuple[int, int]] = ()) -> str:
+        """The main text without the ``repeated`` places, white space made single and character references decoded."""
         main, wrappers, out = self.regions()
-        if templates:
-            out = out + [(a, b) for h, a, b in self.repeated_parts() if h in templates]
         # Text outside the wrappers of the only article stays, as on a page that marks none.
         keep = bytearray([all(_within(m, wrappers) for m in main)]) * (len(self.html) + 1)
         for a, end, kept in sorted([(a, -b, 0) for a, b in wrappers] + [(a, -b, 1) for a, b in main]):
             keep[a:-end] = bytes([kept]) * (-end - a)
-        for a, b in out:
+        for a, b in [*out, *repeated]:
             keep[a:b] = bytes(b - a)
         kept = "".join(unescape(s) if "&" in s else s for at, s in self.pieces if keep[at])
         return " ".join(kept.split())
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _hash_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (page, host, html): each page's elements, hashed with their host, and the hash of its text."""
     for batch in batches:
-        for at, pages in blocks(batch.column(1)):
-            found = [sorted({h for h, _, _ in Page(p).repeated_parts()}) for p in pages.to_pylist()]
-            hosts = np.repeat(np.arange(at, at + len(found)), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(hosts)), pa.array([h for f in found for h in f], pa.int64())],
-                names=["host", "part"],
-            )
+        for at, pages in blocks(batch.column(2)):
+            rows = []
+            hosts = batch.column(1).slice(at, len(pages)).to_pylist()
+            for key, host, html in zip(batch.column(0).slice(at, len(pages)).to_pylist(), hosts, pages.to_pylist()):
+                page, site = Page(html), _hash(host)
+                text = _hash(page.text())
+                rows += [(key, h ^ site, text) for h in {h for h, _, _ in page.repeated_parts()}]
+            columns = zip(*rows) if rows else [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["page", "part", "text"])
+
 
+def _extract(templates: np.ndarray | None):
+    """Texts of (page_id, url, host, html); without ``templates`` a fifth column has each page's own. Both are sorted."""
 
-def _extract(html_at: int, templates_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: dict[bytes, frozenset[int]] = {}
         for batch in batches:
             texts = []
-            for at, pages in blocks(batch.column(html_at)):
-                for page, packed in zip(pages.to_pylist(), batch.column(templates_at).slice(at, len(pages)).to_pylist()):
-                    if packed not in sets:
-                        sets = sets if len(sets) < 1000 else {}
-                        sets[packed] = frozenset(int(h, 16) for h in packed.split()) if packed else frozenset()
-                    texts.append(Page(page).text(sets[packed]))
-            rest = batch.drop_columns([batch.schema.names[i] for i in sorted({html_at, templates_at})])
-            yield rest.append_column("text", pa.array(texts, pa.string()))
+            for at, pages in blocks(batch.column(3)):
+                hosts = batch.column(2).slice(at, len(pages)).to_pylist()
+                known = repeat(templates) if templates is not None else batch.column(4).slice(at, len(pages)).to_pylist()
+                for host, html, hashes in zip(hosts, pages.to_pylist(), known):
+                    page, repeated = Page(html), []
+                    if hashes is not None and len(hashes):
+                        parts, hashes, site = page.repeated_parts(), np.asarray(hashes, np.int64), _hash(host)
+                        keys = np.array([h ^ site for h, _, _ in parts], np.int64)
+                        same = hashes[np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)] == keys
+                        repeated = [parts[i][1:] for i in np.flatnonzero(same)]
+                    texts.append(page.text(repeated))
+            yield batch.select([0, 1]).append_column("text", pa.array(texts, pa.string()))
 
     return run
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(``host``, ``part``): hashes of elements that recur on many of a host's pages.
+def site_templates(parts: DataFrame) -> DataFrame:
+    """``part``: elements that occur with at least ``LEAST_PAGES`` different texts of their host.
 
-    ``pages`` has ``host`` and ``html``. At most ``1 / LEAST_SHARE`` elements for each one on
-    a page can qualify, however many pages a host has.
+    ``parts`` has ``part``, hashed with the host, and the ``text`` hash of a page that holds it.
     """
-    counts = pages.mapInArrow(_hash_parts, "host string, part long").groupBy("host", "part").agg(
-        F.count(F.lit(1)).alias("_on")
-    )
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("_pages"))
-    many = F.greatest(F.lit(LEAST_PAGES), F.ceil(F.col("_pages") * LEAST_SHARE))
-    return counts.where(F.col("_on") >= LEAST_PAGES).join(sizes, "host").where(F.col("_on") >= many).select("host", "part")
+    counts = parts.select("part", "text").distinct().groupBy("part").count()
+    return counts.where(F.col("count") >= LEAST_PAGES).select("part")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -232,13 +239,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     shared_dir(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][\w+.\-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string").alias("html"))
-    found = site_templates(pages.select("host", "html")).checkpoint()
-    sites = found.groupBy("host").agg(F.array_join(F.sort_array(F.collect_list(F.hex("part"))), " ").alias("templates"))
+    keyed = pages.withColumn("page", F.xxhash64("host", "html"))
+    parts = keyed.select("page", "host", "html").mapInArrow(_hash_parts, "page long, part long, text long")
+    found = site_templates(parts).checkpoint()
+    kinds = dict(pages.dtypes)
+    schema = f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
     if found.count() <= BROADCAST_HASHES:
-        sites = F.broadcast(sites)
-    joined = pages.join(sites, "host", "left").select("page_id", "url", "html", "templates")
-    kinds = dict(joined.dtypes)
-    texts = joined.mapInArrow(_extract(2, 3), f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
+        templates = np.sort(found.toArrow().column("part").to_numpy())
+        texts = pages.mapInArrow(_extract(templates), schema)
+    else:
+        own = parts.join(found, "part").groupBy("page").agg(F.sort_array(F.collect_set("part")).alias("templates"))
+        joined = keyed.join(own, "page", "left").select("page_id", "url", "host", "html", "templates")
+        texts = joined.mapInArrow(_extract(None), schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

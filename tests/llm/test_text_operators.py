@@ -182,3 +182,13 @@ def test_article_in_a_form_or_named_wrapper_stays():
     assert Page("<article class='post comments-open'>Text</article>").text() == "Text"
     assert Page("<p>A post without an article<div class='comments'><article>Reply</article></div>").text() == "A post without an article"
     assert Page("<article>Text</article><form><article>Preview of it</article></form>").text() == "Text"
+
+
+@pytest.mark.parametrize("most_sent", [1_000_000, 0])
+def test_templates_need_different_texts_and_no_share_of_the_site(spark, monkeypatch, most_sent):
+    monkeypatch.setattr("skyledger.llm.pages.BROADCAST_HASHES", most_sent)
+    copies = [(i, f"http://a.example/{i}", "<p>One text</p><p>in copies</p>") for i in range(2 * LEAST_PAGES)]
+    large = [(100 + i, "http://b.example/", f"<p>Page {i}</p>" + "<p>Section notice</p>" * (i < LEAST_PAGES)) for i in range(400)]
+    other = [(1000, "http://c.example/", "<p>Section notice</p>")]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(copies + large + other, "page_id long, url string, html string")).collect()}
+    assert got == {**{r[0]: "One text in copies" for r in copies}, **{100 + i: f"Page {i}" for i in range(400)}, 1000: "Section notice"}
