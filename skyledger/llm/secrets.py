@@ -36,8 +36,8 @@ HARMLESS = (
 CONTEXT = 40
 #: The corpus's most frequent words count as its dictionary.
 DICTIONARY_WORDS = 5_000
-#: Labelled findings the forest learns from at most, chosen by hash.
-TRAINING_FINDINGS = 20_000
+#: Different labelled findings of each class the forest learns from at most, chosen by hash.
+TRAINING_FINDINGS = 10_000
 TREES, DEPTH = 20, 6
 ACCEPT = 0.5
 MASK = "[secret]"
@@ -137,6 +137,26 @@ def settled_label(value: str = "value") -> Column:
     return F.when(v.rlike(ISSUED), 1).when(v.rlike(HARMLESS) & (F.col("assigned") == 0), 0).when(assigned, 1)
 
 
+def training_sample(training: DataFrame) -> DataFrame:
+    """Up to ``TRAINING_FINDINGS`` different findings of each class; ``weight`` keeps the classes' true shares.
+
+    Copies of a passage count once. A class without findings has no rows.
+    """
+    different = training.where("label is not null").select(
+        "value", "before", "after", *FEATURES, F.col("label").cast("double").alias("label")
+    )
+    different = different.distinct().checkpoint()
+    sizes = {r["label"]: r["count"] for r in different.groupBy("label").count().collect()}
+    parts = [
+        different.where(F.col("label") == k)
+        .orderBy(F.xxhash64("value", "before", "after"), "value")
+        .limit(TRAINING_FINDINGS)
+        .withColumn("weight", F.lit(max(1.0, sizes.get(k, 0) / TRAINING_FINDINGS)))
+        for k in (0.0, 1.0)
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Credentials in ``text``: ``doc_id``, ``start``, ``length``, ``value``, ``score`` (0.5 to 1).
 
@@ -145,6 +165,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     ``assigned`` (whether a name such as ``password`` is set to it) and ``label`` (1: secret).
     Without it, or where it has one class only, findings whose format settles the matter are
     the training rows; if those too have one class, all candidates they accept are returned.
+    Keys in an issued format are always findings, whatever the forest makes of them.
     Null and empty texts have no findings; repeated rows have each their own.
     """
     shared_dir(docs.sparkSession)
@@ -164,19 +185,17 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
         )
         truth = labelled.select("value", "before", "after", "label").distinct()
         training = with_features(rows, dictionary).join(truth, ["value", "before", "after"]).checkpoint()
-    training = training.where("label is not null")
-    classes = [r["label"] for r in training.select("label").distinct().collect()]
-    if len(classes) < 2:
+    sample = training_sample(training).checkpoint()
+    if sample.select("label").distinct().count() < 2:
         judged = found.where("label = 1").withColumn("score", F.lit(1.0))
     else:
         assemble = VectorAssembler(inputCols=FEATURES, outputCol="_features", handleInvalid="keep")
         forest = RandomForestClassifier(
-            featuresCol="_features", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=3
+            featuresCol="_features", labelCol="label", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=3
         )
-        sample = training.orderBy(F.xxhash64("value", "before"), "value").limit(TRAINING_FINDINGS)
-        model = forest.fit(assemble.transform(sample.withColumn("label", F.col("label").cast("double"))))
+        model = forest.fit(assemble.transform(sample))
         judged = model.transform(assemble.transform(found)).withColumn(
-            "score", vector_to_array("probability").getItem(1)
+            "score", F.when(F.col("value").rlike(ISSUED), 1.0).otherwise(vector_to_array("probability").getItem(1))
         )
     return judged.where(F.col("score") >= ACCEPT).select(
         "doc_id", "text_hash", "start", F.col("length").cast("long").alias("length"), "value", "score"

@@ -192,3 +192,17 @@ def test_templates_need_different_texts_and_no_share_of_the_site(spark, monkeypa
     other = [(1000, "http://c.example/", "<p>Section notice</p>")]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(copies + large + other, "page_id long, url string, html string")).collect()}
     assert got == {**{r[0]: "One text in copies" for r in copies}, **{100 + i: f"Page {i}" for i in range(400)}, 1000: "Section notice"}
+
+
+def test_copies_do_not_crowd_rare_keys_out_of_the_secret_scan(spark, monkeypatch):
+    # Made-up credentials and order numbers for this test.
+    monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 20)
+    key = "AKIA" + "Q7" * 8
+    texts = [f"order {4963594216513977 + i}" for i in range(60)] + ["password=4000dade4a62e3c1d6 again"] * 300 + [f"use {key} now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in secrets.scan_secrets(docs).collect()}
+    assert set(found) == set(range(60, 361)) and found[360] == 1.0
+    rows = secrets.with_features(secrets.candidates(docs), secrets.common_words(docs)).withColumn("label", secrets.settled_label())
+    sample = secrets.training_sample(rows).collect()
+    assert Counter(r["label"] for r in sample) == {0.0: 20, 1.0: 2}
+    assert {r["label"]: r["weight"] for r in sample} == {0.0: 3.0, 1.0: 1.0}
