@@ -1,7 +1,8 @@
 """Find credentials left in texts; a random forest removes the false positives.
 
-Patterns propose candidates: a value assigned to a name such as ``password``, and any long
-run of letters and digits. Most long runs are harmless (card numbers, checksums, file paths,
+Patterns propose candidates: a value assigned to a name such as ``password``, the user and
+password in an address, keys in an issued format, and any long run of letters that has digits
+or changes from small to capital letters. Most long runs are harmless (card numbers, checksums, file paths,
 identifiers), so each candidate is judged by a random forest on its length, the changes
 between kinds of characters, how much of it is made of the corpus's common words, whether it
 looks like a path, and the words around it. The forest learns from labelled findings: those
@@ -22,12 +23,20 @@ from skyledger.sources.workspace import shared_dir
 
 NAMES = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential)"
 ASSIGNED = NAMES + r"[\"']?\s{0,2}[=:]\s{0,2}[\"']?"
-RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
-CANDIDATE = rf"{ASSIGNED}[^\s\"']{{6,}}|{RUN}"
+#: ``user:password`` between the scheme and the host of an address.
+IN_ADDRESS = r"://[^\s/?#@:\"'<>]*:[^\s/?#\"'<>]+(?=@)"
+RUN = (
+    r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]{12})(?=[A-Za-z+/_\-]*(?:[0-9]|[a-z][A-Z]))"
+    r"[A-Za-z0-9+/_\-]{12,}={0,2}"
+)
+_FORMATS = (
+    r"(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}"
+    r"|AIza[A-Za-z0-9_\-]{35}|[sr]k_(?:live|test)_[A-Za-z0-9]{16,}|eyJ[A-Za-z0-9_\-.]{30,})"
+)
 #: Formats in which well-known services issue their keys.
-ISSUED = (
-    r"^(A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}"
-    r"|AIza[A-Za-z0-9_\-]{35}|[sr]k_(live|test)_[A-Za-z0-9]{16,}|eyJ[A-Za-z0-9_\-.]{30,})$"
+ISSUED = f"^{_FORMATS}$"
+CANDIDATE = (
+    rf"{ASSIGNED}[^\s\"']{{6,}}|{IN_ADDRESS}|(?<![A-Za-z0-9+/_\-]){_FORMATS}(?![A-Za-z0-9+/_\-])|{RUN}"
 )
 #: Numbers, dates, UUIDs and words with a number at the end.
 HARMLESS = (
@@ -60,7 +69,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     )
     return (
         found.select("*", F.posexplode("_found").alias("_i", "_match"))
-        .withColumn("value", F.regexp_replace("_match", f"^{ASSIGNED}", ""))
+        .withColumn("value", F.regexp_replace("_match", f"^(?:{ASSIGNED}|://)", ""))
         .select(
             "doc_id",
             "text_hash",
@@ -106,8 +115,9 @@ def _share(pattern: str) -> Column:
 def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Adds the forest's features; ``dictionary`` has a column ``word`` and is small."""
     runs = found.select("value").distinct().select(
-        "value", F.explode(F.split(F.lower("value"), r"[^\p{L}]+")).alias("word")
+        "value", F.explode(F.split("value", r"[^\p{L}]+|(?<=\p{Ll})(?=\p{Lu})")).alias("word")
     )
+    runs = runs.withColumn("word", F.lower("word"))
     covered = (
         runs.join(F.broadcast(dictionary), "word")
         .groupBy("value")
@@ -131,10 +141,20 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def settled_label(value: str = "value") -> Column:
-    """1 for an issued key or an assigned value that is no word, 0 for a harmless format, else null."""
+    """1 for an issued key, an assigned value that is no word or letters of random case, 0 for a harmless format, else null.
+
+    Names put together from words have one capital a word; of random letters about half are capitals.
+    """
     v = F.col(value)
     assigned = (F.col("assigned") == 1) & (F.col("digits") > 0) & (F.col("changes") > 0.15)
-    return F.when(v.rlike(ISSUED), 1).when(v.rlike(HARMLESS) & (F.col("assigned") == 0), 0).when(assigned, 1)
+    letters = v.rlike("^[A-Za-z]+$") & (F.col("assigned") == 0)
+    random = letters & (F.col("length") >= 16) & (F.col("coverage") < 0.3) & (F.col("changes") > 0.3) & F.col("upper").between(0.3, 0.7)
+    return (
+        F.when(v.rlike(ISSUED), 1)
+        .when(v.rlike(HARMLESS) & (F.col("assigned") == 0), 0)
+        .when(assigned | random, 1)
+        .when(letters & ((F.col("upper") < 0.25) | (F.col("coverage") > 0.6)), 0)
+    )
 
 
 def training_sample(training: DataFrame) -> DataFrame:

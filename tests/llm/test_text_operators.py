@@ -206,3 +206,25 @@ def test_copies_do_not_crowd_rare_keys_out_of_the_secret_scan(spark, monkeypatch
     sample = secrets.training_sample(rows).collect()
     assert Counter(r["label"] for r in sample) == {0.0: 20, 1.0: 2}
     assert {r["label"]: r["weight"] for r in sample} == {0.0: 3.0, 1.0: 1.0}
+
+
+def test_secrets_in_addresses_and_of_letters_alone(spark):
+    # Made-up credentials and look-alikes for this test.
+    letters, issued = "kJhGfdSaQwErTyuIoPlM", "AKIA" + "QZ" * 8
+    texts = [
+        "see postgres://user:s3cretpw@host/db now",
+        "at https://bob:hunter@a.example/x",
+        f"use {letters} now",
+        f"use {issued} now",
+        "call getElementByName or windowEventListener",
+        "see http://a.example:8080/x?to=me@b.example",
+    ] + [f"order {4963594216513977 + i} of setCustomerAddress{'abcdefgh'[i % 8]}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.scan_secrets(docs)
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs, found).collect()}
+    assert masked == dict(enumerate(texts)) | {
+        0: "see postgres://[secret]@host/db now",
+        1: "at https://[secret]@a.example/x",
+        2: "use [secret] now",
+        3: "use [secret] now",
+    }
