@@ -215,8 +215,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
     Returns one row per document: ``doc_id``, ``n_shingles`` (size of its shingle set) and
     ``component_id`` (the smallest ``doc_id`` of its group). A null, empty or blank text has
-    no shingles and is alone in its group. An empty table gives no rows.
+    no shingles and is alone in its group. An empty table gives no rows. ``percent`` is 80 to
+    100: keys and size bands are made for that, and would miss looser links.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError(f"percent must be 80 to 100, not {percent}")
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = docs.mapInArrow(_sketch, _SKETCH).checkpoint()

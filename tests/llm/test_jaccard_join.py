@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from skyledger.llm.jaccard_join import near_duplicates
 
 LOWER = {65 + i: 97 + i for i in range(26)}
@@ -69,3 +71,10 @@ def test_chain_of_links_is_one_group(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 79, 101])
+def test_likeness_the_keys_are_not_made_for_is_refused(spark, percent):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="80 to 100"):
+        near_duplicates(docs, percent)
