@@ -8,7 +8,6 @@
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -41,17 +40,12 @@ def main(argv: list[str] | None = None) -> int:
     from skyledger.sources.tables import read_sources
 
     if args.command == "refresh":
-        from skyledger.plans.refresh import lookups_for, refresh
+        from skyledger.plans.refresh import refresh
 
-        sources = read_sources(spark, args.tables)
-        if args.strict:
-            from skyledger.operators.audits import require_registrations_resolve, unresolved_registrations
-
-            as_of = dt.date.fromisoformat(args.as_of)
-            require_registrations_resolve(unresolved_registrations(sources.legs, lookups_for(sources), as_of))
-        result = refresh(spark, sources, LogbookStore(spark, args.store), args.as_of, args.run_ts)
+        sources, store = read_sources(spark, args.tables), LogbookStore(spark, args.store)
+        result = refresh(spark, sources, store, args.as_of, args.run_ts, strict=args.strict)
         print(f"published version {result.version.number}; new legs: {result.new_legs}")
-        LogbookStore(spark, args.store).counts().show()
+        store.counts().show()
     elif args.command == "dry-run":
         from skyledger.plans.logbook import dry_run_counts
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import sheet_key
 from skyledger.operators.incremental import distinct_keys, filter_settled
 from skyledger.operators.lookups import Lookups, fits_broadcast
+from skyledger.schemas import SETTLE_DAYS
 
 KEY = "formatted_serial_number"
 
@@ -187,12 +188,17 @@ def airport_code_ambiguity(airport: DataFrame) -> DataFrame:
 
 
 class UnresolvedRegistrations(ValueError):
-    """Settled legs name aircraft registrations that resolve to no aircraft id."""
+    """Settled legs name registrations that resolve to no aircraft id; ``table`` lists them all."""
 
+    def __init__(self, count: int, table: str, first: list[str]):
+        named = ", ".join(first) + (", ..." if count > len(first) else "")
+        super().__init__(f"{count} unresolved registrations ({named}), listed in {table}")
+        self.count, self.table = count, table
 
-def unresolved_registrations(legs: DataFrame, lookups: Lookups, as_of) -> DataFrame:
+
+def unresolved_registrations(legs: DataFrame, lookups: Lookups, as_of, lag_days: int = SETTLE_DAYS) -> DataFrame:
     """Registrations on settled legs without an aircraft id, with leg counts and dates."""
-    settled = filter_settled(legs, as_of).where(F.col("ac").isNotNull())
+    settled = filter_settled(legs, as_of, lag_days).where(F.col("ac").isNotNull())
     per = settled.groupBy("ac").agg(
         F.count(F.lit(1)).alias("leg_count"),
         F.min("date").alias("first_date"),
@@ -202,11 +208,16 @@ def unresolved_registrations(legs: DataFrame, lookups: Lookups, as_of) -> DataFr
     return resolved.where(F.col("_aircraft_id").isNull()).drop("_aircraft_id")
 
 
-def require_registrations_resolve(report: DataFrame) -> None:
-    """Fail the run, naming every unresolved registration (a fleet's worth of names at most)."""
-    names = sorted(r["ac"] for r in report.select("ac").distinct().collect())
-    if names:
-        raise UnresolvedRegistrations(f"unresolved registrations: {', '.join(names)}")
+def require_registrations_resolve(report: DataFrame, table: str, named: int = 20) -> None:
+    """Store every unresolved registration in the new folder ``table``; fail the run if there is one.
+
+    The error names the first few and says where the rest are.
+    """
+    report.write.parquet(table)
+    stored = report.sparkSession.read.schema(report.schema).parquet(table)
+    count = stored.count()
+    if count:
+        raise UnresolvedRegistrations(count, table, [r["ac"] for r in stored.orderBy("ac").limit(named).collect()])
 
 
 def sheet_entry_reconciliation(

@@ -91,6 +91,14 @@ class Lookups:
         codes = resolve_dimensions(aircraft, flight_customer, pilot, airport)
         return cls(codes, fits_broadcast(codes, max_rows))
 
+    def with_fixes(self, fixes: DataFrame) -> "Lookups":
+        """These codes, and an id for each (kind, value, dev_id) of ``fixes``, whose values must
+        have none so far. An airport's value is taken as an ICAO code."""
+        kind = F.when(F.col("kind") == "airport", "icao").otherwise(F.col("kind"))
+        added = fixes.select(kind.alias("kind"), F.col("value").alias("code"), "dev_id")
+        codes = self.codes.where(F.col("dev_id").isNotNull()).unionByName(added)
+        return Lookups(codes, self.broadcast and fits_broadcast(codes))
+
     def map(self, kind: str, code_name: str, id_name: str) -> DataFrame:
         m = self.codes.where(F.col("kind") == kind).select(
             F.col("code").alias(code_name), F.col("dev_id").alias(id_name)

@@ -63,8 +63,9 @@ def enrich_legs(legs: DataFrame, lookups: Lookups, sheets: DataFrame) -> DataFra
     return resolved.withColumn("notes", unresolved_notes())
 
 
-def to_entry_columns(enriched: DataFrame, created_by_user_id: int) -> DataFrame:
-    """Rename raw columns, set the refuel flag before defaulting fuel, round measures."""
+def to_entry_columns(enriched: DataFrame, created_by_user_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename raw columns, set the refuel flag before defaulting fuel, round measures; of the
+    other columns only those in ``keep`` stay."""
     out = enriched.withColumn("is_refueled", flag_refueled("refuelling"))
     out = out.withColumn("refuelling", default_fuel("refuelling"))
     out = out.withColumnsRenamed(schemas.ENTRY_RENAMES)
@@ -77,7 +78,7 @@ def to_entry_columns(enriched: DataFrame, created_by_user_id: int) -> DataFrame:
         }
     )
     present = set(out.columns)
-    return out.select([F.col(f"`{c}`") for c in schemas.ENTRY_ALLOWED_COLUMNS if c in present])
+    return out.select([F.col(f"`{c}`") for c in (*schemas.ENTRY_ALLOWED_COLUMNS, *keep) if c in present])
 
 
 def plan_entries(

@@ -6,6 +6,9 @@ folder (``spark.checkpoint.dir``) and returns what it reads back from there.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,3 +228,16 @@ def schedules_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refreshed_store(spark, tables_dir, "roster", [(AS_OF, CREATED)]).table("pilot_duty")
 
+
+def run_sheet_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily loads of the whole log, then the corrections for all legs that came too late for them."""
+    from skyledger.plans.corrections import DAY, correct_sheets, legs_in_time, visible_legs
+
+    src = read_sources(spark, tables_dir)
+    store = new_store(spark, "corrections")
+    through = visible_legs(src.legs).agg(F.max(DAY)).first()[0]
+    if through is not None:
+        run_ts = dt.datetime.combine(through, dt.time())
+        refresh(spark, replace(src, legs=legs_in_time(src.legs)), store, through, run_ts)
+        correct_sheets(spark, src, store, through, run_ts)
+    return store.table("sheet_correction")

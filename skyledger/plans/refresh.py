@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.operators.audits import require_registrations_resolve, unresolved_registrations
 from skyledger.operators.incremental import new_keys, restrict_to_keys
 from skyledger.operators.lookups import Lookups
 from skyledger.plans.entries import number_entries, plan_entries, settled_keyed
@@ -132,22 +133,28 @@ def refresh(
     stop_after: str | None = None,
     lag_days: int = schemas.SETTLE_DAYS,
     created_by_user_id: int = schemas.DEFAULT_CREATED_BY_USER_ID,
+    strict: bool = False,
 ) -> RefreshResult:
     """Run one load of all five target tables and publish the result.
 
     ``as_of`` sets the settling cutoff; ``run_ts`` stamps entries and roster rows. A rerun
     with the same arguments on the published state finds nothing new and changes nothing.
     ``stop_after`` names a stage after which the run stops with :class:`RefreshStopped`.
+    A ``strict`` run writes no target while a registration on settled legs is in no aircraft row:
+    it stores all of those beside the targets and fails with ``UnresolvedRegistrations``.
     """
     as_of, run_ts = _as_date(as_of), _as_ts(run_ts)
     head = store.head()
     number = head.number + 1
+    lookups = lookups_for(sources)
+    if strict:
+        report = unresolved_registrations(sources.legs, lookups, as_of, lag_days)
+        require_registrations_resolve(report, f"{store.root}/_unresolved_registrations/{store.new_attempt(number)}")
     attempt, done = store.finished_stages(number, as_of, run_ts)
     reused = tuple(s for s in STAGES if s in done)
     if attempt is None:
         attempt = store.new_attempt(number)
     old = store.tables(head)
-    lookups = lookups_for(sources)
     keyed = settled_keyed(sources.legs, as_of, lag_days)
 
     def part(stage: str, table: str) -> str:

@@ -519,6 +519,67 @@ SELECT ac, fl_serial, "date", "start", prev_end, "start" - prev_end AS gap
 FROM s WHERE prev_end IS NOT NULL AND abs("start" - prev_end) > 0.001"""
 
 
+SHEET_CORRECTIONS_SQL = f"""
+WITH v AS (SELECT {KEY_EXPR} AS k, *, greatest("date" + 9, CAST(recorded_at AS DATE) + 1) AS d FROM raw_flight_log
+           WHERE "date" IS NOT NULL),
+days AS (SELECT k, d, count(*) AS late_legs, {_dsum('hours')} AS hours_added,
+                CAST(coalesce(sum(landings), 0) AS BIGINT) AS legs_added,
+                row_number() OVER (PARTITION BY k ORDER BY d) - 1 AS n FROM v WHERE k IS NOT NULL GROUP BY k, d)
+SELECT days.k AS formatted_serial_number, days.d AS correction_day, CAST(n AS INTEGER) AS correction_no, late_legs,
+       min(v."date") AS flight_date, min(v."start") AS hobbs_start, max(v."end") AS hobbs_end,
+       {_dsum('v.hours')} AS total_flight_hours_decimal, CAST(coalesce(sum(v.landings), 0) AS BIGINT) AS total_legs,
+       hours_added, legs_added
+FROM days JOIN v ON v.k = days.k AND v.d <= days.d WHERE n > 0
+GROUP BY days.k, days.d, n, late_legs, hours_added, legs_added"""
+
+
+AIRBORNE_OVERLAPS_SQL = f"""
+WITH d AS ({DISTINCT_LEGS}),
+n AS (SELECT *, row_number() OVER () AS leg, epoch("date") + take_off_utc AS up, epoch("date") + land_utc AS down
+      FROM d WHERE "date" IS NOT NULL AND take_off_utc < land_utc),
+w AS (SELECT 'aircraft' AS kind, ac AS name, * FROM n UNION ALL SELECT 'pilot', pic, * FROM n
+      UNION ALL SELECT 'pilot', sic, * FROM n WHERE sic IS DISTINCT FROM pic)
+SELECT a.kind, a.name, a.fl_serial, a."date", a.take_off_utc, count(*) AS others
+FROM w a JOIN w b ON b.kind = a.kind AND b.name = a.name AND b.leg <> a.leg AND b.up <= a.up AND a.up < b.down
+GROUP BY a.kind, a.name, a.fl_serial, a."date", a.take_off_utc, a.leg"""
+
+# Registered legs without their ids, which may come in any order within a run.
+REGISTERED_LEGS = f"""
+WITH g AS (SELECT {ALL_COLUMNS}, count(*) AS copies FROM raw_flight_log GROUP BY {ALL_COLUMNS})
+SELECT {KEY_EXPR} AS formatted_serial_number, "date", take_off_utc, recorded_at, copies,
+       CASE WHEN recorded_at < TIMESTAMP '2024-01-01' THEN 1 ELSE 2 END AS first_run FROM g"""
+
+CREW_DUTY_PERIODS_SQL = f"""WITH {LOOKUPS}, d AS ({DISTINCT_LEGS}),
+t AS (SELECT p.dev_id AS p, s.dev_id AS s, CAST("date" AS TIMESTAMP) + to_seconds(block_off_utc) AS o,
+             CAST("date" AS TIMESTAMP) + to_seconds(block_on_utc) AS i
+      FROM d LEFT JOIN pilot_map p ON p.code = pic LEFT JOIN pilot_map s ON s.code = sic
+      WHERE "date" IS NOT NULL AND block_on_utc >= block_off_utc),
+c AS (SELECT p AS pilot_id, o, i FROM t WHERE p IS NOT NULL
+      UNION ALL SELECT s, o, i FROM t WHERE s IS NOT NULL AND s IS DISTINCT FROM p),
+m AS (SELECT *, max(i) OVER (PARTITION BY pilot_id ORDER BY o, i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM c),
+k AS (SELECT *, sum(CASE WHEN latest IS NULL OR o >= latest + INTERVAL 10 HOUR THEN 1 ELSE 0 END)
+             OVER (PARTITION BY pilot_id ORDER BY o, i ROWS UNBOUNDED PRECEDING) AS duty FROM m),
+q AS (SELECT pilot_id, min(o) AS duty_start, max(i) AS duty_end, count(*) AS legs FROM k GROUP BY pilot_id, duty)
+SELECT *, epoch(duty_end - duty_start) / 3600 AS duty_hours,
+       epoch(duty_start - lag(duty_end) OVER (PARTITION BY pilot_id ORDER BY duty_start)) / 3600 AS rest_hours FROM q"""
+
+EARLIEST_CONNECTIONS_SQL = f"""WITH RECURSIVE {LOOKUPS},
+f AS (SELECT DISTINCT coalesce(di.dev_id, da.dev_id) AS a, coalesce(ai.dev_id, aa.dev_id) AS b,
+             CAST(epoch("date") AS BIGINT) + take_off_utc AS up, CAST(epoch("date") AS BIGINT) + land_utc AS down
+      FROM raw_flight_log LEFT JOIN icao_map di ON di.code = "from" LEFT JOIN iata_map da ON da.code = "from"
+      LEFT JOIN icao_map ai ON ai.code = "to" LEFT JOIN iata_map aa ON aa.code = "to"
+      WHERE "date" IS NOT NULL AND take_off_utc < land_utc),
+own AS (SELECT DISTINCT base, id FROM airport_site WHERE base IS NOT NULL),
+trips AS (SELECT base, up // 86400 AS d, b, down, 1 AS legs FROM f JOIN own ON own.id = a
+          WHERE b IS NOT NULL AND down < (up // 86400 + 2) * 86400
+          UNION SELECT t.base, t.d, f.b, f.down, t.legs + 1 FROM trips t JOIN f ON f.a = t.b
+          AND f.up >= t.down AND f.down < (t.d + 2) * 86400 WHERE f.b IS NOT NULL),
+best AS (SELECT base, d, b, min((down, legs)) AS m FROM trips GROUP BY ALL)
+SELECT base, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, b AS airport_id,
+       TIMESTAMP '1970-01-01' + to_seconds(m[1]) AS arrival, m[2] AS legs
+FROM best WHERE NOT EXISTS (SELECT 1 FROM own WHERE own.base = best.base AND own.id = best.b)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL of every report that has one, keyed by report name."""
     from skyledger.plans.entries import BUILD_ENTRIES_SQL, ENTRY_REJECTS_SQL

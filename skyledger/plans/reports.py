@@ -8,10 +8,11 @@ first run the load into a fresh store (see :mod:`skyledger.plans.logbook`) and r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators import approx, audits, crew, duty, fleet, graph, legs, models, traffic
+from skyledger.operators import approx, audits, connections, crew, duty, fleet, graph, intervals, legs, models, traffic
 from skyledger.operators.lookups import resolve_dimensions
-from skyledger.plans import logbook
+from skyledger.plans import leg_registry, logbook
 from skyledger.plans.entries import plan_entries, unnumbered_entries
 from skyledger.plans.refresh import lookups_for
 from skyledger.sources.ingest import ingest_legs, read_ingested
@@ -41,8 +42,7 @@ def run_resolve_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_validate_aircraft_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unresolved registrations on settled legs. :func:`audits.require_registrations_resolve`
-    turns a non-empty report into a failed run."""
+    """Unresolved registrations on settled legs; a strict ``refresh`` fails while there is one."""
     s = read_sources(spark, tables_dir)
     return audits.unresolved_registrations(s.legs, lookups_for(s), AS_OF)
 
@@ -162,6 +162,19 @@ def run_ingest_raw_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested(spark, target)[0]
 
 
+def run_airborne_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.airborne_overlaps(_legs(spark, tables_dir))
+
+
+def run_leg_registry(spark: SparkSession, tables_dir: str, first_until: str = "2024-01-01") -> DataFrame:
+    """Lasting leg ids after two runs: over the log as it was at ``first_until``, then all of it."""
+    rows, folder = _legs(spark, tables_dir), new_run_dir(spark, "leg_registry")
+    earlier = rows.where(F.col("recorded_at") < F.lit(first_until).cast("timestamp_ntz"))
+    leg_registry.register_legs(spark, folder, earlier, run=1)
+    leg_registry.register_legs(spark, folder, rows, run=2)
+    return leg_registry.leg_registry(spark, folder, rows)
+
+
 # -- fleet -----------------------------------------------------------------------------------
 
 
@@ -224,6 +237,11 @@ def run_crew_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crew.crew_pairings(_entries(spark, tables_dir))
 
 
+def run_crew_duty_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_sources(spark, tables_dir)
+    return intervals.crew_duty_periods(s.legs, lookups_for(s))
+
+
 # -- traffic ---------------------------------------------------------------------------------
 
 
@@ -316,6 +334,11 @@ def run_airports_reachable_from_base(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
+def run_earliest_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_sources(spark, tables_dir)
+    return connections.earliest_connections(s.legs, lookups_for(s), s.airport_site)
+
+
 # -- models ----------------------------------------------------------------------------------
 
 

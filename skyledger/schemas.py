@@ -111,6 +111,13 @@ PILOT_DUTY = struct(
     "pilot bigint, duty_date date, base bigint, status int, notes string, created timestamp_ntz"
 )
 
+# One row for each later day on which legs of a stored sheet became visible.
+SHEET_CORRECTION = struct(
+    "formatted_serial_number string, correction_day date, correction_no int, late_legs bigint, "
+    "flight_date date, hobbs_start double, hobbs_end double, total_flight_hours_decimal double, "
+    "total_legs bigint, hours_added double, legs_added bigint"
+)
+
 TARGET_SCHEMAS = {
     "sheet": SHEET,
     "entry": ENTRY,

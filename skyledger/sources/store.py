@@ -54,6 +54,8 @@ STORE_SCHEMAS = {
     "entry_key": schemas.struct("formatted_serial_number string"),
     # Each rostered pilot-day's first departure, from which the roster is rebuilt.
     "duty_first": schemas.struct("pilot bigint, duty_date date, etd_lt bigint, id bigint, base bigint"),
+    # Restated sheet totals for legs that arrived after their sheet was stored.
+    "sheet_correction": schemas.SHEET_CORRECTION,
 }
 
 STAGE_SCHEMA = T.StructType(
