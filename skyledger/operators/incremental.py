@@ -121,12 +121,12 @@ def restrict_to_keys(
     return df.join(k, key, "left_semi")
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Deal rows evenly over the session's shuffle partitions by a hash of all their columns.
+def spread_rows(legs: DataFrame) -> DataFrame:
+    """Deal legs evenly over the session's shuffle partitions by a hash of columns that vary.
 
     Used on the increment right after it is cut from the history: the per-row work that
     follows (broadcast lookups) then runs in parallel even when the source is a single file
-    or one sheet key holds many legs.
+    or one sheet key holds many legs. Columns that nobody reads later are not moved.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *[F.col(f"`{c}`") for c in df.columns])
+    n = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return legs.repartition(n, "ac", "fl_serial", "take_off_utc", "recorded_at")

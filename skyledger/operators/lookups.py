@@ -15,24 +15,18 @@ Codes match exactly: no trimming or case folding.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest map that is shipped whole to every executor. Past this, lookups become shuffle
+# Most lookup rows whose code maps are shipped whole to every executor. Past this, lookups become shuffle
 # joins (adaptive execution may still pick a broadcast from runtime sizes).
 BROADCAST_MAX_ROWS = 1_000_000
 
-KINDS = ("aircraft", "customer", "pilot", "icao", "iata")
 
-
-def _lowest_id(df: DataFrame, code: str, kind: str) -> DataFrame:
-    return (
-        df.where(F.col(code).isNotNull())
-        .groupBy(F.col(code).alias("code"))
-        .agg(F.min("dev_id").alias("dev_id"))
-        .select(F.lit(kind).alias("kind"), "code", "dev_id")
-    )
+def _lowest_id(df: DataFrame, code: str) -> DataFrame:
+    return df.where(F.col(code).isNotNull()).groupBy(F.col(code).alias("code")).agg(F.min("dev_id").alias("dev_id"))
 
 
 def dedupe_pilots(pilot: DataFrame) -> DataFrame:
@@ -51,20 +45,28 @@ def distinct_airports(airport: DataFrame) -> DataFrame:
     return airport.select("dev_id", "iata_code", "icao_code").distinct()
 
 
+def code_maps(
+    aircraft: DataFrame, flight_customer: DataFrame, pilot: DataFrame, airport: DataFrame
+) -> dict[str, DataFrame]:
+    """For each kind of code, one row per code with the id every lookup uses."""
+    return {
+        "aircraft": _lowest_id(aircraft, "aircraft_registration"),
+        "customer": _lowest_id(flight_customer, "customer"),
+        "pilot": dedupe_pilots(pilot).select(F.col("name").alias("code"), "dev_id"),
+        "icao": _lowest_id(airport, "icao_code"),
+        "iata": _lowest_id(airport, "iata_code"),
+    }
+
+
+def _joined(maps: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [m.select(F.lit(kind).alias("kind"), "code", "dev_id") for kind, m in maps.items()])
+
+
 def resolve_dimensions(
     aircraft: DataFrame, flight_customer: DataFrame, pilot: DataFrame, airport: DataFrame
 ) -> DataFrame:
     """The clean code map: one row per (kind, code) with the id every lookup uses."""
-    pilots = dedupe_pilots(pilot).select(
-        F.lit("pilot").alias("kind"), F.col("name").alias("code"), "dev_id"
-    )
-    return (
-        _lowest_id(aircraft, "aircraft_registration", "aircraft")
-        .unionByName(_lowest_id(flight_customer, "customer", "customer"))
-        .unionByName(pilots)
-        .unionByName(_lowest_id(airport, "icao_code", "icao"))
-        .unionByName(_lowest_id(airport, "iata_code", "iata"))
-    )
+    return _joined(code_maps(aircraft, flight_customer, pilot, airport))
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -74,9 +76,9 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 @dataclass(frozen=True)
 class Lookups:
-    """The resolved code map and whether it is small enough to broadcast."""
+    """The resolved code map of each kind and whether they are small enough to broadcast."""
 
-    codes: DataFrame
+    maps: dict[str, DataFrame]
     broadcast: bool
 
     @classmethod
@@ -88,21 +90,28 @@ class Lookups:
         airport: DataFrame,
         max_rows: int = BROADCAST_MAX_ROWS,
     ) -> "Lookups":
-        codes = resolve_dimensions(aircraft, flight_customer, pilot, airport)
-        return cls(codes, fits_broadcast(codes, max_rows))
+        rows = [t.select(F.lit(1)) for t in (aircraft, flight_customer, pilot, airport)]
+        small = fits_broadcast(reduce(DataFrame.union, rows), max_rows)
+        return cls(code_maps(aircraft, flight_customer, pilot, airport), small)
+
+    @property
+    def codes(self) -> DataFrame:
+        """All codes as (kind, code, dev_id)."""
+        return _joined(self.maps)
 
     def with_fixes(self, fixes: DataFrame) -> "Lookups":
         """These codes, and an id for each (kind, value, dev_id) of ``fixes``, whose values must
         have none so far. An airport's value is taken as an ICAO code."""
         kind = F.when(F.col("kind") == "airport", "icao").otherwise(F.col("kind"))
         added = fixes.select(kind.alias("kind"), F.col("value").alias("code"), "dev_id")
-        codes = self.codes.where(F.col("dev_id").isNotNull()).unionByName(added)
-        return Lookups(codes, self.broadcast and fits_broadcast(codes))
+        maps = {
+            k: m.where(F.col("dev_id").isNotNull()).unionByName(added.where(F.col("kind") == k).drop("kind"))
+            for k, m in self.maps.items()
+        }
+        return Lookups(maps, self.broadcast and fits_broadcast(_joined(maps)))
 
     def map(self, kind: str, code_name: str, id_name: str) -> DataFrame:
-        m = self.codes.where(F.col("kind") == kind).select(
-            F.col("code").alias(code_name), F.col("dev_id").alias(id_name)
-        )
+        m = self.maps[kind].select(F.col("code").alias(code_name), F.col("dev_id").alias(id_name))
         return F.broadcast(m) if self.broadcast else m
 
     def lookup(self, df: DataFrame, kind: str, source_col: str, id_name: str) -> DataFrame:

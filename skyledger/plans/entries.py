@@ -98,7 +98,8 @@ def plan_entries(
     """
     keyed = settled_keyed(legs, as_of, lag_days)
     keys = new_entry_keys(keyed, stored_entries) if keys is None else keys
-    fresh = spread_rows(restrict_to_keys(keyed, keys, KEY))
+    new = restrict_to_keys(keyed, keys, KEY)
+    fresh = spread_rows(new)
     enriched = enrich_legs(fresh, lookups, restrict_to_keys(sheets, keys, KEY))
     accepted = to_entry_columns(
         enriched.where(F.col("flight_type_id").isNotNull()), created_by_user_id
@@ -106,7 +107,8 @@ def plan_entries(
     null_key = keyed.where(F.col(KEY).isNull()).select(
         *REJECT_COLUMNS, F.lit("null_key").alias("reject_reason")
     )
-    unknown = enriched.where(F.col("flight_type_id").isNull()).select(
+    customers = lookups.lookup(new.select(*REJECT_COLUMNS), "customer", "customer", "flight_type_id")
+    unknown = customers.where(F.col("flight_type_id").isNull()).select(
         *REJECT_COLUMNS, F.lit("unknown_customer").alias("reject_reason")
     )
     return EntryBatch(fresh, enriched, accepted, null_key.unionByName(unknown))

@@ -12,18 +12,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.incremental import distinct_keys, filter_settled
-from skyledger.plans.entries import keep_entries_with_crew, plan_entries
+from skyledger.functions import unresolved_notes
+from skyledger.operators.incremental import distinct_keys
+from skyledger.plans.entries import keep_entries_with_crew, plan_entries, settled_keyed
 from skyledger.plans.refresh import (
     RefreshStopped,
     load_sheets_and_entries,
     lookups_for,
     refresh,
     reset_entry_targets,
+    stage_new_sheets,
 )
 from skyledger.plans.roster import append_missing_duties, build_roster
 from skyledger.plans.schedule import show_schedule
-from skyledger.plans.sheets import KEY, build_sheets, delete_sheets_by_key, with_sheet_key
+from skyledger.plans.sheets import KEY, delete_sheets_by_key
 from skyledger.sources.store import LogbookStore, Version
 from skyledger.sources.tables import read_sources
 from skyledger.sources.workspace import new_run_dir
@@ -43,9 +45,8 @@ def run_build_sheets(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     src = read_sources(spark, tables_dir)
     store = new_store(spark, "build_sheets")
     head = store.head()
-    sheets = build_sheets(src.legs, lookups_for(src), store.table("sheet", head), as_of)
-    attempt = store.new_attempt(1)
-    path = store.write_part(sheets, attempt, "sheets", "sheet")
+    keyed, attempt = settled_keyed(src.legs, as_of), store.new_attempt(1)
+    path = stage_new_sheets(store, attempt, keyed, store.table("sheet", head), lookups_for(src), start_after=0)
     tables = dict(head.tables)
     tables["sheet"] = [path]
     store.publish(Version(1, tables, None, None, None, False), "sheets")
@@ -116,22 +117,21 @@ def run_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dry_run_counts(spark: SparkSession, src, store: LogbookStore, as_of) -> DataFrame:
     """What a load would do, as counts, computed without writing anything."""
     head = store.head()
-    sheets, entries = store.table("sheet", head), store.table("entry", head)
-    keyed = with_sheet_key(filter_settled(src.legs, as_of))
-    legs = keyed.agg(
-        F.count(F.lit(1)).alias("settled"), F.count_if(F.col(KEY).isNull()).alias("null_key")
-    ).first()
-    new_sheets = distinct_keys(keyed).join(distinct_keys(sheets), KEY, "left_anti").count()
-    batch = plan_entries(src.legs, lookups_for(src), sheets, entries, as_of)
-    e = batch.enriched.agg(
-        F.count_if(F.col("flight_type_id").isNull()).alias("unknown"),
-        F.count_if(F.col("flight_type_id").isNotNull()).alias("new"),
-        F.count_if(F.col("flight_type_id").isNotNull() & F.col("notes").isNotNull()).alias("notes"),
+    sheets, entries, lookups = store.table("sheet", head), store.table("entry", head), lookups_for(src)
+    per_key = settled_keyed(src.legs, as_of).groupBy(KEY).agg(F.count(F.lit(1)).alias("_legs"))
+    stored = distinct_keys(sheets).withColumn("_stored", F.lit(True))
+    legs = per_key.join(stored, KEY, "left").agg(
+        F.coalesce(F.sum("_legs"), F.lit(0)).alias("settled"),
+        F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("_legs"))), F.lit(0)).alias("null_key"),
+        F.count_if(F.col(KEY).isNotNull() & F.col("_stored").isNull()).alias("new_sheets"),
     ).first()
+    new = lookups.resolve_all(plan_entries(src.legs, lookups, sheets, entries, as_of).new_legs)
+    known, noted = F.col("flight_type_id").isNotNull(), unresolved_notes().isNotNull()
+    e = new.agg(F.count_if(~known).alias("unknown"), F.count_if(known).alias("new"), F.count_if(known & noted).alias("notes")).first()
     rows = [
         ("settled_legs", legs["settled"]),
         ("null_key_legs", legs["null_key"]),
-        ("new_sheets", new_sheets),
+        ("new_sheets", legs["new_sheets"]),
         ("unknown_customer_legs", e["unknown"]),
         ("new_entries", e["new"]),
         ("entries_with_notes", e["notes"]),

@@ -65,13 +65,17 @@ def run_filter_year(spark: SparkSession, tables_dir: str, year: int = YEAR) -> D
     return _legs(spark, tables_dir).where(F.col("year") == F.lit(year))
 
 
-def run_sort_legs_newest(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
+def sort_legs_newest(legs: DataFrame, year: int) -> DataFrame:
     """One year's legs, newest first (NULL dates last)."""
-    return run_filter_year(spark, tables_dir, year).orderBy(
+    return legs.where(F.col("year") == F.lit(year)).orderBy(
         F.col("date").desc_nulls_last(), F.col("recorded_at").desc_nulls_last()
     )
 
 
+def run_sort_legs_newest(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
+    return sort_legs_newest(_legs(spark, tables_dir), year)
+
+
 def run_rollup_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settled legs rolled up per sheet key, before rounding and numbering."""
     return rollup_sheets(with_sheet_key(filter_settled(_legs(spark, tables_dir), AS_OF)))
@@ -222,11 +226,14 @@ def run_union_crew_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crew_legs(logbook.schedules_after_load(spark, tables_dir))
 
 
-def run_join_crew_to_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+def join_crew_to_schedule(schedule: DataFrame) -> DataFrame:
     """Crew rows with the base and local departure of their schedule, by schedule id."""
-    sched = logbook.schedules_after_load(spark, tables_dir)
-    crew = crew_legs(sched).select("pilot", "id")
-    return crew.join(sched.select("id", "flight_date_lt", "etd_lt", "base_id"), "id")
+    crew = crew_legs(schedule).select("pilot", "id")
+    return crew.join(schedule.select("id", "flight_date_lt", "etd_lt", "base_id"), "id")
+
+
+def run_join_crew_to_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return join_crew_to_schedule(logbook.schedules_after_load(spark, tables_dir))
 
 
 def run_anti_join_existing_duty(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,9 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.functions import sheet_key
-from skyledger.streaming.sinks import UpsertTable
+from skyledger.streaming.sinks import KeyedTable
 
 KEY = "formatted_serial_number"
+# Partitions of stored running totals: sheets by logbook year, days by month.
+SHEET_PART = f"split_part({KEY}, '_', 1)"
+MONTH = "date_format(date, 'yyyy-MM')"
 
 
 def leg_stream(
@@ -66,8 +69,8 @@ def sheet_totals(legs: DataFrame) -> DataFrame:
     )
 
 
-def start_sheet_totals(legs: DataFrame, out: str, once: bool = True) -> tuple[StreamingQuery, UpsertTable]:
-    table = UpsertTable(legs.sparkSession, f"{out}/totals", [KEY], SHEET_TOTALS)
+def start_sheet_totals(legs: DataFrame, out: str, once: bool = True) -> tuple[StreamingQuery, KeyedTable]:
+    table = KeyedTable(legs.sparkSession, f"{out}/totals", [KEY], SHEET_TOTALS, SHEET_PART)
     w = sheet_totals(legs).writeStream.outputMode("update").foreachBatch(table)
     return _start(w, f"{out}/_checkpoint", once), table
 
@@ -88,7 +91,7 @@ def daily_departures(legs: DataFrame) -> DataFrame:
 
 
 def start_daily_departures(legs: DataFrame, out: str, once: bool = True):
-    table = UpsertTable(legs.sparkSession, f"{out}/departures", ["from", "date"], DEPARTURES)
+    table = KeyedTable(legs.sparkSession, f"{out}/departures", ["from", "date"], DEPARTURES, MONTH)
     w = daily_departures(legs).writeStream.outputMode("update").foreachBatch(table)
     return _start(w, f"{out}/_checkpoint", once), table
 
@@ -112,7 +115,7 @@ def pilot_daily_hours(legs: DataFrame) -> DataFrame:
 
 
 def start_pilot_daily_hours(legs: DataFrame, out: str, once: bool = True):
-    table = UpsertTable(legs.sparkSession, f"{out}/pilot_days", ["name", "date"], PILOT_DAY)
+    table = KeyedTable(legs.sparkSession, f"{out}/pilot_days", ["name", "date"], PILOT_DAY, MONTH)
     w = pilot_daily_hours(legs).writeStream.outputMode("update").foreachBatch(table)
     return _start(w, f"{out}/_checkpoint", once), table
 

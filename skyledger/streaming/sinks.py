@@ -1,11 +1,9 @@
-"""Exactly-once table sinks for streaming jobs.
+"""Running results of a stream as an ordinary partitioned Parquet table.
 
-``UpsertTable`` keeps a keyed table of running results. Each micro-batch writes only the rows
-it changed, to a folder named by its batch id, and then logs the id. Readers take each key's
-row from the latest batch that has one. Now and then a batch writes the whole table instead,
-so that readers never have many folders to go through. A batch replayed after a failure
-rewrites the same folder with the same rows: the sink is idempotent, which with the query's
-checkpoint gives exactly-once results across restarts.
+Each micro-batch brings the new rows of the keys it changed. They replace the stored rows of those
+keys, and only the partitions that hold one are written anew. A batch replayed after a failure
+leaves the same rows. Should the driver be lost in the moment in which partition folders are being
+replaced, start the stream again with a new table and checkpoint.
 """
 
 from __future__ import annotations
@@ -15,65 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG = T.StructType([T.StructField("batch_id", T.LongType(), False), T.StructField("whole", T.BooleanType(), False)])
+from skyledger.sources.workspace import shared_dir
 
 
-class UpsertTable:
-    """A keyed Parquet table replaced row-by-key by each micro-batch's updated rows.
+class KeyedTable:
+    """A table with one row per key, for ``foreachBatch``. ``part``, an SQL expression, makes
+    a partition's name from the keys."""
 
-    A batch has at most one row per key. Every ``merge_every``-th batch writes the whole table.
-    """
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType, part: str):
+        shared_dir(spark)  # makes sure the session has a checkpoint folder
+        self.spark, self.path, self.keys, self.schema, self.part = spark, path, keys, schema, part
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType, merge_every: int = 50):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.schema = schema
-        self.merge_every = merge_every
-
-    def _parts(self, before: int | None = None) -> list[int]:
-        """The batches that make up the table: the last whole copy and the changes after it."""
+    def _stored(self) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("part", T.StringType())])
         try:
-            log = self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
+            return self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        start = log.where("whole").agg(F.max("batch_id")).first()[0]
-        if start is not None:
-            log = log.where(F.col("batch_id") >= start)
-        return [r["batch_id"] for r in log.select("batch_id").distinct().orderBy("batch_id").collect()]
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/v{batch_id:010d}"
-
-    def _stored(self, parts: list[int]) -> DataFrame:
-        """All rows of some batches, with the batch each comes from."""
-        schema = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
-        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._path(p) for p in parts])
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        """Each key's row from its latest batch."""
-        names = self.schema.fieldNames()
-        row = F.struct(*[n for n in names if n not in self.keys])
-        latest = rows.groupBy(*self.keys).agg(F.max_by(row, "_batch").alias("_row"))
-        return latest.select([F.col(n) if n in self.keys else F.col(f"_row.{n}").alias(n) for n in names])
 
     def read(self) -> DataFrame:
-        parts = self._parts()
-        stored = self._stored(parts)
-        return self._latest(stored) if len(parts) > 1 else stored.drop("_batch")
+        return self._stored().drop("part")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        parts = self._parts(before=batch_id)
-        rows = updates.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
-        whole = len(parts) >= self.merge_every
-        if whole:
-            merged = self._latest(self._stored(parts).unionByName(rows))
-            rows = merged.withColumn("_batch", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(self._path(batch_id))
-        self.spark.createDataFrame([(batch_id, whole)], _LOG).write.mode("append").parquet(f"{self.root}/_log")
+        new = updates.select(*self.schema.fieldNames(), F.expr(self.part).cast("string").alias("part")).checkpoint()
+        touched = [r["part"] for r in new.select("part").distinct().collect()]
+        if not touched:
+            return
+        stored = self._stored()
+        kept = stored.where(stored["part"].isin(touched)).join(new.select(*self.keys), self.keys, "left_anti")
+        # Stored before the folders it was read from are replaced.
+        merged = kept.select(new.columns).unionByName(new).hint("rebalance", "part").checkpoint()
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part").parquet(self.path)

@@ -13,6 +13,7 @@ from skyledger.plans.entries import to_entry_columns, unnumbered_entries
 from skyledger.plans.roster import append_missing_duties
 from skyledger.plans.schedule import needs_local_time
 from skyledger.plans.sheets import KEY, shape_sheets
+from skyledger.plans.steps import join_crew_to_schedule, sort_legs_newest
 from tests.test_contract_cases import legs_of
 
 
@@ -76,6 +77,27 @@ def test_strict_lookup_fails_on_an_unknown_value_only(spark, lookups):
         lookup_strict(unknown, lookups, "aircraft", "ac", "aircraft_id").collect()
 
 
+def test_crew_rows_carry_the_base_of_their_schedule(spark):
+    names = schemas.SCHEDULE.fieldNames()
+    day = dt.date(2024, 1, 1)
+    flights = [
+        {"id": 1, "pilot_id": 7, "copilot_id": 8, "flight_date_lt": day, "etd_lt": 60, "base_id": 3},
+        {"id": 2, "pilot_id": 7, "copilot_id": 7, "flight_date_lt": day, "etd_lt": -60, "base_id": None},
+        {"id": 3, "pilot_id": 9, "flight_date_lt": day, "etd_lt": None, "base_id": 3},
+    ]
+    schedule = spark.createDataFrame([tuple(f.get(n) for n in names) for f in flights], schemas.SCHEDULE)
+    got = {tuple(r) for r in join_crew_to_schedule(schedule).collect()}
+    assert got == {(1, 7, day, 60, 3), (1, 8, day, 60, 3), (2, 7, day, -60, None)}
+
+
+def test_newest_legs_come_first(spark):
+    def leg(day, hour, ac, year=2024):
+        return {"year": year, "ac": ac, "date": day and dt.date(2024, 1, day), "recorded_at": dt.datetime(2024, 2, 1, hour)}
+
+    rows = [leg(1, 9, "A"), leg(2, 1, "B"), leg(2, 4, "D"), leg(2, 3, "C"), leg(None, 9, "E"), leg(3, 1, "F", 2023)]
+    assert [r["ac"] for r in sort_legs_newest(legs_of(spark, rows), 2024).collect()] == ["D", "C", "B", "A", "E"]
+
+
 def test_stored_duties_win_over_new_ones(spark):
     day, created = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
     old = spark.createDataFrame([(1, day, 5, 1, None, created)], schemas.PILOT_DUTY)

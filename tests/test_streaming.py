@@ -18,7 +18,7 @@ from skyledger.sources.store import LogbookStore
 from skyledger.sources.tables import read_sources, read_table
 from skyledger.sources.workspace import new_run_dir
 from skyledger.streaming import legs as stream
-from skyledger.streaming.sinks import UpsertTable
+from skyledger.streaming.sinks import KeyedTable
 
 
 def _rows(df):
@@ -94,19 +94,23 @@ def test_late_alerts(spark, landing):
     assert got.where(F.col("days_late") < 9).count() == 0
 
 
-def test_upserts_write_only_changed_rows_and_replays_change_nothing(spark):
-    root = new_run_dir(spark, "upserts")
-    table = UpsertTable(spark, root, ["k"], schemas.struct("k string, n bigint"), merge_every=3)
+def test_batches_replace_only_partitions_they_touch_and_replays_change_nothing(spark):
+    path = new_run_dir(spark, "keyed")
+    table = KeyedTable(spark, path, ["k"], schemas.struct("k string, n bigint"), "left(k, 1)")
     assert table.read().count() == 0
-    batches = [{"a": 1, "b": 1}, {"a": 5}, {"c": 2}, {"b": None}, {"a": 3}]
+    batches = [{"a": 1, "b": 1, "b2": 7}, {"a": 5}, {}, {"c": 2}, {"b": None}, {"a": 3}]
     expected: dict = {}
     for i, rows in enumerate(batches):
         expected.update(rows)
+        others = {f for f in _files(path) if f.split("part=")[1][0] not in {k[0] for k in rows}}
         for _ in range(2):  # the second time is a replay
             table(spark.createDataFrame(list(rows.items()), "k string, n long"), i)
             assert dict(map(tuple, table.read().collect())) == expected
-    written = [spark.read.parquet(f"{root}/v{i:010d}").count() for i in range(len(batches))]
-    assert written == [2, 1, 1, 3, 1]
+        assert others <= _files(path)
+
+
+def _files(path: str) -> set[str]:
+    return {os.path.join(d, f) for d, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
 
 
 def test_streamed_load_equals_loads_over_all_legs(spark, landing, small):
