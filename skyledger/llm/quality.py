@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from skyledger.llm.words import BLOCK_BYTES, blocks
+from skyledger.llm.words import blocks
 
 CHUNK = 32
 STEP = 2
 FILTERS = 32
-#: Labelled documents of each class used for training, and the most characters of each.
+#: Labelled documents of each class used for training, each with its whole text.
 SAMPLE_PER_CLASS = 700
-SAMPLE_CHARS = 6_000
+#: Bytes of text that the filters pass over at a time; they need about 50 times as much memory.
+PIECE_BYTES = 1 << 18
 EPOCHS = 12
 ACCEPT = 0.7
 
@@ -45,11 +46,32 @@ def _classes() -> np.ndarray:
 PLANES = _classes()
 
 
-def _lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' bytes, each padded to whole chunks and one more, and each one's first chunk row."""
-    rows = np.array([max(1, -(-len(t) // CHUNK)) + 1 for t in texts])
-    data = b"".join(t.ljust(r * CHUNK, b"\0") for t, r in zip(texts, rows)) + b"\0" * CHUNK
-    return np.frombuffer(data, np.uint8), np.concatenate([[0], np.cumsum(rows)])
+def _groups(texts: list[bytes]) -> Iterator[list[tuple[int, bytes, bool]]]:
+    """(text number, bytes, whether the text ends there) of all texts, in groups of ``PIECE_BYTES``.
+
+    A longer text comes in pieces that overlap by a chunk, so that every chunk is whole in one.
+    """
+    group, size = [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, max(1, len(text) - CHUNK), PIECE_BYTES - CHUNK):
+            piece = text[at : at + PIECE_BYTES]
+            if group and size + len(piece) > PIECE_BYTES:
+                yield group
+                group, size = [], 0
+            group.append((i, piece, at + PIECE_BYTES >= len(text)))
+            size += len(piece)
+    if group:
+        yield group
+
+
+def _lay_out(group: list[tuple[int, bytes, bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pieces' bytes, each padded to whole chunks and one more, and each one's first and last row
+    (excluded) in which a chunk may start."""
+    rows = np.array([max(1, -(-len(t) // CHUNK)) + 1 for _, t, _ in group])
+    data = b"".join(t.ljust(r * CHUNK, b"\0") for (_, t, _), r in zip(group, rows)) + b"\0" * CHUNK
+    first = np.concatenate([[0], np.cumsum(rows)])
+    # The last row is padding. Where a text goes on, the next piece has the row before that, too.
+    return np.frombuffer(data, np.uint8), first[:-1], first[1:] - np.array([1 if ends else 2 for *_, ends in group])
 
 
 def _responses(data: np.ndarray, filters: np.ndarray) -> Iterator[np.ndarray]:
@@ -69,15 +91,12 @@ class Network:
 
     def pooled(self, texts: list[bytes]) -> np.ndarray:
         """Each filter's strongest response in each text."""
-        if len(texts) == 1 and len(texts[0]) > BLOCK_BYTES:  # in pieces that overlap by a chunk
-            cuts = range(0, len(texts[0]) - CHUNK, BLOCK_BYTES - CHUNK)
-            return np.max([self.pooled([texts[0][i : i + BLOCK_BYTES]]) for i in cuts], axis=0)
-        data, first = _lay_out(texts)
-        # The last row of a text is padding; starting there would reach into the next text.
-        edges = np.stack([first[:-1], first[1:] - 1], axis=1).reshape(-1)
         best = np.full((len(texts), self.filters.shape[1]), -np.inf, np.float32)
-        for found in _responses(data, self.filters):
-            np.maximum(best, np.maximum.reduceat(found, edges, axis=0)[::2], out=best)
+        for group in _groups(texts):
+            data, first, last = _lay_out(group)
+            edges, of = np.stack([first, last], axis=1).reshape(-1), [i for i, *_ in group]
+            for found in _responses(data, self.filters):
+                np.maximum.at(best, of, np.maximum.reduceat(found, edges, axis=0)[::2])
         return best
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -96,25 +115,27 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, seed: in
         np.zeros(1, np.float32),
     ]
     m, v, t = [np.zeros_like(x) for x in w], [np.zeros_like(x) for x in w], 0
-    flat_width = PLANES.shape[1]
     for epoch in range(epochs):
         rate = 0.01 * 0.5 * (1 + np.cos(np.pi * epoch / epochs)) + 1e-4
         for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 32)):
-            data, first = _lay_out([texts[i] for i in batch])
-            found = np.stack(list(_responses(data, w[0])))
-            flat = PLANES[data].reshape(-1)
-            top, chunks = [], []
-            for a, b in zip(first[:-1], first[1:] - 1):
-                part = found[:, a:b].reshape(-1, FILTERS)
-                best = part.argmax(axis=0)
-                top.append(part[best, np.arange(FILTERS)])
-                starts = ((best % (b - a) + a) * CHUNK + best // (b - a) * STEP) * flat_width
-                chunks.append(flat[starts[:, None] + np.arange(width)])
-            raised = np.maximum(np.array(top) + w[1], 0)
+            top = np.full((len(batch), FILTERS), -np.inf, np.float32)
+            chunks = np.zeros((len(batch), FILTERS, CHUNK), np.uint8)
+            for group in _groups([texts[i] for i in batch]):
+                data, first, last = _lay_out(group)
+                found = np.stack(list(_responses(data, w[0])))
+                for (i, *_), a, b in zip(group, first, last):
+                    part = found[:, a:b].reshape(-1, FILTERS)
+                    best = part.argmax(axis=0)
+                    value = part[best, np.arange(FILTERS)]
+                    starts = (best % (b - a) + a) * CHUNK + best // (b - a) * STEP
+                    better = value > top[i]
+                    top[i, better] = value[better]
+                    chunks[i, better] = data[starts[better, None] + np.arange(CHUNK)]
+            raised = np.maximum(top + w[1], 0)
             p = 1 / (1 + np.exp(-np.clip(raised @ w[2] + w[3], -30, 30)))
             error = ((p - labels[batch]) / len(batch)).astype(np.float32)
             back = error[:, None] * w[2] * (raised > 0)
-            grads = [np.einsum("df,dfw->wf", back, np.array(chunks)), back.sum(axis=0), raised.T @ error, error.sum(keepdims=True)]
+            grads = [np.einsum("df,dfw->wf", back, PLANES[chunks].reshape(len(batch), FILTERS, width)), back.sum(axis=0), raised.T @ error, error.sum(keepdims=True)]
             t += 1
             for i, g in enumerate(grads):
                 g = g + 1e-4 * w[i]
@@ -141,7 +162,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> N
         known.where(F.col("_label") == k).orderBy(F.xxhash64(F.lit(5), "doc_id")).limit(SAMPLE_PER_CLASS) for k in (0, 1)
     ]
     rows = (
-        docs.select("doc_id", F.substring(F.col("text").cast("string"), 1, SAMPLE_CHARS).alias("_text"))
+        docs.select("doc_id", F.col("text").cast("string").alias("_text"))
         .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
         .select("doc_id", "_text", "_label")
         .collect()
