@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -29,62 +31,143 @@ WINDOW = 4096
 END_ID = 2
 #: Length combinations offered to the solver for each number of documents in a window.
 COMBINATIONS = 12_000
-#: Words whose ids a worker remembers, in each of two generations.
-KNOWN_WORDS = 300_000
+#: Letter runs and other segments whose ids a task remembers.
+KNOWN_SEGMENTS = 200_000
 
 _PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
-class _Words:
-    """Ids of single words as bytes; words not met for a while are forgotten."""
+def _byte_kinds() -> np.ndarray:
+    """0 blank, 1 letter, 2 digit, 3 symbol; 4 where only the tokenizer knows how a word is split."""
+    kinds = np.full(256, 4, np.uint8)
+    kinds[33:127] = 3
+    kinds[[9, 10, 11, 12, 13, 32]] = 0
+    kinds[[*range(65, 91), *range(97, 123)]] = 1
+    kinds[48:58] = 2
+    kinds[[ord("'"), ord("<")]] = 4  # contractions and special tokens
+    return kinds
+
+
+_KINDS = _byte_kinds()
+_PLAIN = bytes(np.flatnonzero((_KINDS > 0) & (_KINDS < 4)).astype(np.uint8))
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def _segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """What the tokenizer merges on its own: letter runs, single digits and symbol runs.
+
+    Words with other characters stay whole. Also returns each text's first segment, and the end.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8, int(offsets[-1] - offsets[0]), int(offsets[0]))
+    inked = _KINDS[data] > 0
+    at = np.concatenate([[0], np.cumsum(inked)])  # bytes other than blanks so far
+    letters = data[inked]
+    kinds = _KINDS[letters]
+    edges = at[offsets - offsets[0]]
+    opens = np.zeros(len(letters) + 1, bool)
+    opens[at[:-1][~inked]] = True
+    opens[edges] = True
+    words = np.flatnonzero(opens[:-1])
+    if len(words):
+        whole = np.repeat(np.maximum.reduceat(kinds, words) == 4, np.diff(np.append(words, len(letters))))
+        letters = np.where(whole, letters, _LOWER[letters])
+        opens[1:-1] |= ~whole[1:] & ((kinds[1:] != kinds[:-1]) | (kinds[1:] == 2))
+    starts = np.flatnonzero(opens[:-1])
+    buffers = [None, pa.py_buffer(np.append(starts, len(letters))), pa.py_buffer(np.ascontiguousarray(letters))]
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers)
+    return found.dictionary_encode(), np.searchsorted(starts, edges)
+
+
+class _Segments:
+    """Ids of single segments, one after another; all are forgotten when there are too many.
+
+    Words of letters go to the tokenizer many at a time, ASCII ones without its text rules, which they
+    meet already. The vocabulary marks ids that end a word, which tells the words apart again.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+        suffix, vocabulary = self.plain.model.end_of_word_suffix, self.plain.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.forget()
 
-        self.path, self.tokenizer = path, Tokenizer.from_file(path)
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
+    def forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as little-endian 32-bit numbers.
+    def _together(self, tokenizer, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Ids of words that each end in one marked id, and where each word's ids end.
 
-        Texts are split at blanks and line feeds only, which this kind of tokenizer drops, so
-        a word's ids don't depend on its neighbours.
+        Should the marks not add up in a line of words, these are encoded one by one.
         """
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        missing = []
-        for word in set().union(*split) - self.new.keys():
-            if word in self.old:
-                self.new[word] = self.old[word]
+        lines = [words[i : i + 200] for i in range(0, len(words), 200)]
+        ids, sizes = [], []
+        for line, found in zip(lines, tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ends = np.flatnonzero(self.last[found.ids]) + 1
+            if len(ends) == len(line):
+                ids.append(found.ids)
+                sizes.append(np.diff(ends, prepend=0))
             else:
-                missing.append(word)
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.new[word] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join(map(self.new.__getitem__, words)) for words in split]
-        if len(self.new) > KNOWN_WORDS:
-            self.old, self.new = self.new, {}
-        return out
-
-
-_loaded: list[_Words] = []
+                alone = [e.ids for e in tokenizer.encode_batch_fast(line, add_special_tokens=False)]
+                ids += alone
+                sizes.append(np.array([len(x) for x in alone]))
+        return list(chain.from_iterable(ids)), np.concatenate([np.zeros(0, np.int64), *sizes])
+
+    def _learn(self, missing: list[bytes]) -> None:
+        plain, letters, rest = [], [], []
+        for segment in missing:
+            if not segment.translate(None, _PLAIN):
+                plain.append(segment)
+            else:
+                (letters if normalize("NFC", segment.decode()).lower().isalpha() else rest).append(segment)
+        single = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode() for x in rest], add_special_tokens=False)]
+        parts = [
+            self._together(self.plain, [x.decode() for x in plain]),
+            self._together(self.tokenizer, [x.decode() for x in letters]),
+            (list(chain.from_iterable(single)), np.array([len(x) for x in single], np.int64)),
+        ]
+        self.places.update(zip(plain + letters + rest, range(len(self.places), len(self.places) + len(missing))))
+        sizes = np.concatenate([n for _, n in parts]).astype(np.int64)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, *[np.array(ids, np.uint32) for ids, _ in parts]])
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids, each text ending in ``end_id``, and the index of each text's end."""
+        segments, first = _segments(texts)
+        known = segments.dictionary.to_pylist()
+        if len(self.places) > KNOWN_SEGMENTS:
+            self.forget()
+        self._learn([x for x in known if x not in self.places])
+        place = np.fromiter(map(self.places.__getitem__, known), np.int64, len(known))
+        place = place[segments.indices.to_numpy(zero_copy_only=False)]
+        sizes = self.ends[place + 1] - self.ends[place]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.ends[place] - done[:-1], sizes) + np.arange(done[-1])]
+        ends = done[first[1:]]
+        return np.insert(ids, ends, end_id), ends + np.arange(1, len(texts) + 1)
 
 
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not _loaded or _loaded[0].path != path:
-            _loaded[:] = [_Words(path)]
-        end = np.array([end_id], "<u4").tobytes()
+        store = _Segments(path)  # goes with the task, so that no idle worker keeps its memory
         for batch in batches:
             for at, texts in blocks(batch.column(1)):
-                ids = [x + end for x in _loaded[0].encode(texts.to_pylist())]
-                lengths = [len(x) // 4 for x in ids]
+                ids, ends = store.encode(texts, end_id)
                 # Most vocabularies fit 16 bits, which halves what is stored and moved.
-                small = [np.frombuffer(x, "<u4") for x in ids]
-                wide = [bool(len(x)) and int(x.max()) > 65535 for x in small]
-                packed = [x.tobytes() if w else x.astype("<u2").tobytes() for x, w in zip(small, wide)]
+                ids = ids.astype("<u2" if int(ids.max()) <= 65535 else "<u4")
+                offsets = np.concatenate([[0], ends])
+                packed = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(texts), [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array(packed, pa.binary()), pa.array(lengths, pa.int64())],
+                    [batch.column(0).slice(at, len(texts)), packed.cast(pa.binary()), pa.array(np.diff(offsets))],
                     names=["doc_id", "packed", "doc_tokens"],
                 )
 
