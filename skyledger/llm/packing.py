@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import chain
-from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +31,7 @@ END_ID = 2
 #: Length combinations offered to the solver for each number of documents in a window.
 COMBINATIONS = 12_000
 #: Letter runs and other segments whose ids a task remembers.
-KNOWN_SEGMENTS = 200_000
+KNOWN_SEGMENTS = 400_000
 
 _PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
@@ -126,7 +125,7 @@ class _Segments:
             if not segment.translate(None, _PLAIN):
                 plain.append(segment)
             else:
-                (letters if normalize("NFC", segment.decode()).lower().isalpha() else rest).append(segment)
+                (letters if segment.decode().isalpha() else rest).append(segment)
         single = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode() for x in rest], add_special_tokens=False)]
         parts = [
             self._together(self.plain, [x.decode() for x in plain]),
@@ -144,19 +143,27 @@ class _Segments:
         known = segments.dictionary.to_pylist()
         if len(self.places) > KNOWN_SEGMENTS:
             self.forget()
-        self._learn([x for x in known if x not in self.places])
+        self._learn(list(set(known).difference(self.places)))
         place = np.fromiter(map(self.places.__getitem__, known), np.int64, len(known))
-        place = place[segments.indices.to_numpy(zero_copy_only=False)]
-        sizes = self.ends[place + 1] - self.ends[place]
+        # Worked out for each distinct segment, then spread over the text.
+        starts, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
+        at = segments.indices.to_numpy(zero_copy_only=False)
+        sizes = sizes[at] if len(at) else sizes
         done = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.ends[place] - done[:-1], sizes) + np.arange(done[-1])]
+        shift = (starts[at] if len(at) else starts) - done[:-1]
+        ids = self.ids[np.repeat(shift, sizes) + np.arange(done[-1])]
         ends = done[first[1:]]
         return np.insert(ids, ends, end_id), ends + np.arange(1, len(texts) + 1)
 
 
+_loaded: dict[str, _Segments] = {}
+
+
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _Segments(path)  # goes with the task, so that no idle worker keeps its memory
+        if path not in _loaded:
+            _loaded[path] = _Segments(path)
+        store = _loaded[path]
         for batch in batches:
             for at, texts in blocks(batch.column(1)):
                 ids, ends = store.encode(texts, end_id)
@@ -170,6 +177,7 @@ def _tokenize(path: str, end_id: int):
                     [batch.column(0).slice(at, len(texts)), packed.cast(pa.binary()), pa.array(np.diff(offsets))],
                     names=["doc_id", "packed", "doc_tokens"],
                 )
+        store.forget()  # an idle worker keeps the tokenizer, not the segments
 
     return run
 
