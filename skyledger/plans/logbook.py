@@ -241,3 +241,19 @@ def run_sheet_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         refresh(spark, replace(src, legs=legs_in_time(src.legs)), store, through, run_ts)
         correct_sheets(spark, src, store, through, run_ts)
     return store.table("sheet_correction")
+
+
+def run_undo_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three loads, the second undone, then one more: each target table's size after each step."""
+    from skyledger.plans.undo import undo_load
+
+    src = read_sources(spark, tables_dir)
+    store = new_store(spark, "undo")
+    refresh(spark, src, store, "2023-01-01", "2023-01-01 06:00:00")
+    faulty = refresh(spark, src, store, FIRST_AS_OF, FIRST_CREATED).version
+    refresh(spark, src, store, AS_OF, CREATED)
+    sizes = store.counts().withColumnRenamed("row_count", "loaded")
+    undo_load(store, faulty.number)
+    sizes = sizes.join(store.counts().withColumnRenamed("row_count", "undone"), "table_name")
+    refresh(spark, src, store, AS_OF, "2025-07-02 06:00:00")
+    return sizes.join(store.counts().withColumnRenamed("row_count", "reloaded"), "table_name")

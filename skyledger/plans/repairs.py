@@ -73,12 +73,19 @@ def find_repairs(entries: DataFrame, legs: DataFrame, lookups: Lookups) -> DataF
     )
 
 
+def parts_holding(store: LogbookStore, name: str, parts: list[str], rows: DataFrame, on: str = "id") -> list[str]:
+    """Those ``parts`` of a table that hold a row whose ``on`` is among ``rows``."""
+    if not parts:
+        return []
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    stored = store.read_parts(name, parts).select(on, folder.alias("folder"))
+    touched = [r["folder"] for r in stored.join(rows, on, "left_semi").select("folder").distinct().collect()]
+    return [p for p in parts if any(f.endswith("/".join(p.split("/")[-3:])) for f in touched)]
+
+
 def _rewrite(store: LogbookStore, attempt: str, name: str, parts: list[str], repairs: DataFrame, finish=None) -> list[str]:
     """The parts of a table after the repairs; only parts that hold a repaired row are written anew."""
-    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-    rows = store.read_parts(name, parts).select("id", folder.alias("folder"))
-    touched = [r["folder"] for r in rows.join(repairs, "id", "left_semi").select("folder").distinct().collect()]
-    changed = [p for p in parts if any(f.endswith("/".join(p.split("/")[-3:])) for f in touched)]
+    changed = parts_holding(store, name, parts, repairs)
     if not changed:
         return parts
     new = repairs.select("id", F.struct(*REPAIRED).alias("_new"))

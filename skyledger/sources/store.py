@@ -106,7 +106,13 @@ class LogbookStore:
 
     def head(self) -> Version:
         """The latest published version (version 0, all tables empty, before any run)."""
+        return self.version()
+
+    def version(self, number: int | None = None) -> Version:
+        """The latest version published up to ``number``; its parts are never rewritten."""
         log = self._read_log("_commits", COMMIT_SCHEMA)
+        if log is not None and number is not None:
+            log = log.where(F.col("version") <= number)
         row = None if log is None else log.orderBy(F.col("version").desc()).limit(1).first()
         if row is None:
             return Version(0, {t: [] for t in schemas.TARGET_TABLES})
