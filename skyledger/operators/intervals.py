@@ -103,3 +103,44 @@ def crew_duty_periods(legs: DataFrame, lookups: Lookups, rest_hours: int = FULL_
         ((F.col("on") - F.col("off")) / 3600).alias("duty_hours"),
         ((F.col("off") - previous) / 3600).alias("rest_hours"),
     )
+
+
+def aircraft_parking_stays(legs: DataFrame, lookups: Lookups) -> DataFrame:
+    """Where each aircraft stood overnight, as unbroken stays from its first landing to its last.
+
+    A night is the midnight (UTC) that ends its day. The aircraft then stands where it landed last;
+    of landings at one moment the later take-off counts, then the larger airport id. A night that
+    one of its legs spends in the air is in no stay and ends the one before. Arrivals that resolve
+    to no airport count as one unknown place. Legs are reduced to a few rows an aircraft and day
+    before these are put in order, so one aircraft may hold a large share of all legs.
+    """
+    flown = legs.where("ac is not null and date is not null and take_off_utc < land_utc")
+    flown = lookups.lookup_airport(flown, "to", "airport_id").select(
+        "ac", "airport_id", moment("take_off_utc").alias("up"), moment("land_utc").alias("down")
+    )
+    landed = F.ceil(F.col("down") / DAY_SECONDS) - 1
+    arrivals = flown.groupBy("ac", landed.alias("night")).agg(F.max(F.struct("down", "up", "airport_id")).alias("at"))
+    # Nights in the air, each followed by one on which the aircraft is on the ground unless another leg flies then.
+    aloft = flown.where(day_of("up") < landed).select("ac", F.explode(F.sequence(day_of("up"), landed - 1)).alias("night"))
+    aloft = aloft.distinct().withColumn("flying", F.lit(True))
+    aloft = aloft.union(aloft.select("ac", F.col("night") + 1, F.lit(False)))
+    changes = arrivals.unionByName(aloft, allowMissingColumns=True).groupBy("ac", "night").agg(
+        F.max("at").alias("at"), F.coalesce(F.max("flying"), F.lit(False)).alias("flying")
+    )
+    order = Window.partitionBy("ac").orderBy("night")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = changes.select(
+        "ac",
+        "night",
+        "flying",
+        F.last("at", ignorenulls=True).over(order).alias("at"),
+        F.least(F.lead("night").over(order) - 1, F.floor(F.max("at.down").over(every) / DAY_SECONDS) - 1).alias("end"),
+    ).where("at is not null and night <= end")
+    same = F.col("at.airport_id").eqNullSafe(F.lag("at.airport_id").over(order)) & ~F.lag("flying").over(order)
+    stays = spans.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_stay", F.sum("_new").over(order))
+    first, last = F.min("night").cast("int"), F.max("end").cast("int")
+    return stays.where(~F.col("flying")).groupBy("ac", "at.airport_id", "_stay").agg(
+        F.date_from_unix_date(first).alias("first_night"),
+        F.date_from_unix_date(last).alias("last_night"),
+        (last - first + 1).alias("nights"),
+    ).drop("_stay")

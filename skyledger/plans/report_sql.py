@@ -580,6 +580,21 @@ SELECT base, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, b AS airport_id,
 FROM best WHERE NOT EXISTS (SELECT 1 FROM own WHERE own.base = best.base AND own.id = best.b)"""
 
 
+AIRCRAFT_PARKING_STAYS_SQL = f"""WITH {LOOKUPS},
+f AS (SELECT DISTINCT ac, CAST(epoch("date") AS BIGINT) + take_off_utc AS up, CAST(epoch("date") AS BIGINT) + land_utc AS down,
+             coalesce(i.dev_id, a.dev_id) AS airport_id
+      FROM raw_flight_log LEFT JOIN icao_map i ON i.code = "to" LEFT JOIN iata_map a ON a.code = "to"
+      WHERE ac IS NOT NULL AND "date" IS NOT NULL AND take_off_utc < land_utc),
+n AS (SELECT ac, unnest(range((min(down) + 86399) // 86400, max(down) // 86400 + 1)) * 86400 AS midnight FROM f GROUP BY ac),
+p AS (SELECT ac, midnight, max((down, up, coalesce(airport_id, -1)))[3] AS place
+      FROM n JOIN f USING (ac) WHERE down <= midnight
+      AND NOT EXISTS (SELECT 1 FROM f g WHERE g.ac = n.ac AND g.up < midnight AND g.down > midnight) GROUP BY ALL),
+s AS (SELECT *, midnight // 86400 - row_number() OVER (PARTITION BY ac, place ORDER BY midnight) AS stay FROM p)
+SELECT ac, nullif(place, -1) AS airport_id, DATE '1970-01-01' + CAST(min(midnight) // 86400 - 1 AS INTEGER) AS first_night,
+       DATE '1970-01-01' + CAST(max(midnight) // 86400 - 1 AS INTEGER) AS last_night, CAST(count(*) AS INTEGER) AS nights
+FROM s GROUP BY ac, place, stay"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL of every report that has one, keyed by report name."""
     from skyledger.plans.entries import BUILD_ENTRIES_SQL, ENTRY_REJECTS_SQL

@@ -237,6 +237,11 @@ def run_crew_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crew.crew_pairings(_entries(spark, tables_dir))
 
 
+def run_aircraft_parking_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_sources(spark, tables_dir)
+    return intervals.aircraft_parking_stays(s.legs, lookups_for(s))
+
+
 def run_crew_duty_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_sources(spark, tables_dir)
     return intervals.crew_duty_periods(s.legs, lookups_for(s))

@@ -8,7 +8,7 @@ import pytest
 
 from skyledger import schemas
 from skyledger.operators.connections import earliest_connections
-from skyledger.operators.intervals import airborne_overlaps, crew_duty_periods
+from skyledger.operators.intervals import aircraft_parking_stays, airborne_overlaps, crew_duty_periods
 from skyledger.operators.lookups import Lookups
 from skyledger.plans import reports
 from skyledger.plans.leg_registry import leg_registry, register_legs
@@ -103,3 +103,26 @@ def test_registry_of_the_log_matches_sql(spark, small):
     ids = [r["leg_id"] for r in got.orderBy("leg_id").collect()]
     assert ids == list(range(1, len(ids) + 1))
     compare_with_sql(got.drop("leg_id"), duck(small), REGISTERED_LEGS)
+
+
+def test_parking_stays_end_where_a_night_is_flown(spark, lookups):
+    def leg(ac, day, off, on, to):
+        return {"ac": ac, "date": DAY + dt.timedelta(day), "take_off_utc": int(off * H), "land_utc": int(on * H), "to": to}
+
+    rows = [
+        leg("X", 0, 8, 9, "A"), leg("X", 0, 10, 11, "B"), leg("X", 0, 10, 11, "B"),
+        leg("X", 3, 9, 10, "B"),
+        leg("X", 4, 20, 30, "B"),  # in the air over the fifth midnight, then back at B
+        leg("X", 6, 9, 9, "C"),  # no time in the air
+        leg("X", 7, 9, 10, "?"), leg("X", 8, 9, 10, None),
+        leg("X", 9, 22, 24, "D"),  # lands at midnight itself: stands there that night, its last
+        leg("Y", 0, 8, 12, "A"), leg("Y", 0, 9, 12, "B"), leg("Y", 0, 9, 12, "C"), leg("Y", 0, 9, 12, "?"), leg("Y", 1, 9, 12, "A"),
+        leg("Z", 0, 8, 9, "A"), leg(None, 0, 8, 9, "A"), leg(None, 5, 8, 9, "A"),
+        leg("W", 0, 8, 9, "A"), leg("W", 1, 8, 80, "C"), leg("W", 2, 8, 9, "B"), leg("W", 6, 8, 9, "B"),
+    ]
+    got = aircraft_parking_stays(legs_of(spark, rows), lookups).collect()
+    assert {(r["ac"], r["airport_id"], (r["first_night"] - DAY).days, (r["last_night"] - DAY).days, r["nights"]) for r in got} == {
+        ("X", 2, 0, 3, 4), ("X", 2, 5, 6, 2), ("X", None, 7, 8, 2), ("X", 4, 9, 9, 1),
+        ("Y", 3, 0, 0, 1),
+        ("W", 1, 0, 0, 1), ("W", 3, 4, 5, 2),
+    }
