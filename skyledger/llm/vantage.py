@@ -20,6 +20,8 @@ from skyledger.sources.workspace import shared_dir
 NEIGHBOURS = 20
 FACTOR = 0.9
 LEAF = 256
+#: Points looked up beyond those asked for, since a tree takes nearly equal distances for equal.
+SPARE = 8
 #: A shard's vectors and a block's queries at most, so that a task's matrices stay small.
 SHARD_ROWS, BLOCK_ROWS = 65_536, 16_384
 LEAST_SHARD_ROWS = 2_048
@@ -28,17 +30,23 @@ _FOUND = "query_id long, vec_id long, score double"
 
 
 class VantageTree:
-    """A tree over the rows of ``points``, all of one length."""
+    """A tree over the rows of ``points``, all of one length.
+
+    Distances that differ by less than rounding can explain count as equal, and of equally near
+    points the one in the earlier row is nearer. A place in this order is one whole number: the
+    squared distance in steps of ``grain``, then the row.
+    """
 
     def __init__(self, points: np.ndarray, seed: int = 7):
         self.points, self.rng = points, np.random.default_rng(seed)
+        self.grain = (float((points * points).sum(axis=1).max(initial=0)) or 1.0) * 2.0**-30
         self.root = self._build(np.arange(len(points)))
 
     def _build(self, rows: np.ndarray):
         if len(rows) <= LEAF:
             return rows
         centre = self.points[self.rng.choice(rows)]
-        away = _distances(centre[None], self.points[rows])[0]
+        away = np.sqrt(_squares(centre[None], self.points[rows])[0])
         radius = float(np.median(away))
         near = away <= radius
         if near.all():
@@ -46,34 +54,35 @@ class VantageTree:
         return centre, radius, self._build(rows[near]), self._build(rows[~near])
 
     def search(self, queries: np.ndarray, k: int, factor: float = 1.0) -> np.ndarray:
-        """For each query the rows of its ``k`` nearest points, -1 where there are fewer."""
-        best = np.full((len(queries), k), np.inf)
-        rows = np.full((len(queries), k), -1)
+        """For each query the rows of its ``k`` nearest points in any order, -1 where there are fewer."""
+        none, size = np.iinfo(np.int64).max, len(self.points)
+        best = np.full((len(queries), k), none)
 
         def visit(node, who: np.ndarray) -> None:
             if not len(who):
                 return
             if isinstance(node, np.ndarray):
-                away = np.hstack([best[who], _distances(queries[who], self.points[node])])
-                ids = np.hstack([rows[who], np.broadcast_to(node, (len(who), len(node)))])
-                top = np.argpartition(away, k - 1, axis=1)[:, :k]
-                best[who], rows[who] = np.take_along_axis(away, top, 1), np.take_along_axis(ids, top, 1)
+                steps = np.rint(_squares(queries[who], self.points[node]) / self.grain).astype(np.int64)
+                places = np.hstack([best[who], steps * size + node])
+                best[who] = np.partition(places, k - 1, axis=1)[:, :k]
                 return
             centre, radius, near, far = node
-            gap = _distances(queries[who], centre[None])[:, 0] - radius
+            gap = np.sqrt(_squares(queries[who], centre[None])[:, 0]) - radius
             visit(near, who[gap <= 0])
             visit(far, who[gap > 0])
-            open_ = np.abs(gap) <= factor * best[who].max(axis=1) + 1e-9
+            worst = best[who].max(axis=1)
+            reach = np.where(worst == none, np.inf, np.sqrt((worst // size + 1) * self.grain))
+            open_ = np.abs(gap) <= factor * reach + np.sqrt(self.grain) * 1e-2
             visit(far, who[open_ & (gap <= 0)])
             visit(near, who[open_ & (gap > 0)])
 
         visit(self.root, np.arange(len(queries)))
-        return rows
+        return np.where(best == none, -1, best % max(size, 1))
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    squared = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
-    return np.sqrt(np.maximum(squared, 0))
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between the rows of ``a`` and of ``b``."""
+    return np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T), 0)
 
 
 def _search(longest: float, k: int, factor: float):
@@ -83,15 +92,18 @@ def _search(longest: float, k: int, factor: float):
         shard = shard.sort_values("vec_id")
         all_, ids = np.stack(shard["embedding"]).astype(np.float64), shard["vec_id"].to_numpy()
         # Equal vectors are one point of the tree; its ids are spread out again, smallest first.
+        # Points are in order of their smallest id, which settles ties within the tree.
         _, first, of = np.unique(all_, axis=0, return_index=True, return_inverse=True)
-        members = np.argsort(of.reshape(-1), kind="stable")
-        starts = np.concatenate([[0], np.cumsum(np.bincount(of.reshape(-1)))])
-        points = all_[first]
+        by_id = np.argsort(first)
+        of = np.argsort(by_id)[of.reshape(-1)]
+        members = np.argsort(of, kind="stable")
+        starts = np.concatenate([[0], np.cumsum(np.bincount(of))])
+        points = all_[first[by_id]]
         extra = np.sqrt(np.maximum(longest**2 - (points * points).sum(axis=1), 0))
         tree = VantageTree(np.hstack([points, extra[:, None]]))
         asked = np.stack(queries["embedding"]).astype(np.float64)
-        # One more than asked for, as a query may find itself.
-        found = tree.search(np.hstack([asked, np.zeros((len(asked), 1))]), min(k + 1, len(points)), factor)
+        # One more than asked for, as a query may find itself, and some to be put in order by exact scores.
+        found = tree.search(np.hstack([asked, np.zeros((len(asked), 1))]), min(k + 1 + SPARE, len(points)), factor)
         out = []
         for query_id, vector, rows in zip(queries["vec_id"], asked, found):
             rows = rows[rows >= 0]
