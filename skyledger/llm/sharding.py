@@ -2,9 +2,10 @@
 
 Balanced label propagation: every document starts in a shard by its rank, so counts differ by
 one at most. In each round linked documents vote for the shard that most of their group is
-in, and those elsewhere ask to move there. Moves are swaps: a document goes only if another
-one, wanting the opposite move or free of links, takes its place. Counts therefore never
-change, and links are cut only where a group is larger than a shard or room has run out.
+in, and those elsewhere ask to move there. A document goes only if another one, asking to move
+too or free of links, takes its place. Counts therefore never change. Rounds go on while fewer
+and fewer documents are away from their group; links stay cut only where a group is larger than
+a shard or no room can be made.
 
 Documents of a group are linked through the group's key, not pair by pair, so a group may
 hold any share of all documents.
@@ -12,7 +13,7 @@ hold any share of all documents.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,24 +22,58 @@ from skyledger.llm.totals import group_count, running_totals
 from skyledger.sources.workspace import shared_dir
 
 SHARDS = 24
-ROUNDS = 4
+
+
+def _way_back(start: int, end: int, wanted: dict[tuple[int, int], int], free: dict[int, int]) -> tuple[list, int | None]:
+    """The fewest wanted moves that lead from ``start`` to ``end``, and the shard whose free document does the last step.
+
+    That shard is None where linked documents go all the way. Without any way the moves are empty too.
+    """
+    ways, queue = {start: []}, deque([start])
+    while queue:
+        at = queue.popleft()
+        if at == end:
+            return ways[at], None
+        if free.get(at, 0) > 0:
+            return ways[at], at
+        for (a, b), n in sorted(wanted.items()):
+            if a == at and n > 0 and b not in ways:
+                ways[b] = [*ways[at], (a, b)]
+                queue.append(b)
+    return [], None
 
 
 def _swaps(wanted: dict[tuple[int, int], int], free: dict[int, int]) -> tuple[dict, dict]:
-    """How many linked documents move for each (from, to), and how many free ones move back."""
+    """How many linked documents move for each (from, to), and how many free ones.
+
+    Moves go round in circles, so that every shard gets as many documents as it gives: two shards
+    swap, or more pass documents on, and a free document closes a circle that would stay open.
+    """
     moves: dict[tuple[int, int], int] = defaultdict(int)
-    back: dict[tuple[int, int], int] = defaultdict(int)
-    for (a, b), n in sorted(wanted.items()):
-        moves[a, b] = min(n, wanted.get((b, a), 0))
-    for (a, b), n in sorted(wanted.items(), key=lambda x: (-x[1], x[0])):
-        filled = min(n - moves[a, b], free.get(b, 0))
-        moves[a, b] += filled
-        free[b] = free.get(b, 0) - filled
-        back[b, a] += filled
-    return moves, back
-
-
-def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+    filled: dict[tuple[int, int], int] = defaultdict(int)
+    left, free = dict(wanted), dict(free)
+    for a, b in sorted(wanted):
+        n = min(left[a, b], left.get((b, a), 0))
+        for step in ((a, b), (b, a)) if n else ():
+            moves[step] += n
+            left[step] -= n
+    for first in sorted(wanted, key=lambda step: (-wanted[step], step)):
+        while left[first]:
+            a, b = first
+            way, last = _way_back(b, a, left, free)
+            if not way and last is None:
+                break
+            n = min([left[first], *(left[step] for step in way), *([free[last]] if last is not None else [])])
+            for step in (first, *way):
+                moves[step] += n
+                left[step] -= n
+            if last is not None:
+                filled[last, a] += n
+                free[last] -= n
+    return moves, filled
+
+
+def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1, counts at most one apart) and ``slot`` in it.
 
     ``rows`` has ``doc_id`` and ``link``: rows with the same ``link`` belong together, a null
@@ -61,8 +96,8 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     keep = [*rows.columns, "_row", "_members", "_all"]
     state = running_totals(state.withColumn("_group", by_row), {"_rank": F.lit(1)}, ["_all"], "_group", ["_row"])
     state = state.select(*keep, (F.col("_rank") % shards).cast("int").alias("shard")).checkpoint()
-    quota = max(1, total // shards)
-    for _ in range(rounds):
+    quota, away = max(1, total // shards), total + 1
+    while True:
         group = state.where("_members is not null")
         votes = group.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("_votes"))
         liked = Window.partitionBy("link").orderBy(F.desc("_votes"), F.xxhash64("link", "shard"))
@@ -81,11 +116,14 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
             .checkpoint()
         )
         wanted = {(r["shard"], r["_to"]): r["count"] for r in asking.groupBy("shard", "_to").count().collect()}
-        if not wanted:
+        if not 0 < sum(wanted.values()) < away:
             break
+        away = sum(wanted.values())
         single = state.where("_members is null").select("_row", "shard")
         free = {r["shard"]: r["count"] for r in single.groupBy("shard").count().collect()}
         moves, back = _swaps(wanted, free)
+        if not any(moves.values()):
+            break
         table = spark.createDataFrame([(a, b, n) for (a, b), n in moves.items()], "shard int, _to int, _n long")
         going = running_totals(
             asking.withColumn("_group", F.floor((F.xxhash64("link") / F.lit(2.0**64) + 0.5) * groups)),
@@ -111,7 +149,7 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Shard and slot of each document; equal texts are linked. Null texts count as empty and unlinked."""
     text = F.col("text").cast("string")
     bytes_ = F.coalesce(text, F.lit("")).cast("binary")
@@ -121,7 +159,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         F.crc32(bytes_).alias("text_crc32"),
         F.md5(text.cast("binary")).alias("link"),
     )
-    return balanced_shards(rows, shards, rounds).drop("link")
+    return balanced_shards(rows, shards).drop("link")
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
