@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schemas import SETTLE_DAYS
+from skyledger.sources.workspace import new_run_dir
+
+# Most sheet keys that are shipped whole to every executor.
+BROADCAST_MAX_KEYS = 100_000
 
 
 def _date(value) -> dt.date:
@@ -69,30 +73,83 @@ def _sort_order(c) -> Column:
     return F.col(f"`{c}`").asc_nulls_first()
 
 
+# The place of a row: the number of its range, then its position there in the low bits.
+POSITION_BITS = 33
+
+
+def _stored_in_order(df: DataFrame, order_cols: list, partitions: int | None = None) -> DataFrame:
+    """The rows dealt into ranges of the whole order and sorted there, stored once with their
+    ``_place`` in the shared folder. A busy leading value is split over ranges."""
+    spark = df.sparkSession
+    order = [_sort_order(c) for c in order_cols]
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "ordered")
+    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    placed = ranged.withColumn("_place", F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
+
+
+def _with_range_start(placed: DataFrame, rows: Column) -> DataFrame:
+    """``placed`` with its ``_range`` and the total of ``rows`` in earlier ranges (``_before``)."""
+    placed = placed.withColumn("_range", F.shiftright("_place", POSITION_BITS))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_range").agg(F.sum(rows).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    return placed.join(F.broadcast(starts), "_range")
+
+
 def assign_dense_ids(
     df: DataFrame, order_cols: list, start_after: int = 0, id_col: str = "id", partitions: int | None = None
 ) -> DataFrame:
     """Number rows ``start_after + 1 .. start_after + n`` in the order of ``order_cols``.
 
-    Rows are dealt into ranges of the whole order, so a busy leading key is split, and stored
-    once in the checkpoint folder. A row's id is the number of rows in earlier ranges, from a
-    table with one row per range, plus its ``row_number`` inside its own.
+    The rows move and are stored once. A row's id is the number of rows in earlier ranges, from a
+    table with one row per range, plus its position inside its own.
     """
-    from skyledger.sources.workspace import shared_dir
+    placed = _with_range_start(_stored_in_order(df, order_cols, partitions), F.lit(1))
+    nth = F.col("_place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)) + 1
+    return placed.withColumn(id_col, (F.lit(start_after) + F.col("_before") + nth).cast("bigint")).drop(
+        "_range", "_before", "_place"
+    )
+
+
+def rows_of_smaller_keys(counts: DataFrame, key: str, rows: str) -> DataFrame:
+    """``counts``, one row per key, with the total of ``rows`` over all smaller keys (``_start``)."""
+    placed = _with_range_start(_stored_in_order(counts, [key]), F.col(rows))
+    inside = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("_before") + F.coalesce(F.sum(rows).over(inside), F.lit(0))
+    return placed.withColumn("_start", start).drop("_range", "_before", "_place")
+
+
+def assign_ids_by_key(
+    df: DataFrame, keys: DataFrame, key: str, order_cols: list, start_after: int = 0, max_rows: int = 1_000_000
+) -> DataFrame:
+    """The ids that :func:`assign_dense_ids` gives in the order of ``key`` and ``order_cols``, for wide rows.
+
+    ``keys`` is a stored table with one row per key: its number of rows in ``df`` (``_rows``), those
+    of all smaller keys (``_start``), and columns to add to the key's rows. Rows of other keys are
+    left out. Rows move once, to the others of their key, and are not stored. Keys with more than
+    ``max_rows`` rows are dealt over many tasks instead.
+    """
+    from skyledger.operators.lookups import fits_broadcast
 
-    spark = df.sparkSession
-    shared_dir(spark)  # makes sure the session has a checkpoint folder
     order = [_sort_order(c) for c in order_cols]
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy("_range").count().select(
-        "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start")
-    )
-    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    numbered = ranged.withColumn("_nth", inside).join(F.broadcast(starts), "_range")
-    return numbered.withColumn(id_col, (F.lit(start_after) + F.col("_start") + F.col("_nth")).cast("bigint")).drop(
-        "_range", "_start", "_nth"
+    some = keys.where(F.col("_rows").between(1, max_rows))
+    busy = keys.where(F.col("_rows") > max_rows)
+    has_busy = not busy.isEmpty()
+    rest = df.join(F.broadcast(busy.select(key)), key, "left_anti") if has_busy else df
+    # Hashing the few columns of the keys spares sorting the wide rows twice.
+    some = F.broadcast(some) if fits_broadcast(some, BROADCAST_MAX_KEYS) else some.hint("shuffle_hash")
+    nth = F.row_number().over(Window.partitionBy(key, "_start").orderBy(*order))
+    out = rest.join(some, key).withColumn("_nth", nth)
+    if has_busy:
+        earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        busy = busy.withColumn("_start", F.col("_start") - F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        out = out.unionByName(assign_dense_ids(df.join(F.broadcast(busy), key), [key, *order_cols], id_col="_nth"))
+    return out.withColumn("id", (F.lit(start_after) + F.col("_start") + F.col("_nth")).cast("bigint")).drop(
+        "_start", "_nth", "_rows"
     )
 
 

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions import default_fuel, flag_refueled, round3, unresolved_notes
 from skyledger.operators.incremental import (
+    BROADCAST_MAX_KEYS,
     assign_dense_ids,
+    assign_ids_by_key,
     filter_settled,
     max_id,
     new_keys,
     restrict_to_keys,
+    rows_of_smaller_keys,
     spread_rows,
 )
-from skyledger.operators.lookups import Lookups
+from skyledger.operators.lookups import Lookups, fits_broadcast
 from skyledger.plans.sheets import KEY, with_sheet_key
 
 REJECT_COLUMNS = [KEY, "year", "ac", "fl_serial", "date", "customer", "pic", "from", "to"]
@@ -126,17 +129,48 @@ def unnumbered_entries(
     return to_entry_columns(lookups.resolve_all(keyed).where(F.col("flight_type_id").isNotNull()), created_by_user_id)
 
 
+def count_entries(keyed: DataFrame, lookups: Lookups) -> DataFrame:
+    """The number of entries (``_rows``) that the legs of each sheet key make, also where it is 0."""
+    legs = keyed.where(F.col(KEY).isNotNull()).select(KEY, "customer")
+    known = lookups.lookup(legs, "customer", "customer", "flight_type_id")
+    return known.groupBy(KEY).agg(F.count("flight_type_id").alias("_rows"))
+
+
+def place_entries(counts: DataFrame, sheets: DataFrame) -> DataFrame:
+    """``counts`` with the sheet's id and the number of entries of all smaller keys."""
+    sheet_ids = sheets.select(KEY, F.col("id").alias("logsheet_id"))
+    return rows_of_smaller_keys(counts.join(sheet_ids, KEY, "left"), KEY, "_rows")
+
+
+def entries_of_keys(
+    keyed: DataFrame, keys: DataFrame, lookups: Lookups, start_after: int, created: dt.datetime | str,
+    created_by_user_id: int = schemas.DEFAULT_CREATED_BY_USER_ID,
+) -> DataFrame:
+    """The numbered entries of all ``keyed`` legs whose sheet key is in ``keys``.
+
+    ``keys`` is what :func:`place_entries` returns for these legs, stored. References are looked up
+    before the legs move, so that only the columns of an entry do.
+    """
+    few = fits_broadcast(keys, BROADCAST_MAX_KEYS)
+    legs = keyed.join(F.broadcast(keys.select(KEY)), KEY, "left_semi") if few else keyed.where(F.col(KEY).isNotNull())
+    found = lookups.resolve_all(legs).where(F.col("flight_type_id").isNotNull())
+    accepted = to_entry_columns(found.withColumn("notes", unresolved_notes()), created_by_user_id)
+    order = [c for c in ENTRY_ORDER if c != KEY and c in accepted.columns]
+    return stamp_entries(assign_ids_by_key(accepted, keys, KEY, order, start_after), created)
+
+
 def number_entries(accepted: DataFrame, start_after, created: dt.datetime | str) -> DataFrame:
     """Give accepted legs ids after ``start_after`` (the largest stored id, or the stored
     entries to read it from), the run's ``created`` and flags 0."""
     if isinstance(start_after, DataFrame):
         start_after = max_id(start_after)
+    order = [c for c in ENTRY_ORDER if c in accepted.columns]
+    return stamp_entries(assign_dense_ids(accepted, order, start_after), created)
+
+
+def stamp_entries(numbered: DataFrame, created: dt.datetime | str) -> DataFrame:
+    """Numbered entries in their stored columns, with the run's ``created`` and flags 0."""
     created_ts = created if isinstance(created, dt.datetime) else dt.datetime.fromisoformat(created)
-    numbered = assign_dense_ids(
-        accepted,
-        [c for c in ENTRY_ORDER if c in accepted.columns],
-        start_after,
-    )
     out = numbered.withColumns(
         {
             "created": F.lit(str(created_ts)).cast("timestamp_ntz"),

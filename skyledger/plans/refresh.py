@@ -15,9 +15,9 @@ from its stored work instead of loading anything twice:
 Nothing is published until every stage is done. When no leg is new, the run stops after the
 entries stage and publishes only the new sheets (left unverified, as no entry load ran).
 
-Work is proportional to the increment wherever that gives the same tables: new keys are
-found from keys alone and only their legs are rolled up and enriched; each increment is
-written once and numbered from what was written; the whole-table flag and status updates
+Work is proportional to the increment wherever that gives the same tables: legs are summed
+and counted per sheet key where they are read, only legs of new keys become entries, and these
+move once, to the others of their sheet, and are written once; the whole-table flag and status updates
 are identities on rows published earlier (they already hold the final values), and local
 times, base and area of earlier schedules only change when the airport sites change, which
 a fingerprint of the site table detects.
@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.audits import require_registrations_resolve, unresolved_registrations
-from skyledger.operators.incremental import new_keys, restrict_to_keys
+from skyledger.operators.incremental import anti_join_keys
 from skyledger.operators.lookups import Lookups
-from skyledger.plans.entries import number_entries, plan_entries, settled_keyed
+from skyledger.plans.entries import count_entries, entries_of_keys, place_entries, settled_keyed
 from skyledger.plans.roster import duty_candidates, first_departures, roster_from_first_departures
 from skyledger.plans.schedule import (
     finish_schedule,
@@ -44,7 +44,7 @@ from skyledger.plans.schedule import (
     project_schedule,
     verify_rows,
 )
-from skyledger.plans.sheets import KEY, number_sheets, rollup_sheets, shape_sheets
+from skyledger.plans.sheets import KEY, new_sheets, number_sheets
 from skyledger.sources.store import LogbookStore, Version
 from skyledger.sources.tables import LogbookSources
 
@@ -87,31 +87,25 @@ def lookups_for(sources: LogbookSources) -> Lookups:
 
 def stage_new_sheets(store, attempt, keyed, stored_sheets, lookups, start_after: int) -> str:
     """Write the new sheets of a load (``is_verified`` 0) and return the part's path."""
-    keys = store.stage_frame(new_keys(keyed, stored_sheets, KEY), attempt, "sheets", "_keys")
-    rolled = shape_sheets(rollup_sheets(restrict_to_keys(keyed, keys, KEY)), lookups)
-    unnumbered = store.stage_frame(rolled, attempt, "sheets", "_unnumbered")
-    return store.write_part(number_sheets(unnumbered, start_after), attempt, "sheets", "sheet")
+    new = new_sheets(keyed, lookups, stored_sheets)
+    return store.write_part(number_sheets(new, start_after), attempt, "sheets", "sheet")
 
 
 def stage_new_entries(
-    store, attempt, sources, lookups, all_sheets, stored_entries, loaded_keys, as_of, created,
+    store, attempt, sources, lookups, all_sheets, loaded_keys, as_of, created,
     created_by_user_id, lag_days, locked: bool, start_after: int,
 ) -> tuple[str, str, bool]:
     """Write the new entries and their distinct keys; returns (entry part, key part, any new
     legs). ``locked`` applies the lock and verify updates to the new rows as they are written."""
     keyed = settled_keyed(sources.legs, as_of, lag_days)
-    keys = store.stage_frame(new_keys(keyed, loaded_keys, KEY), attempt, "entries", "_keys")
+    counts = anti_join_keys(count_entries(keyed, lookups), loaded_keys, KEY)
+    keys = store.stage_frame(place_entries(counts, all_sheets), attempt, "entries", "_keys")
     has_new = not keys.isEmpty()
-    batch = plan_entries(
-        sources.legs, lookups, all_sheets, stored_entries, as_of, created_by_user_id, lag_days, keys=keys
-    )
-    accepted = store.stage_frame(batch.accepted, attempt, "entries", "_unnumbered")
-    entries = number_entries(accepted, start_after, created)
+    entries = entries_of_keys(keyed, keys, lookups, start_after, created, created_by_user_id)
     if locked:
         entries = verify_rows(lock_entries(entries))
     entry_part = store.write_part(entries, attempt, "entries", "entry")
-    written = store.read_parts("entry", [entry_part])
-    key_part = store.write_part(written.select(KEY).distinct(), attempt, "entries", "entry_key")
+    key_part = store.write_part(keys.where(F.col("_rows") > 0).select(KEY), attempt, "entries", "entry_key")
     return entry_part, key_part, has_new
 
 
@@ -184,7 +178,7 @@ def refresh(
     # 2. entries
     if "entries" not in done:
         _, _, has_new = stage_new_entries(
-            store, attempt, sources, lookups, all_sheets, old["entry"], store.loaded_keys(head),
+            store, attempt, sources, lookups, all_sheets, store.loaded_keys(head),
             as_of, run_ts, created_by_user_id, lag_days, locked=True,
             start_after=store.max_id("entry", head),
         )
@@ -222,7 +216,8 @@ def refresh(
             scheduled = old["schedule"].select("id")
             if bounds[0] is not None:
                 scheduled = scheduled.where(F.col("id").between(bounds[0], bounds[1]))
-            unscheduled = candidates.join(scheduled, "id", "left_anti")
+            # Usually no entry of the day is scheduled yet; then none has to move for a join.
+            unscheduled = candidates if scheduled.isEmpty() else candidates.join(scheduled, "id", "left_anti")
         finished = finish_schedule(project_schedule(unscheduled), sources.airport_site)
         sched_part = store.write_part(finished, attempt, "schedule", "schedule")
         store.write_part(
@@ -316,7 +311,7 @@ def load_sheets_and_entries(
     sheet_parts = head.tables.get("sheet", []) + [sheet_path]
     all_sheets = store.read_parts("sheet", sheet_parts)
     entry_path, key_path, _ = stage_new_entries(
-        store, attempt, sources, lookups, all_sheets, old["entry"], store.loaded_keys(head),
+        store, attempt, sources, lookups, all_sheets, store.loaded_keys(head),
         as_of, created, schemas.DEFAULT_CREATED_BY_USER_ID, lag_days, locked=False,
         start_after=store.max_id("entry", head),
     )

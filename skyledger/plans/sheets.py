@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import round3, sheet_key, split_sheet_key
-from skyledger.operators.incremental import (
-    assign_dense_ids,
-    filter_settled,
-    max_id,
-    new_keys,
-    restrict_to_keys,
-)
+from skyledger.operators.incremental import anti_join_keys, assign_dense_ids, filter_settled, max_id
 from skyledger.operators.lookups import Lookups
 from skyledger.schemas import SETTLE_DAYS
 
@@ -78,13 +72,17 @@ def build_sheets(
     """New sheets: settled legs rolled up per key, for keys not already stored.
 
     Ids continue after the largest stored id, in ascending key order; ``is_verified`` is 0.
-    New keys are found first from keys alone; only their legs are rolled up, so a load
-    costs a scan of the history plus work on the increment, not a re-aggregation of all of it.
     """
     keyed = with_sheet_key(filter_settled(legs, as_of, lag_days))
-    fresh = restrict_to_keys(keyed, new_keys(keyed, stored_sheets, KEY), KEY)
-    new = shape_sheets(rollup_sheets(fresh), lookups)
-    return number_sheets(new, max_id(stored_sheets))
+    return number_sheets(new_sheets(keyed, lookups, stored_sheets), max_id(stored_sheets))
+
+
+def new_sheets(keyed_legs: DataFrame, lookups: Lookups, stored_sheets: DataFrame) -> DataFrame:
+    """The sheets of keys not stored yet, without ids.
+
+    Legs are summed within each scan task first, so one pass moves a short row per key and no legs.
+    """
+    return shape_sheets(anti_join_keys(rollup_sheets(keyed_legs), stored_sheets, KEY), lookups)
 
 
 def number_sheets(new: DataFrame, start_after: int) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.incremental import assign_dense_ids
+from skyledger.operators.incremental import assign_dense_ids, assign_ids_by_key, rows_of_smaller_keys
 from skyledger.plans import logbook
 from skyledger.plans.refresh import RefreshStopped, refresh
 from skyledger.sources.store import LogbookStore
@@ -57,6 +59,27 @@ def test_dense_ids_split_a_hot_key(spark):
     assert _rows(ours.select("k", "t", "u", "id")) == _rows(expected.select("k", "t", "u", "id"))
 
 
+@pytest.mark.parametrize("max_rows", [2, 1000])
+def test_ids_by_key_match_dense_ids(spark, max_rows):
+    # Keys of 1 to 40 rows; with a bound of 2 most of them are dealt over several tasks.
+    df = spark.range(600).select(
+        F.concat(F.lit("k"), F.sqrt("id").cast("int").cast("string")).alias("k"), (F.col("id") * 7919 % 600).alias("v")
+    )
+    counts = df.groupBy("k").agg(F.count(F.lit(1)).alias("_rows")).unionByName(spark.sql("SELECT 'k10x' k, 0L _rows"))
+    keys = rows_of_smaller_keys(counts, "k", "_rows").checkpoint()
+    ours = assign_ids_by_key(df, keys, "k", ["v"], start_after=10, max_rows=max_rows)
+    assert _rows(ours.select("k", "v", "id")) == _rows(assign_dense_ids(df, ["k", "v"], 10).select("k", "v", "id"))
+
+
+def test_a_load_stores_each_new_entry_once(two_runs):
+    _, store = two_runs
+    for version in (1, 2):
+        (entry,) = [p for p in store.head().tables["entry"] if f"/v{version:06d}-" in p]
+        folder = os.path.dirname(entry)
+        stored = [n for n in os.listdir(folder) if "hobbs_before" in store.spark.read.parquet(f"{folder}/{n}").columns]
+        assert stored == ["entry"]
+
+
 def test_ids_do_not_depend_on_partitioning(spark, small):
     src = read_sources(spark, small)
     a = LogbookStore(spark, new_run_dir(spark, "parts-a"))
