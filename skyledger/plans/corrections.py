@@ -24,6 +24,7 @@ from skyledger.plans.schedule import finish_schedule, link_schedules, lock_entri
 from skyledger.plans.sheets import KEY, with_sheet_key
 from skyledger.sources.store import LogbookStore, Version
 from skyledger.sources.tables import LogbookSources
+from skyledger.sources.workspace import new_run_dir
 
 DAY = "correction_day"
 
@@ -34,11 +35,24 @@ def visible_legs(legs: DataFrame, lag_days: int = schemas.SETTLE_DAYS) -> DataFr
     return keyed.withColumn(DAY, visible_day(lag_days))
 
 
+def legs_by_arrival(legs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The legs that daily loads store, and those that come too late for them.
+
+    A leg is in time when it is visible on the first day that any of its sheet is. The legs move
+    once and are stored in ``folder``, the late ones apart.
+    """
+    visible = visible_legs(legs)
+    first = visible.groupBy(KEY).agg(F.min(DAY).alias("_first"))
+    found = visible.join(first, KEY).select(*schemas.RAW_LEG_COLUMNS, (F.col(DAY) > F.col("_first")).alias("is_late"))
+    found.write.partitionBy("is_late").parquet(folder)
+    stored = legs.sparkSession.read.schema(found.schema).parquet(folder)
+    in_time, late = stored.where(~F.col("is_late")), stored.where(F.col("is_late"))
+    return in_time.select(schemas.RAW_LEG_COLUMNS), late.select(schemas.RAW_LEG_COLUMNS)
+
+
 def legs_in_time(legs: DataFrame) -> DataFrame:
     """The legs that daily loads store: those visible on the first day that any of their sheet is."""
-    visible = visible_legs(legs)
-    first = visible.groupBy(KEY).agg(F.min(DAY).alias(DAY))
-    return visible.join(first, [KEY, DAY], "left_semi").select(schemas.RAW_LEG_COLUMNS)
+    return legs_by_arrival(legs, new_run_dir(legs.sparkSession, "legs_by_arrival"))[0]
 
 
 def sheet_corrections(visible: DataFrame) -> DataFrame:
@@ -73,13 +87,15 @@ def sheet_corrections(visible: DataFrame) -> DataFrame:
 
 
 def correct_sheets(
-    spark: SparkSession, sources: LogbookSources, store: LogbookStore, through: dt.date, run_ts: dt.datetime
+    spark: SparkSession, sources: LogbookSources, store: LogbookStore, through: dt.date, run_ts: dt.datetime,
+    late_legs: DataFrame | None = None,
 ) -> Version:
     """Append the corrections due by ``through`` that are not stored yet, and load their late legs.
 
     Late legs with a known customer become entries of their sheet, with schedules, links and
     duties. Stored sheets and entries stay as they are; a rerun adds nothing. ``store`` must hold
-    what daily loads store, see :func:`legs_in_time`.
+    what daily loads store, see :func:`legs_in_time`. Where the late legs are known already, see
+    :func:`legs_by_arrival`, ``late_legs`` spares looking for them among all.
     """
     head = store.head()
     old = {name: head.tables.get(name, []) for name in ("sheet_correction", "schedule", "entry", "entry_schedule")}
@@ -95,7 +111,7 @@ def correct_sheets(
     if new.isEmpty():
         return head
 
-    late = visible.join(new, [KEY, DAY], "left_semi")
+    late = (visible if late_legs is None else visible_legs(late_legs)).join(new, [KEY, DAY], "left_semi")
     sheets = restrict_to_keys(store.table("sheet", head), new.select(KEY).distinct(), KEY)
     found = enrich_legs(late, lookups_for(sources), sheets).where(F.col("flight_type_id").isNotNull())
     accepted = to_entry_columns(found, schemas.DEFAULT_CREATED_BY_USER_ID)

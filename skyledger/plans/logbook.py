@@ -231,15 +231,16 @@ def roster_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_sheet_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily loads of the whole log, then the corrections for all legs that came too late for them."""
-    from skyledger.plans.corrections import DAY, correct_sheets, legs_in_time, visible_legs
+    from skyledger.plans.corrections import DAY, correct_sheets, legs_by_arrival, visible_legs
 
     src = read_sources(spark, tables_dir)
     store = new_store(spark, "corrections")
     through = visible_legs(src.legs).agg(F.max(DAY)).first()[0]
     if through is not None:
         run_ts = dt.datetime.combine(through, dt.time())
-        refresh(spark, replace(src, legs=legs_in_time(src.legs)), store, through, run_ts)
-        correct_sheets(spark, src, store, through, run_ts)
+        in_time, late = legs_by_arrival(src.legs, new_run_dir(spark, "legs_by_arrival"))
+        refresh(spark, replace(src, legs=in_time), store, through, run_ts)
+        correct_sheets(spark, src, store, through, run_ts, late)
     return store.table("sheet_correction")
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from skyledger import schemas
 from skyledger.operators.audits import UnresolvedRegistrations
-from skyledger.plans.corrections import correct_sheets, legs_in_time
+from skyledger.plans.corrections import correct_sheets, legs_by_arrival, legs_in_time
 from skyledger.plans.refresh import lookups_for, refresh
 from skyledger.plans.repairs import reresolve_entries
 from skyledger.sources.store import LogbookStore
@@ -61,6 +61,35 @@ def test_repair_fills_in_ids_and_carries_them_on(spark, sources, tmp_path):
     assert repair().isEmpty() and rows(store) == after
 
 
+def test_a_repair_leaves_the_other_rows_of_a_table_in_place(spark, sources, tmp_path, monkeypatch):
+    store = LogbookStore(spark, str(tmp_path))
+    refresh(spark, sources, store, AS_OF, RUN_TS)
+    fix = spark.createDataFrame([("aircraft", "AC-9", 9)], "kind string, value string, dev_id long")
+    plans, write = {}, store.write_part
+
+    def write_part(df, attempt, stage, table):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, attempt, stage, table)
+
+    monkeypatch.setattr(store, "write_part", write_part)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        reresolve_entries(store, sources.legs, lookups_for(sources).with_fixes(fix), sources.airport_site, RUN)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plans["entry"] + plans["schedule"]
+
+
+def test_late_legs_are_stored_apart(spark, tmp_path):
+    leg = {"year": 2024, "ac": "AC-1", "fl_serial": "1", "date": dt.date(2024, 1, 2), "recorded_at": dt.datetime(2024, 1, 3)}
+    late = {**leg, "recorded_at": dt.datetime(2024, 2, 9)}
+    other = {**late, "fl_serial": "2"}  # late, but so is its whole sheet
+    in_time, too_late = legs_by_arrival(legs_of(spark, [leg, leg, late, other, {**leg, "ac": None}]), f"{tmp_path}/legs")
+    assert sorted((r["fl_serial"], r["recorded_at"].month) for r in in_time.collect()) == [("1", 1), ("1", 1), ("2", 2)]
+    assert [(r["fl_serial"], r["recorded_at"].month) for r in too_late.collect()] == [("1", 2)]
+    assert all(str(tmp_path) in f for f in in_time.inputFiles())
+
+
 def test_late_legs_become_corrections_and_entries(spark, sources, tmp_path):
     leg = {"year": 2024, "ac": "AC-1", "fl_serial": "1", "customer": "Charter", "pic": "Ana", "from": "AAA", "to": "BBB"}
     first = {**leg, "date": dt.date(2024, 1, 2), "recorded_at": dt.datetime(2024, 1, 3), "start": 5.0, "end": 6.0, "hours": 1.0, "landings": 1}
