@@ -62,6 +62,10 @@ def test_quantile_ranks_within_bound(spark, medium):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
 
 
+def test_hours_are_predicted_from_legs_stored_once(spark, small):
+    assert not [f for f in reports.run_predict_flight_hours(spark, small).inputFiles() if "raw_flight_log" in f]
+
+
 def test_predicted_hours_beat_the_median(spark, medium):
     out = reports.run_predict_flight_hours(spark, medium)
     assert out.where(F.col("predicted_hours").isNull() | (F.col("predicted_hours") < 0)).count() == 0
