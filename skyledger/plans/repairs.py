@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions import unresolved_notes
 from skyledger.operators.incremental import restrict_to_keys
-from skyledger.operators.lookups import Lookups
+from skyledger.operators.lookups import Lookups, fits_broadcast
 from skyledger.plans.entries import to_entry_columns
 from skyledger.plans.roster import duty_candidates, first_departures, roster_from_first_departures
 from skyledger.plans.schedule import finish_schedule
@@ -85,10 +85,12 @@ def parts_holding(store: LogbookStore, name: str, parts: list[str], rows: DataFr
 
 def _rewrite(store: LogbookStore, attempt: str, name: str, parts: list[str], repairs: DataFrame, finish=None) -> list[str]:
     """The parts of a table after the repairs; only parts that hold a repaired row are written anew."""
-    changed = parts_holding(store, name, parts, repairs)
+    new = repairs.select("id", F.struct(*REPAIRED).alias("_new"))
+    # Few rows are repaired as a rule; the whole table then stays where it is.
+    new = F.broadcast(new) if fits_broadcast(new) else new
+    changed = parts_holding(store, name, parts, new)
     if not changed:
         return parts
-    new = repairs.select("id", F.struct(*REPAIRED).alias("_new"))
     table = store.read_parts(name, changed).join(new, "id", "left")
     hit = F.col("_new").isNotNull()
     table = table.withColumns({c: F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in REPAIRED}).drop("_new")
